@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.analytics.facts import read_payments, read_places
 from tallyhouse.functions.commerce import is_success
 from tallyhouse.operators.columns import known, retype, stack
+from tallyhouse.operators.joins import splittable_join
 from tallyhouse.plans.staging import read_staged
 from tallyhouse.schemas import ACCESS_TABLES, EVENTS, FOLDERS, GRANTS, REGISTRATIONS, TRANSACTIONS
 from tallyhouse.sources.warehouse import Source
@@ -43,6 +44,39 @@ def event_attendance_summary(spark: SparkSession, source: Source) -> DataFrame:
     return events.join(attendance, "event_id", "left").fillna(0)
 
 
+def event_host_summary(spark: SparkSession, source: Source) -> DataFrame:
+    """For each community that hosts events, their number, the learners who checked in and those who came back.
+
+    An event with several hosts counts for each of them.
+    """
+    hosts = F.explode_outer(F.from_json("communities", "array<string>"))
+    hostings = (
+        read_staged(spark, source, EVENTS)
+        .select(F.col("_id").alias("eventobjectid"), hosts.alias("communityobjectid"))
+        .where(known("eventobjectid", "communityobjectid"))
+        .distinct()
+    )
+    visits = (
+        read_staged(spark, source, REGISTRATIONS)
+        .where((F.col("status") == "CHECKED_IN") & known("learnerobjectid"))
+        .select("eventobjectid", "learnerobjectid")
+        .distinct()
+    )
+    audiences = (
+        splittable_join(visits, hostings, ["eventobjectid"], "inner")
+        .groupBy("communityobjectid", "learnerobjectid")
+        .agg(F.count("*").alias("visits"))
+        .groupBy("communityobjectid")
+        .agg(
+            F.sum("visits").alias("visits"),
+            F.count("*").alias("visitors"),
+            F.count_if(F.col("visits") > 1).alias("returning_visitors"),
+        )
+    )
+    events = hostings.groupBy("communityobjectid").agg(F.count("*").alias("events"))
+    return events.join(audiences, "communityobjectid", "left").fillna(0)
+
+
 def folder_access_summary(spark: SparkSession, source: Source) -> DataFrame:
     """For every folder, the learners who were given access, whose latest grant is active, and who paid for it."""
     grants = retype(read_staged(spark, source, GRANTS), GRANTS.typed_columns).select(
@@ -85,10 +119,8 @@ def purchase_access_reconciliation(spark: SparkSession, source: Source) -> DataF
         .select("purchasetype", "entityobjectid", "learnerobjectid", F.lit(True))
         .toDF(*holding, "is_purchase")
     )
-    issue = (
-        F.when(F.count("is_purchase") == F.count("*"), "PURCHASE_WITHOUT_ACCESS")
-        .when(F.count("is_purchase") == 0, "ACCESS_WITHOUT_PURCHASE")
-    )
+    bought = F.count("is_purchase")
+    issue = F.when(bought == F.count("*"), "PURCHASE_WITHOUT_ACCESS").when(bought == 0, "ACCESS_WITHOUT_PURCHASE")
     return (
         stack([purchases, read_places(spark, source)])
         .where(known(*holding))

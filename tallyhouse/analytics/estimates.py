@@ -81,7 +81,7 @@ def approx_heavy_keys(spark: SparkSession, source: Source, min_percent: float =
     sightings = [
         F.struct(
             F.when(known(name), name).alias("key_name"),
-            F.when(F.col(name).isin([value for value in candidates if value is not None]), F.col(name)).alias("key_value"),
+            F.when(F.col(name).isin(set(candidates) - {None}), F.col(name)).alias("key_value"),
         )
         for name, candidates in zip(_KEY_COLUMNS, frequent, strict=True)
     ]

@@ -106,19 +106,20 @@ def rolling_active_learners(spark: SparkSession, source: Source) -> DataFrame:
     active_days = purchases.union(places).toDF("learner", "day").where(known("learner", "day")).distinct()
 
     until_next = F.datediff(F.lead("day").over(Window.partitionBy("learner").orderBy("day")), "day")
+    active = {f"active_{days}d": F.when(F.col("age") < days, F.col("count")) for days in _ACTIVITY_WINDOWS}
     return (
         active_days.withColumn("lasts", F.least(until_next, F.lit(max(_ACTIVITY_WINDOWS))))
         .groupBy("day", "lasts")
         .count()
         .withColumn("age", F.explode(F.sequence(F.lit(0), F.col("lasts") - 1)))
         .groupBy(F.date_add("day", F.col("age")).alias("activity_date"))
-        .agg(*(F.sum(F.when(F.col("age") < days, F.col("count"))).alias(f"active_{days}d") for days in _ACTIVITY_WINDOWS))
+        .agg(*(F.sum(learners).alias(name) for name, learners in active.items()))
         .where(known("active_1d"))
     )
 
 
 def learner_product_mix(spark: SparkSession, source: Source) -> DataFrame:
-    """For each combination of challenges, events and folders, the learners with places in just those, and their revenue."""
+    """For each combination of challenges, events and folders, the learners who use just those, and their revenue."""
     purchases = read_staged(spark, source, TRANSACTIONS).select(
         "learnerobjectid", F.when(is_payment(), F.col("amount_paid")).alias("paid")
     )

@@ -1,4 +1,4 @@
-"""Payments: how well the channels work, what becomes of failures, double charges and exchange rates."""
+"""Payments: how well the channels work, what becomes of failures, refunds, double charges and exchange rates."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.analytics.facts import read_payments
-from tallyhouse.functions.commerce import is_failure, is_success, month_start
+from tallyhouse.functions.commerce import is_failure, is_refund, is_success, month_start
 from tallyhouse.operators.columns import known
 from tallyhouse.operators.ranks import median_of_ranks, value_ranks
 from tallyhouse.operators.timelines import as_of_join, micros, with_previous
@@ -54,6 +54,30 @@ def failed_payment_recovery(spark: SparkSession, source: Source, within: timedel
     return as_of_join(failures, recoveries, _PURCHASE, "failed_at", "recovered_at", within=within, forward=True)
 
 
+def refund_matches(spark: SparkSession, source: Source, within: timedelta = timedelta(days=180)) -> DataFrame:
+    """Each refund with the payment that it reverses, which the export doesn't name.
+
+    That is taken to be the learner's last payment of the same amount for the same product, if it lies `within` the
+    limit. A refund without one is partial, misbooked or paid out for nothing, and worth a look.
+    """
+    same_order = [*_PURCHASE, "amount"]
+    refunds = (
+        read_staged(spark, source, TRANSACTIONS)
+        .where(is_refund() & known("_id"))
+        .select("_id", *_PURCHASE, F.abs("amount_paid"), "transactioncreatedat")
+        .toDF("refund_id", *same_order, "refunded_at")
+        .distinct()
+    )
+    payments = (
+        read_payments(spark, source)
+        .where(known("_id"))
+        .groupBy(*_PURCHASE, F.col("amount_paid").alias("amount"), F.col("transactioncreatedat").alias("paid_at"))
+        .agg(F.min("_id").alias("payment_id"))
+    )
+    matched = as_of_join(refunds, payments, same_order, "refunded_at", "paid_at", within=within, same_instant=True)
+    return matched.select(*refunds.columns, "payment_id", "paid_at")
+
+
 def double_charge_suspects(spark: SparkSession, source: Source, within: timedelta = timedelta(minutes=10)) -> DataFrame:
     """Charges that closely follow one with the same learner, product and amount but another transaction id.
 

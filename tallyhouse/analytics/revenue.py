@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.analytics.facts import read_payments
 from tallyhouse.functions.commerce import is_success, month_start, sum_or_zero
 from tallyhouse.operators.columns import known
+from tallyhouse.operators.ranks import greatest_per_key
 from tallyhouse.plans.staging import read_staged
 from tallyhouse.schemas import TRANSACTIONS
 from tallyhouse.sources.warehouse import Source
@@ -38,7 +39,7 @@ def revenue_rollup(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def product_revenue_growth(spark: SparkSession, source: Source) -> DataFrame:
-    """Each product type's monthly revenue, its share of the month, its growth on the month before and its running total.
+    """Each product type's monthly revenue, share of the month, growth on the month before and running total.
 
     Growth is null after a month without payments. The windows see one row per month and type.
     """
@@ -58,3 +59,29 @@ def product_revenue_growth(spark: SparkSession, source: Source) -> DataFrame:
             "running_revenue": F.sum(revenue).over(history),
         }
     )
+
+
+def community_statements(spark: SparkSession, source: Source) -> DataFrame:
+    """What each community earned by currency and month: payments less refunds and chargebacks, and the total so far.
+
+    Unlike the dashboards, a statement counts each transaction once, in its latest version, and adds up whole cents, so
+    it comes out the same in every run.
+    """
+    account = ["communityobjectid", "currency"]
+    version = ["updatedat", "status", "amount_paid", "transactioncreatedat", "ischargeback", *account]
+    transactions = read_staged(spark, source, TRANSACTIONS).where(known("_id")).select("_id", *version)
+    amount = F.col("amount_paid").try_cast("decimal(18, 2)")
+    monthly = (
+        greatest_per_key(transactions, ["_id"], version)
+        .where(is_success() & (amount != 0) & known("communityobjectid", "transactioncreatedat"))
+        .groupBy(*account, month_start("transactioncreatedat").alias("month_start"))
+        .agg(
+            sum_or_zero(F.when(amount > 0, amount)).alias("paid"),
+            sum_or_zero(F.when(amount < 0, -amount)).alias("refunded"),
+            sum_or_zero(F.when((amount > 0) & F.col("ischargeback"), amount)).alias("charged_back"),
+        )
+        .withColumn("earned", F.col("paid") - F.col("refunded") - F.col("charged_back"))
+        .withColumn("earned_to_date", F.sum("earned").over(Window.partitionBy(*account).orderBy("month_start")))
+    )
+    sums = ("paid", "refunded", "charged_back", "earned", "earned_to_date")
+    return monthly.withColumns({name: F.col(name).cast("double") for name in sums})

@@ -3,7 +3,9 @@ SELECT product_type, product_id, [
     {
         'country': e ->> 'country',
         'currency': e ->> 'currency',
-        'localiseBasePrice': if(json_type(e, 'localiseBasePrice') = 'BOOLEAN', (e ->> 'localiseBasePrice') = 'true', NULL)
+        'localiseBasePrice': if(
+            json_type(e, 'localiseBasePrice') = 'BOOLEAN', (e ->> 'localiseBasePrice') = 'true', NULL
+        )
     }
     FOR e IN read_entries(countrywiseprice)
 ] AS prices

@@ -1,5 +1,6 @@
 WITH activity AS (
-    SELECT learnerobjectid, true AS is_transaction, amount_paid, purchasetype, transactioncreatedat FROM stage_transactions
+    SELECT learnerobjectid, true AS is_transaction, amount_paid, purchasetype, transactioncreatedat
+    FROM stage_transactions
     UNION ALL BY NAME
     SELECT learnerobjectid, programobjectid, joined_date FROM free_enrolments
 )

@@ -1,7 +1,9 @@
 WITH taken AS (
     SELECT *, count(*) OVER (PARTITION BY communityobjectid, entityobjectid) AS holders,
         count(DISTINCT learnerobjectid) OVER (PARTITION BY communityobjectid) AS audience
-    FROM (SELECT DISTINCT communityobjectid, learnerobjectid, entityobjectid FROM raw_transaction WHERE status = 'Success')
+    FROM (
+        SELECT DISTINCT communityobjectid, learnerobjectid, entityobjectid FROM raw_transaction WHERE status = 'Success'
+    )
     WHERE COLUMNS(*) IS NOT NULL
 )
 SELECT communityobjectid, a.entityobjectid AS product_a, b.entityobjectid AS product_b, count(*) AS learners_both,

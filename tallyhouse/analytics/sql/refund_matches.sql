@@ -1,0 +1,8 @@
+SELECT DISTINCT ON (1, 2, 3, 4, 5) r._id AS refund_id, r.learnerobjectid, r.entityobjectid, -r.amount_paid AS amount,
+    r.transactioncreatedat AS refunded_at, p._id AS payment_id, p.paid_at
+FROM stage_transactions r
+LEFT JOIN paid_transactions p ON p.learnerobjectid = r.learnerobjectid AND p.entityobjectid = r.entityobjectid
+    AND p.amount_paid = -r.amount_paid AND p._id IS NOT NULL
+    AND p.paid_at BETWEEN r.transactioncreatedat - INTERVAL 180 DAY AND r.transactioncreatedat
+WHERE r.status = 'Success' AND r.amount_paid < 0 AND r._id IS NOT NULL
+ORDER BY p.paid_at DESC, p._id

@@ -5,9 +5,8 @@ WITH products AS (
     WHERE communityobjectid IS NOT NULL AND purchasetype IS NOT NULL AND entityobjectid IS NOT NULL
     GROUP BY ALL
 )
-SELECT communityobjectid,
-    (row_number() OVER (PARTITION BY communityobjectid ORDER BY revenue DESC, product_type, product_id))::INTEGER AS place,
-    product_type, product_id, payments, revenue,
+SELECT communityobjectid, (row_number() OVER ranking)::INTEGER AS place, product_type, product_id, payments, revenue,
     revenue / nullif(sum(revenue) OVER (PARTITION BY communityobjectid), 0) AS revenue_share
 FROM products
+WINDOW ranking AS (PARTITION BY communityobjectid ORDER BY revenue DESC, product_type, product_id)
 QUALIFY place <= 5

@@ -35,7 +35,9 @@ def export_delivery_audit(spark: SparkSession, source: str) -> DataFrame:
         "file_state",
         F.when(is_loadable(), F.size(data_records(F.col("content")))).cast("bigint").alias("record_count"),
     )
-    catalogue = [F.struct(*map(F.lit, (table.folder_name, table.file_name, name))) for name, table in RAW_TABLES.items()]
+    catalogue = [
+        F.struct(F.lit(table.folder_name), F.lit(table.file_name), F.lit(name)) for name, table in RAW_TABLES.items()
+    ]
     expected = files.select("export_id").distinct().select("export_id", F.inline(F.array(*catalogue))).toDF(*path)
     return delivered.join(expected, path, "full").fillna({"file_state": str(FileState.MISSING)})
 
@@ -44,11 +46,12 @@ def export_schema_drift(spark: SparkSession, source: str) -> DataFrame:
     """For each table and column, catalogued or not: how many loadable files have and lack it, and when it was seen."""
     # A null name stands for the file itself, so that the same pass counts each table's files.
     names = F.explode(F.array_append("header", F.lit(None).cast("string"))).alias("column_name")
-    seen = inspect_files(read_deliveries(spark, source)).where(is_loadable()).select("table_name", names, "delivered_at")
+    loadable = inspect_files(read_deliveries(spark, source)).where(is_loadable())
+    seen = loadable.select("table_name", names, "delivered_at", F.lit(1).alias("files"))
     catalogue = [F.struct(F.lit(name), F.lit(column)) for name, table in RAW_TABLES.items() for column in table.columns]
     expected = spark.tvf.inline(F.array(*catalogue)).toDF("table_name", "column_name").withColumn("listed", F.lit(True))
     return (
-        stack([seen.withColumn("files", F.lit(1)), expected])
+        stack([seen, expected])
         .groupBy("table_name", "column_name")
         .agg(
             (F.count("listed") > 0).alias("expected"),

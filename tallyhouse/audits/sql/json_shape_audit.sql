@@ -1,5 +1,6 @@
 WITH cells AS (
-    SELECT 'community_events' AS table_name, 'paymentmethods' AS column_name, paymentmethods AS cell FROM community_events
+    SELECT 'community_events' AS table_name, 'paymentmethods' AS column_name, paymentmethods AS cell
+    FROM community_events
     UNION ALL SELECT 'community_events', 'countrywiseprice', countrywiseprice FROM community_events
     UNION ALL SELECT 'folder', 'countrywiseprice', countrywiseprice FROM folder
 ), described AS (

@@ -9,5 +9,6 @@ WITH mentions AS (
 )
 SELECT source_table, target_table, missing_id, count(*) AS row_count, count(DISTINCT learnerobjectid) AS learners
 FROM mentions
-WHERE target_table IS NOT NULL AND NOT EXISTS (SELECT 1 FROM raw_rows WHERE table_name = target_table AND _id = missing_id)
+WHERE target_table IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM raw_rows WHERE table_name = target_table AND _id = missing_id)
 GROUP BY ALL

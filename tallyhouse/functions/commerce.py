@@ -24,6 +24,11 @@ def is_payment() -> Column:
     return is_success() & (F.col("amount_paid") > 0)
 
 
+def is_refund() -> Column:
+    """The transaction went through and gave money back."""
+    return is_success() & (F.col("amount_paid") < 0)
+
+
 def is_decided_attempt() -> Column:
     """The payer was asked for money and the outcome is known."""
     return F.col("status").isin(SUCCESS, FAILED) & (F.col("originalamount") > 0)

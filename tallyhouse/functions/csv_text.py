@@ -1,7 +1,7 @@
 """Split CSV text held in a column into records and cells.
 
-Spark's CSV reader applies one header to all the files it reads, and can't take quoted line breaks from a column.
-Delivered files each have a header of their own, so they are split with regular expressions, which also run in the JVM.
+Spark's CSV functions need one schema for all rows, and take one record per row. Delivered files each have a header of
+their own and lie whole in one cell, so they are split with regular expressions, which also run in the JVM.
 All quantifiers are possessive: matching takes linear time and no stack, however long a cell is.
 """
 
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 # Quotes count only at the start of a cell. A doubled quote reads as two quoted runs in a row.
 _CELL = r'(?:"[^"]*+")*+(?:[^,\r\n]++|\r(?!\n))*+'
+_OPEN_CELL = r'(?:"[^"]*+")*+"[^"]*+\z'
 # A record starts anywhere but at a line end, the end of the text or a leading byte order mark.
 _RECORD = rf"(?!\r?\n|\z|\A\uFEFF){_CELL}(?:,{_CELL})*+"
 
@@ -26,6 +27,16 @@ def data_records(content: Column) -> Column:
     return F.filter(F.regexp_extract_all(content, F.lit(_RECORD), 0), lambda _, index: index > 0)
 
 
+def quote_count(line: Column) -> Column:
+    """The number of double quotes in a line."""
+    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+
+
+def ends_in_open_cell(line: Column) -> Column:
+    """Whether the first line of a record ends inside a quoted cell."""
+    return line.rlike(rf"\A(?:(?!{_OPEN_CELL}){_CELL},)*+{_OPEN_CELL}")
+
+
 def split_cells(record: Column) -> Column:
     """The cells of a record as they are written, quotes included."""
     return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_CELL}),"), 1)

@@ -13,8 +13,7 @@ from tallyhouse.operators.columns import stack
 from tallyhouse.plans.staging import read_staged
 from tallyhouse.plans.views import MONTHLY_REVENUE, with_revenue_percent
 from tallyhouse.schemas import TRANSACTIONS
-from tallyhouse.sources.scratch import new_scratch_dir
-from tallyhouse.sources.warehouse import FileWarehouse, Layer, Source
+from tallyhouse.sources.warehouse import FileWarehouse, Layer, Source, Target, open_file_target
 
 log = logging.getLogger(__name__)
 
@@ -44,21 +43,26 @@ def apply_revenue_increment(warehouse: FileWarehouse, transactions: DataFrame, l
         )
     )
     previous = F.col("previous_transactions")
-    change = F.when(previous == 0, "NEW").when(previous < F.col("total_transactions"), "RESTATED").otherwise("UNCHANGED")
-    summary = with_revenue_percent(merged).select(*added.columns, "revenue_percent", previous, change.alias("change_kind"))
-    table.replace(summary, label=label)
+    kind = F.when(previous == 0, "NEW").when(previous < F.col("total_transactions"), "RESTATED").otherwise("UNCHANGED")
+    summary = with_revenue_percent(merged).select(*added.columns, "revenue_percent", previous)
+    table.replace(summary.withColumn("change_kind", kind), label=label)
     return table.read()
 
 
+def add_revenue_increment(spark: SparkSession, source: str, target: Target, label: str) -> DataFrame:
+    """Add the transactions of the snapshot folder `source` to the stored monthly summary, once per `label`."""
+    return apply_revenue_increment(open_file_target(spark, target), read_staged(spark, source, TRANSACTIONS), label)
+
+
 def monthly_contribution_restate(
-    spark: SparkSession, source: Source, target: str | None = None, closed_at: str = "2025-04-01"
+    spark: SparkSession, source: Source, target: Target = None, closed_at: str = "2025-04-01"
 ) -> DataFrame:
     """Show how transactions recorded since the books were closed have changed the monthly revenue summary.
 
     The summary is stored as it stood at `closed_at`, and everything recorded from then on is applied as one increment.
     Running this again on the same `target` folder finds both parts applied and changes nothing.
     """
-    warehouse = FileWarehouse(spark, target or new_scratch_dir(spark, "warehouse"))
+    warehouse = open_file_target(spark, target)
     transactions = read_staged(spark, source, TRANSACTIONS)
     is_late = F.coalesce(F.col("createdat") >= instant(closed_at), F.lit(False))
     apply_revenue_increment(warehouse, transactions.where(~is_late), f"recorded before {closed_at}")

@@ -1,5 +1,7 @@
 SELECT *,
-    CASE previous_transactions WHEN 0 THEN 'NEW' WHEN total_transactions THEN 'UNCHANGED' ELSE 'RESTATED' END AS change_kind
+    CASE previous_transactions
+        WHEN 0 THEN 'NEW' WHEN total_transactions THEN 'UNCHANGED' ELSE 'RESTATED'
+    END AS change_kind
 FROM (
     SELECT *, (
         SELECT count(*) FROM stage_transactions

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.columns import known
 from tallyhouse.operators.ranks import greatest_per_key
 from tallyhouse.plans.staging import clean_transactions
-from tallyhouse.sources.warehouse import FileWarehouse, Layer
+from tallyhouse.schemas import TRANSACTIONS
+from tallyhouse.sources.warehouse import FileWarehouse, Layer, Target, open_file_target, read_raw
 
 # The staging table with one row per transaction, and the audit table of raw rows that can't be merged.
 LATEST_TRANSACTIONS = "latest_transactions"
@@ -44,6 +45,11 @@ def merge_transactions(warehouse: FileWarehouse, increment: DataFrame, increment
     return table.read()
 
 
+def merge_transaction_increment(spark: SparkSession, source: str, target: Target, increment_id: int) -> DataFrame:
+    """Merge the transactions of the snapshot folder `source` into the table of latest versions."""
+    return merge_transactions(open_file_target(spark, target), read_raw(spark, source, TRANSACTIONS), increment_id)
+
+
 def _only_ids_of(versions: DataFrame, stored: DataFrame) -> DataFrame:
     """Thin out the stored rows as they are read, so that a small increment doesn't shuffle the whole table."""
     return stored.join(versions.select("transaction_id").distinct(), "transaction_id", "left_semi")

@@ -72,9 +72,8 @@ def _proposals(holdings: DataFrame, count: int) -> DataFrame:
         F.inline(F.arrays_zip(F.col("pair").alias("neighbour"), F.reverse("pair").alias("folder_id")))
     )
     key = ["kind", "interest"]
-    evidence = stack(
-        [interests(holdings, "community", "community", "folder_id"), interests(steps, "folder", "neighbour", "folder_id")]
-    )
+    held_there = interests(holdings, "community", "community", "folder_id")
+    evidence = held_there.unionByName(interests(steps, "folder", "neighbour", "folder_id"))
     support = evidence.groupBy(*key, "folder_id").agg(F.count("*").alias("support"))
     leaders = top_per_group(support, key, [F.desc("support"), F.asc("folder_id")], count * _CANDIDATES_PER_PLACE)
     shortlists = leaders.groupBy(*key).agg(
@@ -107,7 +106,7 @@ def _most_held(holdings: DataFrame, count: int, scratch: Scratch) -> DataFrame:
         .agg((F.count("*") + count).alias("last"))
         .withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_RANKS_PER_ROW))))
         .repartition("learnerobjectid", first)
-        .select("learnerobjectid", F.explode(F.sequence(first, F.least(first + _RANKS_PER_ROW - 1, last))).alias("rank"))
+        .withColumn("rank", F.explode(F.sequence(first, F.least(first + _RANKS_PER_ROW - 1, last))))
     )
     unheld = splittable_join(wanted, ranking, ["rank"], "inner").join(holdings, _HOLDING, "left_anti")
     return top_per_group(unheld, ["learnerobjectid"], [F.asc("rank")], count).select(*_HOLDING, "rank")

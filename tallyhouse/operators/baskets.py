@@ -74,7 +74,8 @@ def _tiled_pairs(contents: DataFrame) -> DataFrame:
     return (
         contents.withColumn("own_tile", F.pmod(F.xxhash64("item"), F.col("tiles")))
         .withColumn("other_tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-        .groupBy("group", "basket", "overlaps_with", F.least(own, other).alias("low"), F.greatest(own, other).alias("high"))
+        .withColumns({"low": F.least(own, other), "high": F.greatest(own, other)})
+        .groupBy("group", "basket", "overlaps_with", "low", "high")
         .agg(F.collect_list(F.struct("item", own)).alias("members"))
         .withColumn("a", F.explode("members"))
         .withColumn("b", F.explode("members"))

@@ -22,6 +22,8 @@ def conform_event_exports(spark: SparkSession, source: str) -> DataFrame:
     exported = {f"_has_{column}": F.array_contains("header", column) for column in _FLATTENED_FROM}
     events = clean_events(read_columns(files.withColumns(exported), list(EVENTS.columns), ["export_id", *exported]))
     where_exported = {
-        flat: F.when(F.col(f"_has_{column}"), F.col(flat)) for column, flats in _FLATTENED_FROM.items() for flat in flats
+        flat: F.when(F.col(f"_has_{column}"), F.col(flat))
+        for column, flats in _FLATTENED_FROM.items()
+        for flat in flats
     }
     return events.withColumns(where_exported).select("export_id", *EVENT_COLUMNS)

@@ -1,4 +1,4 @@
-"""The raw layer: delivered CSV files become seven all-text tables."""
+"""The raw layer from many small deliveries: a table of CSV files, each with its own header, becomes seven tables."""
 
 from __future__ import annotations
 
@@ -10,12 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.columns import column_named, stack
-from tallyhouse.schemas import EVENTS, RAW_TABLES
+from tallyhouse.schemas import RAW_TABLES
 from tallyhouse.session import run_together
-from tallyhouse.sources.csv_files import read_csv, write_csv
 from tallyhouse.sources.deliveries import inspect_files, is_loadable, read_columns, read_deliveries
-from tallyhouse.sources.scratch import Scratch, new_scratch_dir
-from tallyhouse.sources.warehouse import Layer, Source, Target, open_target, read_raw
+from tallyhouse.sources.scratch import Scratch
+from tallyhouse.sources.warehouse import Layer, Target, open_target
 
 log = logging.getLogger(__name__)
 
@@ -90,22 +89,11 @@ def table_cells(table: str, rows: DataFrame) -> DataFrame:
     cells = [
         F.struct(F.lit(name).alias("column_name"), column_named(name).alias("cell_value")) for name in rows.columns
     ]
-    return rows.select(F.lit(table).alias("table_name"), F.col("_id").alias("record_id"), F.inline(F.array(*cells))).where(
-        F.col("cell_value").isNotNull() | (F.col("column_name") == "_id")
-    )
+    listed = rows.select(F.lit(table).alias("table_name"), F.col("_id").alias("record_id"), F.inline(F.array(*cells)))
+    return listed.where(F.col("cell_value").isNotNull() | (F.col("column_name") == "_id"))
 
 
 def ingest_csv_exports(spark: SparkSession, source: str, target: Target = None) -> DataFrame:
     """Replace the seven raw tables with the records of all delivered files, and return the stored cells."""
     stored = load_raw_tables(read_deliveries(spark, source), open_target(spark, target).replace)
     return stack(table_cells(table, rows) for table, rows in stored.items())
-
-
-def csv_table_roundtrip(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Export the events table as CSV files in the folder `target`, and return what ingesting them gives.
-
-    Events hold the most awkward text of the platform. All of it survives, except that an empty string becomes null.
-    """
-    folder = target or new_scratch_dir(spark, "csv-export")
-    write_csv(read_raw(spark, source, EVENTS), folder)
-    return read_csv(spark, folder)

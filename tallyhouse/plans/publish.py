@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.plans.refresh import control_totals, refresh_derived_tables
 from tallyhouse.schemas import RAW_TABLES
 from tallyhouse.session import run_together
-from tallyhouse.sources.scratch import Scratch
-from tallyhouse.sources.warehouse import Layer, Source, Target, Warehouse, open_target, read_raw
+from tallyhouse.sources.scratch import Scratch, new_scratch_dir
+from tallyhouse.sources.warehouse import ConnectorWarehouse, Layer, Source, Target, Warehouse, read_raw
 
 
 class IncompleteLoadError(RuntimeError):
@@ -45,10 +45,13 @@ class BufferedWarehouse(Warehouse):
 def external_warehouse_publish(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Replace the raw, staging and report tables in an outside service, and return control totals read from it.
 
-    `target` is meant to be a `ConnectorWarehouse`; a folder gives a rehearsal that needs no service. Each layer is
-    built from what the service holds of the layer before.
+    `target` is meant to be a `ConnectorWarehouse`. Given a folder, the job rehearses the same load with Spark's
+    Parquet source in the place of the connector. Each layer is built from what the service holds of the one before.
     """
-    service = BufferedWarehouse(open_target(spark, target))
+    if not isinstance(target, Warehouse):
+        folder = target or new_scratch_dir(spark, "rehearsal")
+        target = ConnectorWarehouse(spark, "parquet", table_option="path", table_pattern=folder + "/{layer}/{table}")
+    service = BufferedWarehouse(target)
 
     def publish_raw(name: str) -> DataFrame:
         return service.replace(Layer.RAW, name, read_raw(spark, source, RAW_TABLES[name]))

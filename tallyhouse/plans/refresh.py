@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.columns import stack
+from tallyhouse.plans.csv_folders import load_csv_folder
 from tallyhouse.plans.ingest import load_raw_tables
 from tallyhouse.plans.reports import REPORTS, TRANSACTION_REPORT, Report
 from tallyhouse.plans.staging import stage_table
@@ -47,7 +48,7 @@ def derived_table_jobs(
         Layer.STAGING: {
             name: partial(stage_table, warehouse.spark, source, warehouse, table) for name, table in RAW_TABLES.items()
         },
-        Layer.REPORT: {report.name: partial(report.refresh, warehouse) for report in reports},
+        Layer.REPORT: {report.name: partial(report.refresh, warehouse, warehouse) for report in reports},
     }
 
 
@@ -75,7 +76,16 @@ def warehouse_full_refresh(
 ) -> DataFrame:
     """Rebuild raw tables, staging tables, reports and views from the delivered files, and return control totals."""
     warehouse = open_target(spark, target, storage_format)
-    raw = load_raw_tables(read_deliveries(spark, source), warehouse.replace)
+    return _rebuild_above(load_raw_tables(read_deliveries(spark, source), warehouse.replace), warehouse)
+
+
+def refresh_from_csv_folder(spark: SparkSession, source: str, target: Target = None) -> DataFrame:
+    """Rebuild raw tables, staging tables, reports and views from a folder of CSV files, and return control totals."""
+    warehouse = open_target(spark, target)
+    return _rebuild_above(load_csv_folder(source, warehouse), warehouse)
+
+
+def _rebuild_above(raw: Mapping[str, DataFrame], warehouse: Warehouse) -> DataFrame:
     derived = refresh_derived_tables(warehouse, warehouse)
     return control_totals({Layer.RAW: raw, **derived, VIEW_LAYER: define_views(warehouse)})
 
@@ -137,3 +147,8 @@ class ResumableRefresh:
             F.lit(self.written_by(layer, table)).alias("written_by_run"),
             F.count("*").alias("row_count"),
         )
+
+
+def resumable_refresh(spark: SparkSession, source: Source, target: Target, journal: str) -> DataFrame:
+    """Start a refresh of staging tables and reports, or finish the one that the folder `journal` shows as stopped."""
+    return ResumableRefresh(source, open_target(spark, target), journal).run()

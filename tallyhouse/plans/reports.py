@@ -19,7 +19,7 @@ from tallyhouse.operators.joins import splittable_join
 from tallyhouse.plans.staging import read_staged, stage_table
 from tallyhouse.schemas import CHALLENGES, ENROLMENTS, FOLDERS, TRANSACTIONS, RawTable
 from tallyhouse.session import run_together
-from tallyhouse.sources.warehouse import Layer, Source, Target, Warehouse, open_target
+from tallyhouse.sources.warehouse import Layer, Source, Tables, Target, Warehouse, open_target
 
 PRICE_COLUMNS = ("minamount", "suggestedamount", "amount")
 
@@ -149,10 +149,10 @@ class Report:
     inputs: tuple[RawTable, ...]
     build: Callable[..., DataFrame]
 
-    def refresh(self, warehouse: Warehouse) -> DataFrame:
-        """Replace the report from the warehouse's stored staging tables, and return it as stored."""
-        rows = self.build(*(warehouse.read(Layer.STAGING, table.name) for table in self.inputs))
-        return warehouse.replace(Layer.REPORT, self.name, rows)
+    def refresh(self, source: Tables, target: Warehouse) -> DataFrame:
+        """Replace the report in `target` from the staging tables of `source`, and return it as stored."""
+        rows = self.build(*(source.read(Layer.STAGING, table.name) for table in self.inputs))
+        return target.replace(Layer.REPORT, self.name, rows)
 
 
 PARTICIPANT_REPORT = Report("report_challenge_participants", (ENROLMENTS, CHALLENGES), participant_details)
@@ -160,20 +160,23 @@ TRANSACTION_REPORT = Report("report_transaction_details", (TRANSACTIONS, CHALLEN
 REPORTS = (PARTICIPANT_REPORT, TRANSACTION_REPORT)
 
 
-def _stage_and_report(spark: SparkSession, source: Source, target: Target, report: Report) -> DataFrame:
+def _refresh_report(spark: SparkSession, source: Source, target: Target, report: Report) -> DataFrame:
+    """A snapshot folder has no stored staging tables, so the report's inputs are first staged into the target."""
     warehouse = open_target(spark, target)
+    if isinstance(source, Tables):
+        return report.refresh(source, warehouse)
     run_together(spark, {table.name: partial(stage_table, spark, source, warehouse, table) for table in report.inputs})
-    return report.refresh(warehouse)
+    return report.refresh(warehouse, warehouse)
 
 
 def report_challenge_participants(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
-    """Stage enrolments and challenges, then refresh the report of who took part in what and how it ended."""
-    return _stage_and_report(spark, source, target, PARTICIPANT_REPORT)
+    """Refresh the report of who took part in which challenge and how it ended, from the staging tables."""
+    return _refresh_report(spark, source, target, PARTICIPANT_REPORT)
 
 
 def report_transaction_details(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
-    """Stage transactions, challenges and folders, then refresh the report of transactions with learner totals."""
-    return _stage_and_report(spark, source, target, TRANSACTION_REPORT)
+    """Refresh the report of transactions with product details and learner totals, from the staging tables."""
+    return _refresh_report(spark, source, target, TRANSACTION_REPORT)
 
 
 def learner_revenue_summary(spark: SparkSession, source: Source) -> DataFrame:

@@ -23,6 +23,7 @@ from tallyhouse.schemas import (
     FOLDERS,
     GRANTS,
     PAYMENT_METHOD,
+    RAW_TABLES,
     REGISTRATIONS,
     TRANSACTIONS,
     RawTable,
@@ -102,8 +103,9 @@ def clean_events(raw: DataFrame) -> DataFrame:
     events = retype(raw, EVENTS.kinds_of(*SCHEDULE_NAMES, "isactive", "suggestedamount", "minamount"))
     events = flatten_entries(events, "paymentmethods", PAYMENT_METHOD, PAYMENT_METHOD_COLUMNS)
     events = flatten_entries(events, "countrywiseprice", COUNTRY_PRICE, COUNTRY_PRICE_COLUMNS)
-    events = conform(events.withColumnsRenamed(SCHEDULE_NAMES).drop("paymentmethods", "countrywiseprice"), EVENT_COLUMNS)
-    return events.withColumns({name: clip_time(F.col(name)) for name in SCHEDULE_NAMES.values()})
+    events = conform(events.withColumnsRenamed(SCHEDULE_NAMES), EVENT_COLUMNS)
+    clipped = {name: clip_time(F.col(name)) for name in SCHEDULE_NAMES.values()}
+    return events.withColumns(clipped).drop("paymentmethods", "countrywiseprice")
 
 
 def clean_registrations(raw: DataFrame) -> DataFrame:
@@ -142,11 +144,14 @@ CLEANERS: dict[str, Callable[[DataFrame], DataFrame]] = {
 
 
 class StagedSnapshot(RawSnapshot):
-    """A snapshot folder whose staging tables are computed as they are read, for just the columns a query uses."""
+    """A snapshot folder whose staging tables are computed as they are read, for just the columns a query uses.
+
+    They have exactly the catalogued columns, which are null where the snapshot lacks them.
+    """
 
     def read(self, layer: Layer, table: str) -> DataFrame:
         if layer is Layer.STAGING:
-            return CLEANERS[table](super().read(Layer.RAW, table))
+            return CLEANERS[table](self.spark.read.schema(RAW_TABLES[table].schema).parquet(self.location(table)))
         return super().read(layer, table)
 
 

@@ -10,12 +10,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.staging import open_source
-from tallyhouse.sources.warehouse import Source, Tables
+from tallyhouse.session import run_together
+from tallyhouse.sources.warehouse import CatalogWarehouse, Layer, Source, Tables, Target, open_target
 
 
 @dataclass(frozen=True)
@@ -124,6 +126,14 @@ def define_views(tables: Tables) -> dict[str, DataFrame]:
     return {name: tables.define_view(name, query) for name, query in VIEWS.items()}
 
 
+def publish_views(spark: SparkSession, target: Target) -> None:
+    """Make the four views last beyond this session: as views in a catalog, and elsewhere as report tables."""
+    warehouse = open_target(spark, target)
+    views = define_views(warehouse)
+    if not isinstance(warehouse, CatalogWarehouse):
+        run_together(spark, {name: partial(warehouse.replace, Layer.REPORT, name, views[name]) for name in views})
+
+
 def _define(spark: SparkSession, source: Source, name: str) -> DataFrame:
     return open_source(spark, source).define_view(name, VIEWS[name])
 

@@ -33,6 +33,11 @@ class RawTable:
         """The name in the warehouse, which follows from the name of the delivered file."""
         return "_".join(self.file_name.lower().removesuffix(".csv").split(" "))
 
+    @property
+    def file_path(self) -> str:
+        """Where the table's file lies within a delivery."""
+        return f"{self.folder_name}/{self.file_name}"
+
     @property
     def schema(self) -> StructType:
         """The schema of the raw layer, where every column is text."""
@@ -224,7 +229,11 @@ COUNTRY_PRICE = (
 )
 CHECKPOINT_ITEM = StructType().add("completionStatus", StringType()).add("index", IntegerType())
 
-# A table of delivered files, one row per file with its whole text.
+# The table of delivered files, one row per file with its whole text.
+DELIVERIES = "export_files"
 DELIVERY_SCHEMA = (
     "file_id bigint, export_id bigint, folder_name string, file_name string, delivered_at timestamp, content string"
 )
+
+# The schema of everything that the platform sends, by the name it has there.
+SOURCE_SCHEMAS = {DELIVERIES: DELIVERY_SCHEMA} | {table.source_name: table.schema for table in RAW_TABLES.values()}

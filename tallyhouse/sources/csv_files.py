@@ -2,27 +2,118 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections import Counter
+from collections.abc import Sequence
 
-# The delivery format: a header line, quotes doubled within quoted cells, and white space that is part of the text.
-_DIALECT = {
-    "header": True,
-    "quote": '"',
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+from tallyhouse.functions.csv_text import column_names, ends_in_open_cell, quote_count
+from tallyhouse.sources import filesystem
+
+# The delivery format: quotes are doubled within quoted cells, and white space is part of the text.
+_DIALECT = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+# The size in bytes up to which a file is read by a single task.
+LARGEST_UNSPLIT_FILE = 2**30
+
+
+class UnusableCsvError(ValueError):
+    """A CSV file is missing or empty, or its header doesn't give each column a name of its own."""
 
 
 def write_csv(rows: DataFrame, folder: str, records_per_file: int = 1_000_000) -> None:
-    """Replace a folder's content with the rows, as CSV files that each have the header.
+    """Replace a folder's content with the rows, as CSV files of bounded size that each have the header."""
+    rows.write.options(**_DIALECT, header=True, maxRecordsPerFile=records_per_file).csv(folder, mode="overwrite")
 
-    Quoted line breaks keep Spark from splitting a file, so many files of bounded size are what makes reading parallel.
+
+def read_csv(spark: SparkSession, location: str, split_above: int = LARGEST_UNSPLIT_FILE) -> DataFrame:
+    """Read a file, or a folder of files with one same header, as an all-text table with lower-case column names.
+
+    Short records are padded with nulls and surplus cells are dropped. A file with another header than the rest is an
+    error, not a misread. Spark's reader gives each file to one task, since a line break may lie inside quotes, so
+    files of more than `split_above` bytes are cut into records by `read_records` instead.
     """
-    rows.write.options(**_DIALECT, maxRecordsPerFile=records_per_file).csv(folder, mode="overwrite")
+    largest = _largest_file(spark, location)
+    names = _header(spark, location)
+    schema = StructType([StructField(name, StringType()) for name in names])
+    if largest <= split_above:
+        return spark.read.options(**_DIALECT, header=True, multiLine=True, enforceSchema=False).csv(location, schema)
+
+    other_header = F.raise_error(F.concat("file", F.lit(f" doesn't have the header {','.join(names)}")))
+    is_data = F.when(~F.col("is_header"), True).when(column_names(F.col("text")) != F.lit(names), other_header)
+    cells = F.from_csv("text", schema.toDDL(), _DIALECT)
+    return read_records(spark, location).where(is_data).select(cells.alias("cells")).select("cells.*")
+
+
+def read_records(spark: SparkSession, location: str) -> DataFrame:
+    """The `text` of each record with its `file` and whether it `is_header`, using as many tasks as the size calls for.
+
+    The files are read as plain lines, which Spark does split. A line with an odd number of quotes crosses into or out
+    of a quoted cell, so a record that spans lines reaches from one such line to the next. The crossings are counted
+    within each block of a file, on top of the totals of the blocks before it.
+    """
+    lines = spark.read.text(location, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"),
+        F.col("value").alias("text"),
+        (quote_count(F.col("value")) % 2 == 1).alias("crosses"),
+    )
+    so_far = Window.partitionBy("file", "block").orderBy("line").rowsBetween(Window.unboundedPreceding, 0)
+    is_blank = F.col("text").isin("", "\r")
+    counted = lines.join(_earlier_crossings(lines), ["file", "block"]).withColumns(
+        {
+            "crossings": F.col("earlier") + F.count_if("crosses").over(so_far),
+            "is_header": (F.col("block") == 0) & (F.count_if(~is_blank).over(so_far) == 1),
+        }
+    )
+
+    is_whole = ~F.col("crosses") & (F.col("crossings") % 2 == 0)
+    whole = counted.where(is_whole & ~is_blank).select("file", "text", "is_header")
+    records = whole.unionByName(_join_lines(counted.where(~is_whole)))
+    return records.withColumn("text", F.regexp_replace("text", r"\r\z", ""))
+
+
+def _earlier_crossings(lines: DataFrame) -> DataFrame:
+    """For each block, the crossings in the blocks before it. A file that would end inside quotes is an error."""
+    of_file = Window.partitionBy("file")
+    earlier = F.sum("own").over(of_file.orderBy("block")) - F.col("own")
+    unbalanced = F.raise_error(F.concat("file", F.lit(" has unbalanced quotes")))
+    return (
+        lines.groupBy("file", "block")
+        .agg(F.count_if("crosses").alias("own"))
+        .withColumn("earlier", F.when(F.sum("own").over(of_file) % 2 == 0, earlier).otherwise(unbalanced))
+        .drop("own")
+    )
+
+
+def _join_lines(lines: DataFrame) -> DataFrame:
+    """Put together the records that span lines. A stray quote would swallow the records after it, so it is an error."""
+    is_stray = F.col("crosses") & (F.col("crossings") % 2 == 1) & ~ends_in_open_cell(F.col("text"))
+    stray_quote = F.raise_error(F.concat("file", F.lit(" has a quote in an unquoted cell: "), "text"))
+    line = F.struct("block", "line", F.when(is_stray, stray_quote).otherwise(F.col("text")).alias("text"))
+    return (
+        lines.groupBy("file", F.ceil(F.col("crossings") / 2))
+        .agg(F.sort_array(F.collect_list(line)).alias("lines"), F.bool_or("is_header").alias("is_header"))
+        .select("file", F.array_join("lines.text", "\n").alias("text"), "is_header")
+    )
+
+
+def _largest_file(spark: SparkSession, location: str) -> int:
+    if not filesystem.exists(spark, location):
+        raise UnusableCsvError(f"{location} is missing")
+    return spark.read.load(location, "binaryFile").agg(F.max("length")).first()[0] or 0
 
 
-def read_csv(spark: SparkSession, location: str) -> DataFrame:
-    """Read files that share one header as an all-text table. A file with another header is an error, not a misread."""
-    rows = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False).csv(location)
-    return rows.toDF(*(name.lower() for name in rows.columns))
+def _header(spark: SparkSession, location: str) -> Sequence[str]:
+    first_record = spark.read.options(**_DIALECT, multiLine=True).csv(location).first()
+    if not first_record:
+        raise UnusableCsvError(f"{location} is empty")
+    if None in first_record:
+        raise UnusableCsvError(f"{location} has a column without a name")
+    names = [name.lower() for name in first_record]
+    if repeated := [name for name, count in Counter(names).items() if count > 1]:
+        raise UnusableCsvError(f"the header of {location} repeats {', '.join(repeated)}")
+    return names

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.csv_text import cell_value, column_names, data_records, header_record, split_cells
-from tallyhouse.schemas import DELIVERY_SCHEMA, RAW_TABLES, RawTable
+from tallyhouse.schemas import DELIVERIES, DELIVERY_SCHEMA, RAW_TABLES, RawTable
 from tallyhouse.session import use_utc
 
 
@@ -26,7 +26,7 @@ class FileState(StrEnum):
 def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """The table of delivered files, ``export_files.parquet`` in a snapshot folder."""
     use_utc(spark)
-    return spark.read.schema(DELIVERY_SCHEMA).parquet(f"{folder}/export_files.parquet")
+    return spark.read.schema(DELIVERY_SCHEMA).parquet(f"{folder}/{DELIVERIES}.parquet")
 
 
 def is_file_of(table: RawTable) -> Column:

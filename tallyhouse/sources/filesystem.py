@@ -22,6 +22,18 @@ def exists(spark: SparkSession, location: str) -> bool:
     return storage.exists(path)
 
 
+def size(spark: SparkSession, location: str) -> int:
+    """The number of bytes in a file or under a folder."""
+    storage, path = locate(spark, location)
+    return storage.getContentSummary(path).getLength()
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files and folders that lie directly in a folder."""
+    storage, path = locate(spark, folder)
+    return [status.getPath().getName() for status in storage.listStatus(path)]
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The last path, in name order, that a glob pattern matches."""
     storage, path = locate(spark, pattern)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 from collections.abc import Sequence
+from dataclasses import asdict, dataclass, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,16 +16,30 @@ from tallyhouse.operators.columns import stack
 from tallyhouse.operators.ranks import greatest_per_key
 from tallyhouse.sources import filesystem
 
-type Commit = dict[str, Any]
+# A new full copy is due once the changes have grown to this share of the old one.
+_FULL_COPY_SHARE = 0.25
+
+
+@dataclass(frozen=True)
+class Commit:
+    """One version of a keyed table: the folders of its last full copy and of the changes since."""
+
+    version: int
+    keys: list[str]
+    schema: dict[str, Any]
+    full_copy: str
+    changes: list[str]
 
 
 class KeyedTable:
     """A table with one row per key, where null is a key like any other. It has one writer at a time.
 
     An upsert writes only the changed rows, so its cost follows the increment and not the table. Reading lays the
-    changes over the last full copy, and after `max_changes` upserts a new full copy is written, in order of
-    `cluster_by` so that filters on that column skip most files. Data files are never altered, and a change counts from
-    the moment its commit file exists: a writer that dies leaves the table as it was.
+    changes over the last full copy. Every `max_changes` upserts the changes are merged, with each other while they are
+    small and else into a new full copy, in order of `cluster_by` so that filters on that column skip most files.
+
+    Data files are never altered, and a change counts from the moment its commit file exists: a writer that dies leaves
+    the table as it was.
     """
 
     def __init__(
@@ -62,14 +77,8 @@ class KeyedTable:
     def replace(self, rows: DataFrame, *, label: str = "") -> None:
         """In one step, make `rows` the whole content. Readers never find the table empty or half written."""
         latest = latest_commit(self._spark, self._location)
-        commit = {
-            "version": latest["version"] + 1 if latest else 1,
-            "keys": self._keys,
-            "schema": rows.schema.jsonValue(),
-            "full_copy": self._write(rows),
-            "changes": [],
-        }
-        self._commit(commit, label)
+        version = latest.version + 1 if latest else 1
+        self._commit(Commit(version, self._keys, rows.schema.jsonValue(), self._write(rows), []), label)
 
     def upsert(self, rows: DataFrame, *, remove: DataFrame | None = None, label: str = "") -> None:
         """In one step, insert or replace `rows`, which hold no key twice, and delete the other keys in `remove`."""
@@ -78,44 +87,68 @@ class KeyedTable:
             self.replace(rows, label=label)
             return
 
-        version = latest["version"] + 1
+        version = latest.version + 1
         changes = [rows.withColumn("_removed", F.lit(False))]
         if remove is not None:
             changes.append(remove.select(*self._keys, F.lit(True).alias("_removed")))
         folder = self._write(stack(changes).withColumn("_version", F.lit(version).cast("bigint")))
-        commit = {**latest, "version": version, "changes": [*latest["changes"], folder]}
-        if len(commit["changes"]) < self._max_changes:
-            self._commit(commit, label)
-        else:
-            self.replace(read_commit(self._spark, self._location, commit).orderBy(*self._file_order), label=label)
+        commit = replace(latest, version=version, changes=[*latest.changes, folder])
+        self._commit(commit if len(commit.changes) < self._max_changes else self._compacted(commit), label)
+
+    def unused_folders(self) -> list[str]:
+        """The data folders that only earlier versions or failed writers used, for a retention job to clear.
+
+        Ask while no writer is running. The table deletes nothing itself: a reader may still be on an old version.
+        """
+        latest = latest_commit(self._spark, self._location)
+        in_use = {"_commits", latest.full_copy, *latest.changes} if latest else {"_commits"}
+        unused = set(filesystem.names_in(self._spark, self._location)) - in_use
+        return [f"{self._location}/{name}" for name in sorted(unused)]
+
+    def _compacted(self, commit: Commit) -> Commit:
+        if sum(map(self._size, commit.changes)) < _FULL_COPY_SHARE * self._size(commit.full_copy):
+            changes = _latest_changes(_read_changes(self._spark, self._location, commit), commit.keys)
+            return replace(commit, changes=[self._write(changes.orderBy(*self._file_order))])
+        rows = read_commit(self._spark, self._location, commit)
+        return replace(commit, full_copy=self._write(rows.orderBy(*self._file_order)), changes=[])
 
     def _commit(self, commit: Commit, label: str) -> None:
-        name = f"{commit['version']:012d}-{_file_safe(label)}.json"
-        filesystem.create_json(self._spark, f"{self._location}/_commits/{name}", commit)
+        name = f"{commit.version:012d}-{_file_safe(label)}.json"
+        filesystem.create_json(self._spark, f"{self._location}/_commits/{name}", asdict(commit))
 
     def _write(self, rows: DataFrame) -> str:
         folder = uuid.uuid4().hex
         rows.write.parquet(f"{self._location}/{folder}")
         return folder
 
+    def _size(self, folder: str) -> int:
+        return filesystem.size(self._spark, f"{self._location}/{folder}")
+
 
 def latest_commit(spark: SparkSession, location: str) -> Commit | None:
-    """The newest commit of the keyed table at `location`, if there is one. It names the folders that are in use."""
+    """The newest commit of the keyed table at `location`, if there is one."""
     path = filesystem.last_match(spark, f"{location}/_commits/[0-9]*.json")
-    return filesystem.read_json(spark, path) if path else None
+    return Commit(**filesystem.read_json(spark, path)) if path else None
 
 
 def read_commit(spark: SparkSession, location: str, commit: Commit) -> DataFrame:
     """The rows of a keyed table as of a commit."""
-    schema, keys = StructType.fromJson(commit["schema"]), commit["keys"]
-    full_copy = spark.read.schema(schema).parquet(f"{location}/{commit['full_copy']}")
-    if not commit["changes"]:
+    full_copy = spark.read.schema(StructType.fromJson(commit.schema)).parquet(f"{location}/{commit.full_copy}")
+    if not commit.changes:
         return full_copy
-    change_schema = StructType([*schema]).add("_removed", "boolean").add("_version", "long")
-    changes = spark.read.schema(change_schema).parquet(*(f"{location}/{folder}" for folder in commit["changes"]))
-    unchanged = full_copy.join(changes, [full_copy[key].eqNullSafe(changes[key]) for key in keys], "left_anti")
-    changed = greatest_per_key(changes, keys, ["_version"]).where(~F.col("_removed"))
-    return unchanged.unionByName(changed.select(*schema.names))
+    changes = _read_changes(spark, location, commit)
+    unchanged = full_copy.join(changes, [full_copy[key].eqNullSafe(changes[key]) for key in commit.keys], "left_anti")
+    changed = _latest_changes(changes, commit.keys) if len(commit.changes) > 1 else changes
+    return unchanged.unionByName(changed.where(~F.col("_removed")).select(*full_copy.columns))
+
+
+def _read_changes(spark: SparkSession, location: str, commit: Commit) -> DataFrame:
+    schema = StructType.fromJson(commit.schema).add("_removed", "boolean").add("_version", "long")
+    return spark.read.schema(schema).parquet(*(f"{location}/{folder}" for folder in commit.changes))
+
+
+def _latest_changes(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return greatest_per_key(changes, keys, ["_version"])
 
 
 def _file_safe(label: str) -> str:

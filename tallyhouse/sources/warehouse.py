@@ -68,10 +68,14 @@ class RawSnapshot(Tables):
         super().__init__(spark)
         self.folder = folder
 
+    def location(self, table: str) -> str:
+        """The file or folder of a raw table."""
+        return f"{self.folder}/{RAW_TABLES[table].source_name}.parquet"
+
     def read(self, layer: Layer, table: str) -> DataFrame:
         if layer is not Layer.RAW:
             raise ValueError(f"a snapshot folder has no {layer} tables")
-        return self.spark.read.parquet(f"{self.folder}/{RAW_TABLES[table].source_name}.parquet")
+        return self.spark.read.parquet(self.location(table))
 
 
 class FileWarehouse(Warehouse):
@@ -198,5 +202,13 @@ def open_target(spark: SparkSession, target: Target, storage_format: str = "parq
     return FileWarehouse(spark, target or new_scratch_dir(spark, "warehouse"), storage_format)
 
 
+def open_file_target(spark: SparkSession, target: Target) -> FileWarehouse:
+    """As `open_target`, for the jobs that add batches or upsert, which only a file warehouse can."""
+    warehouse = open_target(spark, target)
+    if not isinstance(warehouse, FileWarehouse):
+        raise TypeError(f"this job needs a file warehouse, not a {type(warehouse).__name__}")
+    return warehouse
+
+
 def _tables_in(query: str) -> set[str]:
     return {field for _, field, _, _ in Formatter().parse(query) if field}

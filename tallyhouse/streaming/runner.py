@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 from tallyhouse.session import session_settings, use_utc
 from tallyhouse.sources.warehouse import FileWarehouse, Layer
 
+FILES_PER_BATCH = 1_000
+
 # Without a watermark state only grows, so it is kept on disk, and each batch checkpoints just its changes.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -24,10 +26,13 @@ _STATE_SETTINGS = {
 }
 
 
-def read_feed(spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = 1_000) -> DataFrame:
-    """Read the Parquet files that appear in a folder as a stream. A backlog is worked off in batches of bounded size."""
+def read_feed(
+    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """Read the Parquet files that appear under a folder as a stream. A backlog is worked off in bounded batches."""
     use_utc(spark)
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder, recursiveFileLookup=True)
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
+    return reader.schema(schema).parquet(folder)
 
 
 @dataclass(frozen=True)
@@ -49,7 +54,7 @@ class StreamRunner:
         return self._start(writer.option("path", self.warehouse.location(layer, table)), f"{layer}.{table}")
 
     def upsert(self, aggregate: DataFrame, layer: Layer, table: str, keys: Sequence[str]) -> StreamingQuery:
-        """Write the groups of a streaming aggregation that each batch changes. A replayed batch writes the same rows."""
+        """Write the groups of a streaming aggregation that each batch changes. A replay writes the same rows."""
         stored = self.warehouse.keyed(layer, table, keys)
         return self.for_each_batch(aggregate, f"{layer}.{table}", lambda changed, _: stored.upsert(changed), "update")
 

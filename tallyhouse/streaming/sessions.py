@@ -35,7 +35,8 @@ def start_checkout_sessions(
 ) -> StreamingQuery:
     """Keep a stored table of checkout sessions current, those that are still open included."""
     sessions = runner.warehouse.keyed(Layer.REPORT, CHECKOUT_SESSIONS, SESSION_KEY, cluster_by="session_start")
-    transactions = clean_transactions(raw_transactions).select(*_LEARNER, "transactioncreatedat", "status", "amount_paid")
+    staged = clean_transactions(raw_transactions)
+    transactions = staged.select(*_LEARNER, "transactioncreatedat", "status", "amount_paid")
     return runner.for_each_batch(transactions, CHECKOUT_SESSIONS, partial(add_to_sessions, sessions, gap=gap))
 
 

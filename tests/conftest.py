@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tallyhouse.sources.warehouse import FileWarehouse
-from tests.support import start_session
+from tests.messy import messy_deliveries, messy_tables
+from tests.support import data_dir, snapshot, start_session
 
 
 @pytest.fixture(scope="session")
@@ -17,3 +18,21 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> FileWarehouse:
     return FileWarehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture(scope="session")
+def messy(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A snapshot folder full of ties, repeats, nulls and unreadable cells."""
+    return snapshot(tmp_path_factory.mktemp("messy"), messy_deliveries(), **messy_tables())
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A snapshot folder whose tables have no rows."""
+    return snapshot(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def realistic() -> str:
+    """A snapshot folder with about ten thousand transactions that behave like the platform's."""
+    return data_dir("sf0.01")

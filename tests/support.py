@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import UTC, datetime
 from pathlib import Path
 from typing import Any
@@ -12,12 +12,16 @@ from typing import Any
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from tallyhouse.schemas import RAW_TABLES, RawTable
+from tallyhouse.crosscheck import crosscheck_sql
+from tallyhouse.schemas import DELIVERIES, SOURCE_SCHEMAS, RawTable
 from tallyhouse.session import build_session
 
-DELIVERIES = pa.schema(
+_DELIVERY_FIELDS = pa.schema(
     [
         ("file_id", pa.int64()),
         ("export_id", pa.int64()),
@@ -36,6 +40,10 @@ def start_session(folder: Path) -> SparkSession:
     settings = {
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "4g",
+        # The tests run thousands of tiny jobs, which never repay the work of the optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.codegen.cache.maxEntries": "1000",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.ui.retainedExecutions": "10",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -52,27 +60,45 @@ def data_dir(name: str) -> str:
     return f"{os.environ['TEST_DATA_DIR']}/{name}"
 
 
-def write_raw(path: Path, table: RawTable, rows: Iterable[Record]) -> None:
-    """Write rows of a raw table as one Parquet file. Columns that a row doesn't name are null."""
-    rows = list(rows)
-    assert all(row.keys() <= table.columns.keys() for row in rows)
-    path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(rows, pa.schema((name, pa.string()) for name in table.columns)), path)
+def records(columns: str, *rows: Sequence[str | None]) -> list[Record]:
+    """Raw rows from the values of a few columns, whose names are separated by spaces."""
+    return [dict(zip(columns.split(), row, strict=True)) for row in rows]
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
+    """A DataFrame of literal rows. Naive times are UTC, whatever the machine's zone."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    return spark.createDataFrame(pa.Table.from_pylist(records(" ".join(fields.names), *rows), fields))
+
+
+def raw_frame(spark: SparkSession, table: RawTable, rows: Iterable[Record]) -> DataFrame:
+    """A raw table as a DataFrame."""
+    return spark.createDataFrame(_source_table(table.source_name, rows))
+
 
+def evaluate(spark: SparkSession, function: Callable[[Column], Column], texts: Iterable[str | None]) -> dict:
+    """What a column function makes of each text."""
+    return dict(rows_of(frame(spark, "text string", zip(texts)).withColumn("result", function(F.col("text")))))
 
-def write_deliveries(path: Path, files: Iterable[Record], first_id: int = 1) -> None:
-    """Write delivered files as one Parquet file, numbering them in order."""
+
+def write_source(path: Path, name: str, rows: Iterable[Record]) -> None:
+    """Write rows of the source table `name` as one Parquet file. Columns that a row doesn't name are null."""
     path.parent.mkdir(parents=True, exist_ok=True)
-    rows = [{"file_id": number, **file} for number, file in enumerate(files, first_id)]
-    pq.write_table(pa.Table.from_pylist(rows, DELIVERIES), path)
+    pq.write_table(_source_table(name, rows), path)
+
+
+def _source_table(name: str, rows: Iterable[Record]) -> pa.Table:
+    if name == DELIVERIES:
+        return pa.Table.from_pylist([{"file_id": n, **file} for n, file in enumerate(rows, 1)], _DELIVERY_FIELDS)
+    rows, schema = list(rows), SOURCE_SCHEMAS[name]
+    assert all(row.keys() <= set(schema.names) for row in rows)
+    return pa.Table.from_pylist(rows, to_arrow_schema(schema))
 
 
 def snapshot(folder: Path, export_files: Iterable[Record] = (), **tables: Iterable[Record]) -> str:
     """Write a snapshot folder. Tables that are not given are empty."""
-    for table in RAW_TABLES.values():
-        write_raw(folder / f"{table.source_name}.parquet", table, tables.pop(table.source_name, ()))
-    assert not tables
-    write_deliveries(folder / "export_files.parquet", export_files)
+    for name, rows in {**dict.fromkeys(SOURCE_SCHEMAS, ()), DELIVERIES: export_files, **tables}.items():
+        write_source(folder / f"{name}.parquet", name, rows)
     return str(folder)
 
 
@@ -107,11 +133,16 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[
 def run_sql(folder: str, query: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a snapshot folder."""
     with duckdb.connect() as connection:
-        for name in (*(table.source_name for table in RAW_TABLES.values()), "export_files"):
+        for name in SOURCE_SCHEMAS:
             connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
         return pa.table(connection.sql(query))
 
 
+def select_rows(folder: str, columns: str, statement: str, where: str = "true") -> list[tuple]:
+    """Rows of one of the package's SQL statements, computed without Spark."""
+    return rows_of(run_sql(folder, f"SELECT {columns} FROM ({crosscheck_sql(statement)}) WHERE {where}"))
+
+
 def assert_matches_sql(result: DataFrame, folder: str, query: str) -> None:
     """The result has the columns and the rows that DuckDB gives for the query."""
     expected = run_sql(folder, query)
