@@ -15,9 +15,9 @@ from tallyhouse.functions.values import read_as
 from tallyhouse.schemas import Kind
 
 
-def column_named(name: str) -> Column:
-    """The column with exactly this name. Names taken from a CSV header may hold dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+def quoted(name: str) -> str:
+    """Refer to the column with exactly this name. Names taken from a CSV header may hold dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 def retype(rows: DataFrame, kinds: Mapping[str, Kind]) -> DataFrame:
@@ -44,10 +44,10 @@ def conform(rows: DataFrame, expected: Mapping[str, str]) -> DataFrame:
     """Put the expected columns first, adding absent ones as nulls of their declared type. Extra columns follow."""
     present = rows.columns
     leading = [
-        column_named(name) if name in present else F.lit(None).cast(data_type).alias(name)
+        quoted(name) if name in present else F.lit(None).cast(data_type).alias(name)
         for name, data_type in expected.items()
     ]
-    return rows.select(*leading, *(column_named(name) for name in present if name not in expected))
+    return rows.select(*leading, *(quoted(name) for name in present if name not in expected))
 
 
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
@@ -57,9 +57,14 @@ def stack(parts: Iterable[DataFrame]) -> DataFrame:
 
 def known(*names: str) -> Column:
     """None of the named columns is null. Unlike `dropna`, this filter is pushed into the scan."""
-    return reduce(and_, (F.col(name).isNotNull() for name in names))
+    return reduce(and_, map(F.isnotnull, names))
 
 
 def row_digest(rows: DataFrame) -> Column:
-    """The SHA-256 of a whole row, to compare wide rows by 32 bytes. Null and the empty string differ."""
-    return F.unhex(F.sha2(F.to_json(F.struct(*map(column_named, rows.columns))), 256))
+    """The SHA-256 of an all-text row, to compare wide rows by 32 bytes.
+
+    The cells are hashed after their lengths, which tell null from the empty string and one cell's end from the next.
+    """
+    cells = [quoted(name) for name in rows.columns]
+    lengths = [F.expr(f"ifnull(string(octet_length({cell})), '-')") for cell in cells]
+    return F.unhex(F.sha2(F.concat_ws(",", *lengths, *cells), 256))

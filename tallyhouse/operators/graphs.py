@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from itertools import batched
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.columns import stack
+from tallyhouse.operators.columns import known, stack
 from tallyhouse.operators.joins import splittable_join
 from tallyhouse.sources.scratch import Scratch, materialize
 
+# This many PageRank steps run as one query before they are stored, which cuts the lineage.
 _STEPS_PER_TABLE = 5
 
 
@@ -69,18 +73,10 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
                 F.col("source").alias("node"), "target", (damping * F.col("weight") / F.col("outgoing")).alias("share")
             )
         )
-        reached = nodes.select("node", F.lit(1.0).alias("mass"), F.lit(0).alias("step"))
-        stored, pending = [reached], []
-        for step in range(1, iterations + 1):
-            reached = (
-                splittable_join(moves, reached, ["node"], "inner")
-                .groupBy(F.col("target").alias("node"))
-                .agg(F.sum(F.col("mass") * F.col("share")).alias("mass"), F.lit(step).alias("step"))
-            )
-            pending.append(reached)
-            if len(pending) == _STEPS_PER_TABLE or step == iterations:
-                stored.append(scratch.keep(stack(pending)))
-                reached, pending = stored[-1].where(F.col("step") == step), []
+        stored = [nodes.select("node", F.lit(1.0).alias("mass"), F.lit(0).alias("step"))]
+        for steps in batched(range(1, iterations + 1), _STEPS_PER_TABLE):
+            latest = stored[-1].where(F.col("step") == steps[0] - 1)
+            stored.append(scratch.keep(stack(_walk(latest, moves, steps))))
 
         walks = stack(stored)
         totals = dict(walks.groupBy("step").agg(F.sum("mass")).collect())
@@ -89,6 +85,19 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
         return materialize(walks.groupBy("node").agg(score.alias("score")), "page-rank")
 
 
+def _walk(reached: DataFrame, moves: DataFrame, steps: Iterable[int]) -> Iterator[DataFrame]:
+    """The `mass` that each `node` holds after each further `step`."""
+    # Spark infers this filter for every step but the last. Stating it makes the plans equal, so they share shuffles.
+    moves = moves.where(known("target"))
+    for step in steps:
+        reached = (
+            splittable_join(moves, reached, ["node"], "inner")
+            .groupBy(F.col("target").alias("node"))
+            .agg(F.sum(F.col("mass") * F.col("share")).alias("mass"))
+        )
+        yield reached.withColumn("step", F.lit(step))
+
+
 def _step_weights(totals: list[float]) -> list[float]:
     """By number of moves since, the amount that every node was given: whatever brought the sum of scores back to 1."""
     node_count, *after_moves = totals

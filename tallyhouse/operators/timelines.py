@@ -111,25 +111,3 @@ def as_of_join(
         .where(is_seeker)
         .select(*keys, "_seeker.*", *(match.getField(column).alias(column) for column in right_columns))
     )
-
-
-def merge_spans(
-    spans: DataFrame, keys: Sequence[str], start: str, end: str, sums: Sequence[str], *, gap: timedelta
-) -> DataFrame:
-    """Merge a key's time spans that overlap or lie at most `gap` apart, adding up their `sums` columns.
-
-    Spans that start in the same gap-wide cell of the calendar always merge, so a plain aggregation joins them first.
-    The window then sees at most one row per key and cell.
-    """
-    merged = [F.min(start).alias(start), F.max(end).alias(end), *(F.sum(name).alias(name) for name in sums)]
-    in_order = Window.partitionBy(*keys).orderBy(start)
-    reach = F.max(F.unix_micros(end)).over(in_order.rowsBetween(Window.unboundedPreceding, -1)) + micros(gap)
-    return (
-        spans.groupBy(*keys, floor_to(F.unix_micros(start), gap).alias("_cell"))
-        .agg(*merged)
-        .withColumn("_after_gap", F.unix_micros(start) > reach)
-        .withColumn("_gaps", F.count_if("_after_gap").over(in_order))
-        .groupBy(*keys, "_gaps")
-        .agg(*merged)
-        .drop("_gaps")
-    )

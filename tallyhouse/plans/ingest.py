@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.columns import column_named, stack
+from tallyhouse.operators.columns import quoted, stack
 from tallyhouse.schemas import RAW_TABLES
 from tallyhouse.session import run_together
 from tallyhouse.sources.deliveries import inspect_files, is_loadable, read_columns, read_deliveries
@@ -86,10 +86,8 @@ def table_cells(table: str, rows: DataFrame) -> DataFrame:
 
     Null cells are left out, except that of `_id`, which stands for the record itself.
     """
-    cells = [
-        F.struct(F.lit(name).alias("column_name"), column_named(name).alias("cell_value")) for name in rows.columns
-    ]
-    listed = rows.select(F.lit(table).alias("table_name"), F.col("_id").alias("record_id"), F.inline(F.array(*cells)))
+    cells = F.inline(F.arrays_zip(F.lit(rows.columns), F.array(*map(quoted, rows.columns))))
+    listed = rows.select(F.lit(table), "_id", cells).toDF("table_name", "record_id", "column_name", "cell_value")
     return listed.where(F.col("cell_value").isNotNull() | (F.col("column_name") == "_id"))
 
 

@@ -111,7 +111,7 @@ def _header(spark: SparkSession, location: str) -> Sequence[str]:
     first_record = spark.read.options(**_DIALECT, multiLine=True).csv(location).first()
     if not first_record:
         raise UnusableCsvError(f"{location} is empty")
-    if None in first_record:
+    if not all(first_record):
         raise UnusableCsvError(f"{location} has a column without a name")
     names = [name.lower() for name in first_record]
     if repeated := [name for name, count in Counter(names).items() if count > 1]:

@@ -78,6 +78,6 @@ def read_columns(files: DataFrame, columns: Sequence[str], keep: Sequence[str] =
 
     A column is null where the header lacks it or the record is too short. Surplus cells are dropped.
     """
-    indexes = F.transform(F.array(*map(F.lit, columns)), cell_index).alias("_indexes")
-    cells = [F.get("cells", F.col("_indexes")[place]).alias(column) for place, column in enumerate(columns)]
-    return split_records(files, *keep, indexes).select(*keep, *cells)
+    indexes = F.transform(F.lit(list(columns)), cell_index).alias("_indexes")
+    cells = [f"get(cells, _indexes[{place}])" for place in range(len(columns))]
+    return split_records(files, *keep, indexes).selectExpr(*keep, *cells).toDF(*keep, *columns)

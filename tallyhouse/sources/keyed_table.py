@@ -8,11 +8,10 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.operators.columns import stack
 from tallyhouse.operators.ranks import greatest_per_key
 from tallyhouse.sources import filesystem
 
@@ -80,18 +79,16 @@ class KeyedTable:
         version = latest.version + 1 if latest else 1
         self._commit(Commit(version, self._keys, rows.schema.jsonValue(), self._write(rows), []), label)
 
-    def upsert(self, rows: DataFrame, *, remove: DataFrame | None = None, label: str = "") -> None:
-        """In one step, insert or replace `rows`, which hold no key twice, and delete the other keys in `remove`."""
+    def upsert(self, rows: DataFrame, *, delete_if: Column | None = None, label: str = "") -> None:
+        """In one step, insert or replace `rows`, which hold no key twice. A row with `delete_if` deletes its key."""
+        is_removed = F.lit(False) if delete_if is None else delete_if.eqNullSafe(True)
         latest = latest_commit(self._spark, self._location)
         if latest is None:
-            self.replace(rows, label=label)
+            self.replace(rows.where(~is_removed), label=label)
             return
 
         version = latest.version + 1
-        changes = [rows.withColumn("_removed", F.lit(False))]
-        if remove is not None:
-            changes.append(remove.select(*self._keys, F.lit(True).alias("_removed")))
-        folder = self._write(stack(changes).withColumn("_version", F.lit(version).cast("bigint")))
+        folder = self._write(rows.withColumns({"_removed": is_removed, "_version": F.lit(version).cast("bigint")}))
         commit = replace(latest, version=version, changes=[*latest.changes, folder])
         self._commit(commit if len(commit.changes) < self._max_changes else self._compacted(commit), label)
 

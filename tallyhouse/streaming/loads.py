@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.operators.columns import column_named, row_digest, stack
+from tallyhouse.operators.columns import quoted, row_digest, stack
 from tallyhouse.plans.ingest import load_raw_tables
 from tallyhouse.plans.reports import enrich_transactions, reported_products
 from tallyhouse.plans.staging import clean_transactions
@@ -38,8 +38,8 @@ def loaded_exports(tables: Tables) -> DataFrame:
 
     def records(table: str) -> DataFrame:
         rows = tables.read(Layer.RAW, table)
-        cells = F.array(*(column_named(name).isNotNull() for name in rows.columns if name != "export_id"))
-        filled = F.size(F.array_remove(cells, False))
+        cells = F.array(*(quoted(name) for name in rows.columns if name != "export_id"))
+        filled = F.size(F.array_compact(cells))
         return rows.select("export_id", F.lit(table).alias("table_name"), "_id", filled.alias("filled"))
 
     return (

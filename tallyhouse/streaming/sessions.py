@@ -9,13 +9,13 @@ from __future__ import annotations
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.commerce import is_failure, is_success
 from tallyhouse.operators.columns import known, stack
-from tallyhouse.operators.timelines import merge_spans
+from tallyhouse.operators.timelines import floor_to, micros
 from tallyhouse.plans.staging import clean_transactions
 from tallyhouse.sources.keyed_table import KeyedTable
 from tallyhouse.sources.warehouse import Layer
@@ -28,6 +28,7 @@ SESSION_KEY = ["learnerobjectid", "session_start"]
 
 _LEARNER = ["learnerobjectid"]
 _SPAN = ("session_start", "session_end")
+_SUMS = ("transactions", "failures", "net_paid")
 
 
 def start_checkout_sessions(
@@ -54,8 +55,31 @@ def add_to_sessions(sessions: KeyedTable, transactions: DataFrame, batch_id: int
     )
     with cached(instants):
         nearby = Footprint(instants, _LEARNER, "session_start").near(sessions.read_like(instants), *_SPAN, gap)
-        spans = stack([nearby, instants.withColumn("arrivals", F.lit(1))])
-        merged = merge_spans(spans, _LEARNER, *_SPAN, ["transactions", "failures", "net_paid", "arrivals"], gap=gap)
-        with cached(merged):
-            superseded = nearby.join(merged, SESSION_KEY, "left_anti")
-            sessions.upsert(merged.where(known("arrivals")).drop("arrivals"), remove=superseded, label=label)
+        sessions.upsert(_session_changes(nearby, instants, gap), delete_if=~known("session_end"), label=label)
+
+
+def _session_changes(stored: DataFrame, arrived: DataFrame, gap: timedelta) -> DataFrame:
+    """The sessions that have gained rows, and a row without an end for each stored start that is no longer a start.
+
+    Spans that start in the same gap-wide cell of the calendar always merge, so a plain aggregation joins them first.
+    However busy a learner is, the window then sees at most one row per cell, with at most one stored start.
+    """
+    start, end = map(F.col, _SPAN)
+    merged = [F.min(start).alias("session_start"), F.max(end).alias("session_end"), F.max("is_new").alias("is_new")]
+    merged += [F.sum(name).alias(name) for name in _SUMS]
+    in_order = Window.partitionBy(*_LEARNER).orderBy(start)
+    reach = F.max(F.unix_micros(end)).over(in_order.rowsBetween(Window.unboundedPreceding, -1)) + micros(gap)
+    grown = (
+        stack([stored.withColumn("stored_start", start), arrived.withColumn("is_new", F.lit(True))])
+        .groupBy(*_LEARNER, floor_to(F.unix_micros(start), gap))
+        .agg(*merged, F.max("stored_start").alias("stored_start"))
+        .withColumn("after_gap", F.unix_micros(start) > reach)
+        .withColumn("gaps", F.count_if("after_gap").over(in_order))
+        .groupBy(*_LEARNER, "gaps")
+        .agg(*merged, F.collect_list("stored_start").alias("stored_starts"))
+        .where("is_new")
+    )
+    key = F.col("key")
+    return grown.withColumn("key", F.explode(F.array_union(F.array(start), "stored_starts"))).select(
+        *_LEARNER, key.alias("session_start"), F.when(key == start, end).alias("session_end"), *_SUMS
+    )

@@ -46,7 +46,6 @@ def start_session(folder: Path) -> SparkSession:
         "spark.sql.codegen.cache.maxEntries": "1000",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.ui.retainedExecutions": "10",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.checkpoint.dir": str(folder / "checkpoints"),
         "spark.sql.warehouse.dir": str(folder / "catalog"),
     }
@@ -95,7 +94,7 @@ def _source_table(name: str, rows: Iterable[Record]) -> pa.Table:
     return pa.Table.from_pylist(rows, to_arrow_schema(schema))
 
 
-def snapshot(folder: Path, export_files: Iterable[Record] = (), **tables: Iterable[Record]) -> str:
+def snapshot(folder: Path, /, export_files: Iterable[Record] = (), **tables: Iterable[Record]) -> str:
     """Write a snapshot folder. Tables that are not given are empty."""
     for name, rows in {**dict.fromkeys(SOURCE_SCHEMAS, ()), DELIVERIES: export_files, **tables}.items():
         write_source(folder / f"{name}.parquet", name, rows)

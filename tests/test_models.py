@@ -122,7 +122,7 @@ def test_the_forecast_beats_repeating_last_week(spark, warehouse):
     folder, june = data_dir("sf0.1"), date(2025, 6, 1)
     revenue = defaultdict(float)
     for product_type, time, amount in select_rows(folder, "purchasetype, paid_at, amount_paid", "paid_transactions"):
-        revenue[product_type, time.date()] += amount
+        revenue[product_type, time and time.date()] += amount
 
     error = last_week_error = 0
     for product_type, day, actual, forecast in rows_of(revenue_forecast(spark, folder, warehouse)):

@@ -13,7 +13,7 @@ from tallyhouse.operators.baskets import shared_pairs
 from tallyhouse.operators.columns import row_digest
 from tallyhouse.operators.graphs import connected_components, page_rank
 from tallyhouse.operators.ranks import median_of_ranks, numbered, value_ranks
-from tallyhouse.operators.timelines import as_of_join, merge_spans, with_next, with_previous
+from tallyhouse.operators.timelines import as_of_join, with_next, with_previous
 from tallyhouse.session import session_settings
 from tallyhouse.sources.scratch import Scratch
 from tests import brute_force
@@ -84,16 +84,6 @@ def test_as_of_join_takes_the_nearest_row_within_reach(spark, forward, same_inst
     assert_same_rows(joined, [(key, time, nearest(key, time)) for key, time in left])
 
 
-def test_spans_merge_when_they_overlap_or_nearly_touch(spark):
-    random, gap = Random(4), timedelta(minutes=30)
-    spans = [
-        (random.choice("abc"), start, start + timedelta(minutes=random.choice([0, 0, 0, 15, 180])), 1)
-        for start in times_near_1970(random, 60)
-    ]
-    rows = frame(spark, "key string, start timestamp, end timestamp, n long", spans)
-    assert_same_rows(merge_spans(rows, ["key"], "start", "end", ["n"], gap=gap), brute_force.merge_spans(spans, gap))
-
-
 def test_components_cover_a_long_chain_a_hub_and_loops(spark):
     chain = Random(5).sample(range(100), 100)
     links = [*pairwise(chain), *((250, spoke) for spoke in range(200, 300)), (400, 400), (501, 500), (500, 501)]

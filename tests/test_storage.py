@@ -38,7 +38,7 @@ def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path):
     for step in range(6):
         *written, removed = random.sample([None, *"abcde"], 4)
         rows = [(key, step) for key in written]
-        table.upsert(frame(spark, "key string, step int", rows), remove=frame(spark, "key string", [(removed,)]))
+        table.upsert(frame(spark, "key string, step int", [*rows, (removed, None)]), delete_if=F.isnull("step"))
         expected.pop(removed, None)
         expected.update(rows)
         assert_same_rows(table.read(), expected.items())
@@ -51,7 +51,7 @@ def test_small_changes_are_merged_without_rewriting_the_table(spark, tmp_path):
     table.replace(spark.range(20_000).withColumn("value", F.xxhash64("id")))
     first = latest_commit(spark, str(tmp_path))
     for key in (1, 2):
-        table.upsert(frame(spark, "id long, value long", [(0, key)]), remove=frame(spark, "id long", [(key,)]))
+        table.upsert(frame(spark, "id long, value long", [(0, key), (key, None)]), delete_if=F.isnull("value"))
 
     latest = latest_commit(spark, str(tmp_path))
     assert (latest.full_copy, len(latest.changes)) == (first.full_copy, 1)
