@@ -98,10 +98,11 @@ MONTHLY_REVENUE = Summary(
 # total under a hundredth of a cent is floating-point residue of charges and refunds that cancel.
 REVENUE_PERCENT = "if(abs(sum(total_revenue) OVER ()) < 1e-4, NULL, 100 * total_revenue / sum(total_revenue) OVER ())"
 
+# The hash is redundant, but lets Spark split a very popular challenge over many tasks; see `splittable_join`.
 _FREE_ENROLMENTS = """
     {challenge_participants}
-    JOIN (SELECT DISTINCT _id AS programobjectid, title AS challenge_title FROM {challenge} WHERE minamount = 0)
-    USING (programobjectid)
+    JOIN (SELECT DISTINCT _id AS free_id, title AS challenge_title FROM {challenge} WHERE minamount = 0)
+    ON programobjectid = free_id AND xxhash64(programobjectid) = xxhash64(free_id)
 """
 
 VIEWS = {
