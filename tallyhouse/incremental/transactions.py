@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.columns import known
+from tallyhouse.operators.columns import known, stack
 from tallyhouse.operators.ranks import greatest_per_key
 from tallyhouse.plans.staging import clean_transactions
 from tallyhouse.schemas import TRANSACTIONS
@@ -36,20 +36,17 @@ def merge_transactions(warehouse: FileWarehouse, increment: DataFrame, increment
     """
     warehouse.add_batch(Layer.AUDIT, TRANSACTIONS_WITHOUT_ID, increment.where(~known("_id")), increment_id)
 
-    versions = clean_transactions(increment.where(known("_id"))).withColumnRenamed("_id", "transaction_id")
-    offered = greatest_per_key(versions.select("transaction_id", *_PRECEDENCE), ["transaction_id"], _PRECEDENCE)
-    table = warehouse.keyed(Layer.STAGING, LATEST_TRANSACTIONS, ["transaction_id"])
-    stored = table.read_like(offered).select("transaction_id", F.struct(*_PRECEDENCE).alias("stored"))
-    wins = F.col("stored").isNull() | (F.struct(*_PRECEDENCE) > F.col("stored"))
-    table.upsert(offered.join(_only_ids_of(versions, stored), "transaction_id", "left").where(wins).drop("stored"))
+    key = ["transaction_id"]
+    table = warehouse.keyed(Layer.STAGING, LATEST_TRANSACTIONS, key)
+    offered = clean_transactions(increment.where(known("_id"))).select(F.col("_id").alias(*key), *_PRECEDENCE)
+    # Keeping just the offered ids as the table is read spares a small increment from shuffling all of it.
+    rivals = table.read_like(offered).join(offered.select(*key).distinct(), key, "left_semi")
+    versions = stack([offered, rivals.withColumn("is_stored", F.lit(True))])
+    winners = greatest_per_key(versions, key, [*_PRECEDENCE, "is_stored"])
+    table.upsert(winners.where(~known("is_stored")).drop("is_stored"))
     return table.read()
 
 
 def merge_transaction_increment(spark: SparkSession, source: str, target: Target, increment_id: int) -> DataFrame:
     """Merge the transactions of the snapshot folder `source` into the table of latest versions."""
     return merge_transactions(open_file_target(spark, target), read_raw(spark, source, TRANSACTIONS), increment_id)
-
-
-def _only_ids_of(versions: DataFrame, stored: DataFrame) -> DataFrame:
-    """Thin out the stored rows as they are read, so that a small increment doesn't shuffle the whole table."""
-    return stored.join(versions.select("transaction_id").distinct(), "transaction_id", "left_semi")

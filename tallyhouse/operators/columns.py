@@ -61,10 +61,5 @@ def known(*names: str) -> Column:
 
 
 def row_digest(rows: DataFrame) -> Column:
-    """The SHA-256 of an all-text row, to compare wide rows by 32 bytes.
-
-    The cells are hashed after their lengths, which tell null from the empty string and one cell's end from the next.
-    """
-    cells = [quoted(name) for name in rows.columns]
-    lengths = [F.expr(f"ifnull(string(octet_length({cell})), '-')") for cell in cells]
-    return F.unhex(F.sha2(F.concat_ws(",", *lengths, *cells), 256))
+    """The SHA-256 of a whole row, to compare wide rows by 32 bytes. Null and the empty string differ."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*map(quoted, rows.columns))), 256))

@@ -57,10 +57,13 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return nodes.where((F.col("is_high") == 1) & (F.col("degree") > 1)).isEmpty()
 
 
-def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
+def page_rank(
+    nodes: DataFrame, edges: DataFrame, iterations: int, damping: float, hub_edges: int = 100_000
+) -> DataFrame:
     """Each `node` with its weighted PageRank `score` after exactly `iterations` steps from equal scores.
 
     `edges` has `source`, `target` and `weight`. A node without outgoing edges passes its score to all nodes equally.
+    If any node has more than `hub_edges` outgoing edges, each step spends a second shuffle on splitting such hubs.
 
     Computed directly, every step would have to stop and total the score of those dead ends. But a step only moves
     scores along edges and adds one same amount to every node, so the result is a weighted sum of what becomes of one
@@ -73,10 +76,11 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
                 F.col("source").alias("node"), "target", (damping * F.col("weight") / F.col("outgoing")).alias("share")
             )
         )
-        stored = [nodes.select("node", F.lit(1.0).alias("mass"), F.lit(0).alias("step"))]
+        has_hubs = not moves.groupBy("node").count().where(F.col("count") > hub_edges).isEmpty()
+        stored = [scratch.keep(nodes.select("node", F.lit(1.0).alias("mass"), F.lit(0).alias("step")))]
         for steps in batched(range(1, iterations + 1), _STEPS_PER_TABLE):
             latest = stored[-1].where(F.col("step") == steps[0] - 1)
-            stored.append(scratch.keep(stack(_walk(latest, moves, steps))))
+            stored.append(scratch.keep(stack(_walk(latest, moves, steps, has_hubs))))
 
         walks = stack(stored)
         totals = dict(walks.groupBy("step").agg(F.sum("mass")).collect())
@@ -85,16 +89,14 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
         return materialize(walks.groupBy("node").agg(score.alias("score")), "page-rank")
 
 
-def _walk(reached: DataFrame, moves: DataFrame, steps: Iterable[int]) -> Iterator[DataFrame]:
+def _walk(reached: DataFrame, moves: DataFrame, steps: Iterable[int], has_hubs: bool) -> Iterator[DataFrame]:
     """The `mass` that each `node` holds after each further `step`."""
     # Spark infers this filter for every step but the last. Stating it makes the plans equal, so they share shuffles.
     moves = moves.where(known("target"))
+    arriving = F.sum(F.col("mass") * F.col("share")).alias("mass")
     for step in steps:
-        reached = (
-            splittable_join(moves, reached, ["node"], "inner")
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.sum(F.col("mass") * F.col("share")).alias("mass"))
-        )
+        leaving = splittable_join(moves, reached, ["node"], "inner") if has_hubs else moves.join(reached, "node")
+        reached = leaving.groupBy(F.col("target").alias("node")).agg(arriving)
         yield reached.withColumn("step", F.lit(step))
 
 

@@ -73,7 +73,8 @@ def as_of_join(
 
     With `forward` the nearest later row is taken, and with `same_instant` a row at the very same time counts too.
     Nulls in keys or times match nothing. `right` must hold at most one row per key and time. Both sides are merged
-    into one timeline and never paired, so the work is linear however many rows a key has.
+    into one timeline, left rows as seekers and right rows as offers. They are never paired, so the work is linear
+    however many rows a key has.
     """
     left_columns = [column for column in left.columns if column not in keys]
     right_columns = [column for column in right.columns if column not in keys]
@@ -88,15 +89,7 @@ def as_of_join(
         *place, F.struct("_ticks", *right_columns).alias("_offer")
     )
     timeline = stack([seekers, offers])
-
-    earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried_offers = (
-        timeline.groupBy(*keys, "_slice")
-        .agg(F.max("_offer").alias("_last_offer"), F.count("_seeker").alias("_seekers"))
-        .withColumn("_offer", F.last("_last_offer", ignorenulls=True).over(earlier_slices))
-        .where((F.col("_seekers") > 0) & (F.col("_offer._ticks") >= F.col("_slice") - micros(within)))
-        .select(*keys, "_slice", F.col("_offer._ticks").alias("_ticks"), "_offer")
-    )
+    carried = _into_next_slice(offers, within) if within <= _SLICE else _into_later_slices(timeline, keys, within)
 
     is_seeker = F.col("_seeker").isNotNull()
     so_far = (
@@ -106,8 +99,29 @@ def as_of_join(
     )
     match = F.when(F.col("_nearest._ticks") >= F.col("_ticks") - micros(within), F.col("_nearest"))
     return (
-        stack([timeline, carried_offers])
+        stack([timeline, carried])
         .withColumn("_nearest", F.last("_offer", ignorenulls=True).over(so_far))
         .where(is_seeker)
         .select(*keys, "_seeker.*", *(match.getField(column).alias(column) for column in right_columns))
     )
+
+
+def _into_next_slice(offers: DataFrame, within: timedelta) -> DataFrame:
+    """Copies of the offers that reach into the slice after their own. For a short reach this saves two shuffles."""
+    return offers.withColumn("_slice", F.col("_slice") + micros(_SLICE)).where(_reaches_slice(within))
+
+
+def _into_later_slices(timeline: DataFrame, keys: Sequence[str], within: timedelta) -> DataFrame:
+    """For each slice in which a match is sought, a copy of the key's last offer before it."""
+    earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        timeline.groupBy(*keys, "_slice")
+        .agg(F.max("_offer").alias("_last_offer"), F.count("_seeker").alias("_seekers"))
+        .withColumn("_offer", F.last("_last_offer", ignorenulls=True).over(earlier_slices))
+        .where((F.col("_seekers") > 0) & _reaches_slice(within))
+        .select(*keys, "_slice", F.col("_offer._ticks").alias("_ticks"), "_offer")
+    )
+
+
+def _reaches_slice(within: timedelta) -> Column:
+    return F.col("_offer._ticks") >= F.col("_slice") - micros(within)

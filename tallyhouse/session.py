@@ -9,16 +9,22 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-SESSION_SETTINGS = {
+# How times are read and stored. Every job applies these to the session that it is given.
+TIME_SETTINGS = {
+    # The zone of the warehouse's days and months, and of times that name no zone.
     "spark.sql.session.timeZone": "UTC",
+    # Unlike the default INT96, this encoding has statistics, so filters on time skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+
+SESSION_SETTINGS = {
+    **TIME_SETTINGS,
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A lookup whose partitions are measured to be this small is hashed, which saves sorting the large side of a join.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Beyond 2,000 shuffle partitions Spark averages block sizes, which would hide a hot key from skew handling.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
-    # Unlike the default INT96, this encoding has statistics, so filters on time skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Noting the Python line behind every column expression takes longer than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -34,9 +40,10 @@ def build_session(
     return builder.getOrCreate()
 
 
-def use_utc(spark: SparkSession) -> None:
-    """Put the session on UTC, the zone of the warehouse's days and months and of times that name no zone."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
+def apply_time_settings(spark: SparkSession) -> None:
+    """Apply `TIME_SETTINGS` to a session that may have been built elsewhere."""
+    for key, value in TIME_SETTINGS.items():
+        spark.conf.set(key, value)
 
 
 @contextmanager

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.csv_text import cell_value, column_names, data_records, header_record, split_cells
 from tallyhouse.schemas import DELIVERIES, DELIVERY_SCHEMA, RAW_TABLES, RawTable
-from tallyhouse.session import use_utc
+from tallyhouse.session import apply_time_settings
 
 
 class FileState(StrEnum):
@@ -25,7 +25,7 @@ class FileState(StrEnum):
 
 def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """The table of delivered files, ``export_files.parquet`` in a snapshot folder."""
-    use_utc(spark)
+    apply_time_settings(spark)
     return spark.read.schema(DELIVERY_SCHEMA).parquet(f"{folder}/{DELIVERIES}.parquet")
 
 

@@ -30,9 +30,13 @@ class Scratch:
         self._spark = spark
         self._folder = new_scratch_dir(spark, label)
 
+    def new_location(self) -> str:
+        """An unused path within the folder."""
+        return f"{self._folder}/{uuid.uuid4().hex}"
+
     def keep(self, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Compute the rows once and return them from storage, without their lineage."""
-        location = f"{self._folder}/{uuid.uuid4().hex}"
+        location = self.new_location()
         rows.write.partitionBy(*partition_by).parquet(location)
         return self._spark.read.schema(rows.schema).parquet(location)
 

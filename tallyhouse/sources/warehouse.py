@@ -14,7 +14,7 @@ from string import Formatter
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.schemas import RAW_TABLES, RawTable
-from tallyhouse.session import use_utc
+from tallyhouse.session import apply_time_settings
 from tallyhouse.sources import filesystem
 from tallyhouse.sources.keyed_table import KeyedTable, latest_commit, read_commit
 from tallyhouse.sources.scratch import new_scratch_dir
@@ -39,7 +39,7 @@ class Tables(ABC):
     """Tables that can be read."""
 
     def __init__(self, spark: SparkSession) -> None:
-        use_utc(spark)
+        apply_time_settings(spark)
         self.spark = spark
 
     @abstractmethod

@@ -1,9 +1,8 @@
-"""Helpers for jobs whose state is their own output table, of which each batch revisits only a small part."""
+"""For jobs whose state is their own output table: find the small part of it that a batch has to revisit."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from datetime import timedelta
 from functools import reduce
 from itertools import pairwise
@@ -17,45 +16,36 @@ from tallyhouse.functions.values import clip_time
 from tallyhouse.operators.joins import splittable_join
 from tallyhouse.operators.timelines import micros
 
+# A batch's times are covered by this many periods at most, to keep the filter small. Merging periods only widens it.
 _MAX_PERIODS = 8
 
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows for the length of a block. Their lineage stays, so a lost executor only costs recomputation."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
-class Footprint:
-    """The keys and the periods of time that a batch touches."""
-
-    def __init__(self, batch: DataFrame, keys: Sequence[str], time: str) -> None:
-        self._keys = batch.select(*keys).distinct()
-        ticks = F.unix_micros(time)
-        # Clipping bounds the collected rows by the 2,401 months of the accepted time range.
-        months = batch.groupBy(month_start(clip_time(F.col(time)))).agg(F.min(ticks), F.max(ticks)).collect()
-        self._periods = _join_closest(sorted((first, last) for _, first, last in months))
-
-    def near(self, stored: DataFrame, start: str, end: str, margin: timedelta) -> DataFrame:
-        """The stored rows of the batch's keys whose span comes within `margin` of its periods.
-
-        The filter on time reaches the Parquet reader, so the cost of a batch doesn't grow with the length of history.
-        """
-        overlaps = (
-            (F.col(end) >= F.timestamp_micros(F.lit(first - micros(margin))))
-            & (F.col(start) <= F.timestamp_micros(F.lit(last + micros(margin))))
-            for first, last in self._periods
-        )
-        return splittable_join(
-            stored.where(reduce(or_, overlaps, F.lit(False))), self._keys, self._keys.columns, "left_semi"
-        )
-
-
-def _join_closest(periods: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """Cover sorted periods with a few, keeping only the widest gaps, such as that after a stray row from 1970."""
-    by_gap = sorted(range(1, len(periods)), key=lambda index: periods[index - 1][1] - periods[index][0])
-    cuts = sorted({0, *by_gap[: _MAX_PERIODS - 1], len(periods)})
-    return [(periods[first][0], periods[after - 1][1]) for first, after in pairwise(cuts)]
+# A first and a last time, in microseconds.
+type Period = tuple[int, int]
+
+
+def rows_near(
+    stored: DataFrame, batch: DataFrame, keys: Sequence[str], time: str, *, span: tuple[str, str], margin: timedelta
+) -> DataFrame:
+    """The stored rows of the batch's keys whose `span`, a start and an end column, may lie within `margin` of a `time`.
+
+    The filter on the span reaches the Parquet reader, so the cost of a batch doesn't grow with the length of history.
+    """
+    start, end = map(F.col, span)
+    overlaps = (
+        (end >= F.timestamp_micros(F.lit(first - micros(margin))))
+        & (start <= F.timestamp_micros(F.lit(last + micros(margin))))
+        for first, last in _covering_periods(batch, time)
+    )
+    in_reach = stored.where(reduce(or_, overlaps, F.lit(False)))
+    return splittable_join(in_reach, batch.select(*keys).distinct(), keys, "left_semi")
+
+
+def _covering_periods(batch: DataFrame, time: str) -> list[Period]:
+    """Cover all times with a few periods, leaving out only the widest gaps, such as that after a stray row of 1970."""
+    ticks = F.unix_micros(time)
+    # Clipping bounds the collected rows by the 2,401 months of the accepted time range.
+    by_month = batch.groupBy(month_start(clip_time(F.col(time)))).agg(F.min(ticks), F.max(ticks))
+    months = sorted((first, last) for _, first, last in by_month.collect())
+    by_gap = sorted(range(1, len(months)), key=lambda index: months[index - 1][1] - months[index][0])
+    cuts = sorted({0, *by_gap[: _MAX_PERIODS - 1], len(months)})
+    return [(months[first][0], months[after - 1][1]) for first, after in pairwise(cuts)]

@@ -17,8 +17,9 @@ from tallyhouse.functions.commerce import is_payment
 from tallyhouse.operators.columns import known, stack
 from tallyhouse.operators.timelines import as_of_join
 from tallyhouse.plans.staging import clean_enrolments, clean_transactions
+from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.warehouse import FileWarehouse, Layer
-from tallyhouse.streaming.batches import Footprint, cached
+from tallyhouse.streaming.batches import rows_near
 from tallyhouse.streaming.runner import StreamRunner
 
 # The report table of matched and unmatched payments, and the staging table of the joining times seen so far.
@@ -46,24 +47,26 @@ def start_purchase_enrolment_match(
 
 
 def _match_batch(warehouse: FileWarehouse, within: timedelta, arrivals: DataFrame, _: int) -> None:
+    """Store a batch's joining times, then match its payments and the stored ones that those times could concern.
+
+    Both steps only write what follows from all that has arrived, so running them again for a batch changes nothing.
+    """
     joinings = warehouse.keyed(Layer.STAGING, JOINING_TIMES, _JOINING, cluster_by="joined_at")
     matches = warehouse.keyed(Layer.REPORT, PAYMENT_ENROLMENTS, _PAYMENT, cluster_by="paid_at")
-    with cached(arrivals):
-        footprint = Footprint(arrivals, _PARTICIPANT, "time")
+
+    def near(stored: DataFrame, stored_time: str, batch: DataFrame, time: str) -> DataFrame:
+        return rows_near(stored, batch, _PARTICIPANT, time, span=(stored_time, stored_time), margin=within)
+
+    with Scratch(arrivals.sparkSession, "enrolment-match") as scratch:
+        arrivals = scratch.keep(arrivals.distinct())
         new_joinings = arrivals.where(~known("transaction_id")).withColumnRenamed("time", "joined_at").select(*_JOINING)
         new_payments = arrivals.where(known("transaction_id")).withColumnRenamed("time", "paid_at")
-        joinings.upsert(new_joinings.distinct())
+        joinings.upsert(new_joinings)
 
-        affected = footprint.near(matches.read_like(new_payments), "paid_at", "paid_at", within)
-        candidates = footprint.near(joinings.read_like(new_joinings), "joined_at", "joined_at", 2 * within)
+        concerned = near(matches.read_like(new_payments), "paid_at", new_joinings, "joined_at")
+        payments = scratch.keep(stack([new_payments, concerned]).distinct())
+        candidates = near(joinings.read_like(new_joinings), "joined_at", payments, "paid_at")
         matched = as_of_join(
-            stack([new_payments, affected]).distinct(),
-            candidates,
-            _PARTICIPANT,
-            "paid_at",
-            "joined_at",
-            within=within,
-            forward=True,
-            same_instant=True,
+            payments, candidates, _PARTICIPANT, "paid_at", "joined_at", within=within, forward=True, same_instant=True
         )
         matches.upsert(matched.select(*_PAYMENT, "joined_at", known("joined_at").alias("enrolled")))

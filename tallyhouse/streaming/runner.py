@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from tallyhouse.session import session_settings, use_utc
+from tallyhouse.session import apply_time_settings, session_settings
 from tallyhouse.sources.warehouse import FileWarehouse, Layer
 
 FILES_PER_BATCH = 1_000
@@ -30,7 +30,7 @@ def read_feed(
     spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Read the Parquet files that appear under a folder as a stream. A backlog is worked off in bounded batches."""
-    use_utc(spark)
+    apply_time_settings(spark)
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
     return reader.schema(schema).parquet(folder)
 

@@ -18,8 +18,9 @@ from tallyhouse.operators.columns import known, stack
 from tallyhouse.operators.timelines import floor_to, micros
 from tallyhouse.plans.staging import clean_transactions
 from tallyhouse.sources.keyed_table import KeyedTable
+from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.warehouse import Layer
-from tallyhouse.streaming.batches import Footprint, cached
+from tallyhouse.streaming.batches import rows_near
 from tallyhouse.streaming.runner import StreamRunner
 
 # The report table of sessions, and its key.
@@ -53,8 +54,9 @@ def add_to_sessions(sessions: KeyedTable, transactions: DataFrame, batch_id: int
         F.when(is_failure(), 1).otherwise(0).alias("failures"),
         F.coalesce(F.when(is_success(), F.col("amount_paid")), F.lit(0.0)).alias("net_paid"),
     )
-    with cached(instants):
-        nearby = Footprint(instants, _LEARNER, "session_start").near(sessions.read_like(instants), *_SPAN, gap)
+    with Scratch(transactions.sparkSession, "sessions") as scratch:
+        instants = scratch.keep(instants)
+        nearby = rows_near(sessions.read_like(instants), instants, _LEARNER, "session_start", span=_SPAN, margin=gap)
         sessions.upsert(_session_changes(nearby, instants, gap), delete_if=~known("session_end"), label=label)
 
 

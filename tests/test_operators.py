@@ -61,8 +61,9 @@ def test_neighbours_are_found_across_hours(spark, operator, column):
 
 @pytest.mark.parametrize("same_instant", [False, True])
 @pytest.mark.parametrize("forward", [False, True])
-def test_as_of_join_takes_the_nearest_row_within_reach(spark, forward, same_instant):
-    random, reach = Random(3), timedelta(hours=2, minutes=30)
+@pytest.mark.parametrize("minutes", [30, 60, 150])
+def test_as_of_join_takes_the_nearest_row_within_reach(spark, minutes, forward, same_instant):
+    random, reach = Random(3), timedelta(minutes=minutes)
     left = [(random.choice(["a", "b", "c", None]), time) for time in [*times_near_1970(random, 300), None, None]]
     right = {(random.choice(["a", "b", None]), time) for time in [*times_near_1970(random, 40), None]}
 
@@ -91,8 +92,8 @@ def test_components_cover_a_long_chain_a_hub_and_loops(spark):
     assert_same_rows(connected_components(frame(spark, "a int, b int", links)), expected)
 
 
-@pytest.mark.parametrize("iterations", [0, 7])
-def test_page_rank_follows_the_power_iteration_with_dead_ends(spark, iterations):
+@pytest.mark.parametrize(("iterations", "hub_edges"), [(0, 100), (7, 100), (3, 2)])
+def test_page_rank_follows_the_power_iteration_with_dead_ends(spark, iterations, hub_edges):
     random = Random(6)
     edges = Counter((random.randrange(8), random.randrange(12)) for _ in range(40))
     scores = page_rank(
@@ -100,6 +101,7 @@ def test_page_rank_follows_the_power_iteration_with_dead_ends(spark, iterations)
         frame(spark, "source long, target long, weight long", [(*edge, weight) for edge, weight in edges.items()]),
         iterations,
         damping=0.85,
+        hub_edges=hub_edges,
     )
     assert_same_rows(scores, brute_force.page_rank(range(14), edges, iterations).items())
 
