@@ -29,7 +29,8 @@ def challenge_completion_model(
 ) -> DataFrame:
     """Estimate for each participant who joined from `cutoff` on the chance of completing the challenge.
 
-    The model knows only how the challenge is set up: its length, its price and its rules.
+    The model knows only how the challenge is set up: its length, its price and its rules. The chance is that of
+    completing in the end, so it exceeds the share of recent joiners who have completed so far.
     """
     features = {
         "pricetype": F.col("pricetype"),

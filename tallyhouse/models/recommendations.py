@@ -1,8 +1,10 @@
 """Recommend content folders from what similar learners hold.
 
-Learners are similar if they hold folders of the same community, or took the same folder. Each holding proposes a fixed
-number of candidates, so the work is linear in the holdings: no learner is scored against all folders, and a shared
-account with a huge library is never expanded into pairs.
+Learners are similar if they hold folders of the same community. For a learner, a folder scores its share of all the
+holdings in its community, times the number of folders that the learner holds there.
+
+Within a community that order is the same for everyone. So the best k folders for a learner who holds n of them lie
+among the community's first n + k, and looking at just those gives the exact result with work linear in the holdings.
 """
 
 from __future__ import annotations
@@ -14,19 +16,20 @@ from tallyhouse.functions.values import instant
 from tallyhouse.models.training import report_quality
 from tallyhouse.operators.columns import known, retype, stack
 from tallyhouse.operators.joins import splittable_join
-from tallyhouse.operators.ranks import numbered, top_per_group
-from tallyhouse.operators.timelines import with_previous
+from tallyhouse.operators.ranks import each_number, numbered, top_per_group
 from tallyhouse.plans.staging import read_staged
 from tallyhouse.schemas import GRANTS
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.warehouse import Layer, Source, Target, open_target
 
-_HOLDING = ["learnerobjectid", "folder_id"]
+# The report table of recommendations.
+RECOMMENDATIONS = "folder_recommendations"
 
-# How many folders each community and each held folder proposes, for every recommendation asked for.
-_CANDIDATES_PER_PLACE = 4
+_LEARNER = ["learnerobjectid"]
+_HOLDING = ["learnerobjectid", "folder_id"]
 
-_RANKS_PER_ROW = 10_000
+# Folders are ranked in one chart per community, and all of them once more in this one.
+_PLATFORM_CHART = "platform"
 
 
 def folder_recommendations(
@@ -34,91 +37,70 @@ def folder_recommendations(
 ) -> DataFrame:
     """Recommend `count` folders to each learner who held any at `cutoff`, never one that the learner already held.
 
-    Where similar learners propose too few, the most-held folders fill the list, with a score of 0. The number of
-    learners who later took a recommended folder is reported beside that for recommending only the most-held.
+    Where the learner's communities have too few, the platform's most-held folders fill the list, with a score of 0.
+    The number of learners who later took a recommended folder is reported beside that for the most-held alone.
     """
-    grants = retype(read_staged(spark, source, GRANTS), GRANTS.typed_columns)
     warehouse = open_target(spark, target)
     with Scratch(spark, "recommendations") as scratch:
-        holdings = scratch.keep(
-            grants.where(known("learnerobjectid", "folderobjectid", "createdat"))
-            .groupBy("learnerobjectid", F.col("folderobjectid").alias("folder_id"))
-            .agg(
-                F.min("createdat").alias("held_since"),
-                F.min(F.when(F.col("createdat") < instant(cutoff), F.col("communityobjectid"))).alias("community"),
-            )
-        )
-        is_earlier = F.col("held_since") < instant(cutoff)
-        training = holdings.where(is_earlier)
-        most_held = scratch.keep(_most_held(training, count, scratch))
-        recommended = _best_unheld(stack([_proposals(training, count), most_held]), training, count)
-        stored = warehouse.replace(Layer.REPORT, "folder_recommendations", recommended)
-        report_quality(warehouse, "folder_recommendations", _hits(holdings.where(~is_earlier), stored, most_held))
+        holdings = scratch.keep(_holdings(read_staged(spark, source, GRANTS), cutoff))
+        candidates = scratch.keep(_candidates(holdings.where("is_earlier"), count, scratch))
+        by_holders = [F.desc("holders"), F.asc("folder_id")]
+        best = top_per_group(candidates, _LEARNER, [F.desc("score"), *by_holders], count)
+        stored = warehouse.replace(Layer.REPORT, RECOMMENDATIONS, best.select(*_LEARNER, "place", "folder_id", "score"))
+
+        most_held = top_per_group(candidates, _LEARNER, by_holders, count)
+        report_quality(warehouse, RECOMMENDATIONS, _hits(holdings.where("NOT is_earlier"), stored, most_held))
     return stored
 
 
-def _proposals(holdings: DataFrame, count: int) -> DataFrame:
-    """For each of a learner's interests, the folders that most often go with it, scored by their share in it.
-
-    An interest is a community, with which go the folders held there, or a folder, with which go those that a learner
-    took just before or after it.
-    """
-
-    def interests(rows: DataFrame, kind: str, column: str, other: str) -> DataFrame:
-        return rows.where(known(column)).select(F.lit(kind).alias("kind"), F.col(column).alias("interest"), other)
-
-    steps = with_previous(holdings, ["learnerobjectid"], ["held_since", "folder_id"]).where(known("previous"))
-    steps = steps.select(F.array("folder_id", "previous.folder_id").alias("pair")).select(
-        F.inline(F.arrays_zip(F.col("pair").alias("neighbour"), F.reverse("pair").alias("folder_id")))
-    )
-    key = ["kind", "interest"]
-    held_there = interests(holdings, "community", "community", "folder_id")
-    evidence = held_there.unionByName(interests(steps, "folder", "neighbour", "folder_id"))
-    support = evidence.groupBy(*key, "folder_id").agg(F.count("*").alias("support"))
-    leaders = top_per_group(support, key, [F.desc("support"), F.asc("folder_id")], count * _CANDIDATES_PER_PLACE)
-    shortlists = leaders.groupBy(*key).agg(
-        F.collect_list(F.struct("folder_id", "support")).alias("shortlist"), F.sum("support").alias("all_support")
-    )
-
-    learner_interests = stack(
-        interests(holdings, kind, column, "learnerobjectid")
-        for kind, column in {"community": "community", "folder": "folder_id"}.items()
-    )
-    strengths = learner_interests.groupBy(*key, "learnerobjectid").agg(F.count("*").alias("strength"))
-    # Adding to the denominator keeps an interest that was seen once or twice from looking like a sure thing.
-    score = F.col("strength") * F.col("support") / (F.col("all_support") + count)
+def _holdings(grants: DataFrame, cutoff: str) -> DataFrame:
+    """One row per learner and folder, with whether it was held before the cutoff and the community that granted it."""
+    is_earlier = F.col("createdat") < instant(cutoff)
     return (
-        splittable_join(strengths, shortlists, key, "inner")
-        .select("learnerobjectid", "strength", "all_support", F.inline("shortlist"))
-        .select(*_HOLDING, score.alias("score"))
+        retype(grants, GRANTS.kinds_of("createdat"))
+        .where(known("learnerobjectid", "folderobjectid", "createdat"))
+        .groupBy("learnerobjectid", F.col("folderobjectid").alias("folder_id"))
+        .agg(
+            F.bool_or(is_earlier).alias("is_earlier"),
+            F.min(F.when(is_earlier, F.col("communityobjectid"))).alias("community"),
+        )
     )
 
 
-def _most_held(holdings: DataFrame, count: int, scratch: Scratch) -> DataFrame:
-    """Each learner's `count` most-held folders among those not held, with the folder's `rank` on the platform.
+def _charts(holdings: DataFrame, scratch: Scratch) -> DataFrame:
+    """The folders of each `chart` with their `holders`, and a `position` that runs on from one chart to the next.
 
-    They lie among the first n + `count` folders for a learner who holds n.
+    Grants can disagree on a folder's community; the one that most of them name counts.
     """
-    ranking = numbered(holdings.groupBy("folder_id").count(), [F.desc("count"), F.asc("folder_id")], "rank", scratch)
-    first, last = F.col("first"), F.col("last")
-    wanted = (
-        holdings.groupBy("learnerobjectid")
-        .agg((F.count("*") + count).alias("last"))
-        .withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_RANKS_PER_ROW))))
-        .repartition("learnerobjectid", first)
-        .withColumn("rank", F.explode(F.sequence(first, F.least(first + _RANKS_PER_ROW - 1, last))))
+    votes = F.when(known("community"), F.struct("count", "community"))
+    charts = F.array(F.lit(_PLATFORM_CHART), F.concat(F.lit("community "), "home.community"))
+    entries = (
+        holdings.groupBy("folder_id", "community")
+        .count()
+        .groupBy("folder_id")
+        .agg(F.sum("count").alias("holders"), F.max(votes).alias("home"))
+        .select(F.explode(F.array_compact(charts)).alias("chart"), "folder_id", "holders")
     )
-    unheld = splittable_join(wanted, ranking, ["rank"], "inner").join(holdings, _HOLDING, "left_anti")
-    return top_per_group(unheld, ["learnerobjectid"], [F.asc("rank")], count).select(*_HOLDING, "rank")
+    return numbered(entries, [F.asc("chart"), F.desc("holders"), F.asc("folder_id")], "position", scratch)
 
 
-def _best_unheld(candidates: DataFrame, holdings: DataFrame, count: int) -> DataFrame:
-    # Rounding makes ties independent of the order in which scores were added.
-    score = F.round(F.coalesce(F.sum("score"), F.lit(0.0)), 9)
-    scored = candidates.groupBy(*_HOLDING).agg(score.alias("score"), F.min("rank").alias("rank"))
-    order = [F.desc("score"), F.asc_nulls_last("rank"), F.asc("folder_id")]
-    best = top_per_group(scored.join(holdings, _HOLDING, "left_anti"), ["learnerobjectid"], order, count)
-    return best.select("learnerobjectid", "place", "folder_id", "score")
+def _candidates(holdings: DataFrame, count: int, scratch: Scratch) -> DataFrame:
+    """Scored folders that a learner doesn't hold: at least the first `count` of each chart that has a held one."""
+    charts = _charts(holdings, scratch)
+    extents = charts.groupBy("chart").agg(
+        F.min("position").alias("top"), F.max("position").alias("bottom"), F.sum("holders").alias("all_holdings")
+    )
+    interests = splittable_join(holdings, charts, ["folder_id"], "inner").groupBy(*_LEARNER, "chart").count()
+    held, top = F.col("count"), F.col("top")
+    last = F.least("bottom", top + held + count - 1)
+    wanted = each_number(splittable_join(interests, extents, ["chart"], "inner"), top, last, "position")
+    score = F.when(F.col("chart") != _PLATFORM_CHART, held * (F.col("holders") / F.col("all_holdings"))).otherwise(0)
+    return (
+        splittable_join(wanted, charts.drop("chart"), ["position"], "inner")
+        .groupBy(*_HOLDING)
+        .agg(F.max(score).alias("score"), F.max("holders").alias("holders"))
+        .join(holdings, _HOLDING, "left_anti")
+    )
 
 
 def _hits(later_holdings: DataFrame, recommended: DataFrame, most_held: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from tallyhouse.operators.joins import splittable_join
 from tallyhouse.sources.scratch import Scratch
 
 _BANDS_PER_LOG_UNIT = 2**16
+_NUMBERS_PER_PIECE = 10_000
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int) -> DataFrame:
@@ -42,6 +43,17 @@ def numbered(rows: DataFrame, order: Sequence[Column], name: str, scratch: Scrat
     return shifted.select(*rows.columns, (F.col("_serial") + F.col("_shift")).alias(name))
 
 
+def each_number(rows: DataFrame, first: Column, last: Column, name: str) -> DataFrame:
+    """Repeat each row for every whole number from `first` up to `last`. Long runs are dealt out to tasks in pieces."""
+    start = F.col("_piece_start")
+    return (
+        rows.withColumn("_piece_start", F.explode(F.sequence(first, last, F.lit(_NUMBERS_PER_PIECE))))
+        .repartition(*rows.columns, start)
+        .withColumn(name, F.explode(F.sequence(start, F.least(start + _NUMBERS_PER_PIECE - 1, last))))
+        .drop(start)
+    )
+
+
 def value_ranks(
     rows: DataFrame, keys: Sequence[str], value: str, *, sums: Sequence[str] = (), few_values: bool = False
 ) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
+from random import Random
 
 import numpy as np
 import pytest
@@ -118,6 +119,24 @@ def test_every_learner_gets_new_folders_that_beat_the_most_held_ones(spark, requ
         assert hits >= 1.5 * most_held_hits > 0
 
 
+def test_recommendations_are_those_of_scoring_every_folder_for_every_learner(spark, tmp_path):
+    random = Random(1)
+    community = {f"f{number:02d}": f"c{number % 7 % 4}" for number in range(40)}
+    libraries = {f"l{size}": random.sample(sorted(community), size) for size in (1, 2, 3, 5, 8, 13, 21, 37, 40)}
+    grants = [(learner, held, community[held], "2024") for learner, library in libraries.items() for held in library]
+    holders, holdings = Counter(grant[1] for grant in grants), Counter(grant[2] for grant in grants)
+
+    expected = []
+    for learner, library in libraries.items():
+        interest = Counter(community[held] for held in library)
+        scores = {one: interest[home] * (holders[one] / holdings[home]) for one, home in community.items()}
+        best = sorted(scores.keys() - library, key=lambda one: (-scores[one], -holders[one], one))
+        expected += [(learner, place, one, scores[one]) for place, one in enumerate(best[:5], 1)]
+    columns = "learnerobjectid folderobjectid communityobjectid createdat"
+    folder = snapshot(tmp_path, folder_access=records(columns, *grants))
+    assert_same_rows(folder_recommendations(spark, folder), expected)
+
+
 def test_the_forecast_beats_repeating_last_week(spark, warehouse):
     folder, june = data_dir("sf0.1"), date(2025, 6, 1)
     revenue = defaultdict(float)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.baskets import shared_pairs
 from tallyhouse.operators.columns import row_digest
 from tallyhouse.operators.graphs import connected_components, page_rank
-from tallyhouse.operators.ranks import median_of_ranks, numbered, value_ranks
+from tallyhouse.operators.ranks import each_number, median_of_ranks, numbered, value_ranks
 from tallyhouse.operators.timelines import as_of_join, with_next, with_previous
 from tallyhouse.session import session_settings
 from tallyhouse.sources.scratch import Scratch
@@ -47,6 +47,13 @@ def test_numbering_runs_on_across_partitions(spark):
         assert_same_rows(places, [(number, 1_000 - number) for number in range(1_000)])
 
 
+def test_long_runs_of_numbers_are_complete(spark):
+    runs = [(7, 7), (1, 10_000), (-3, 25_000)]
+    numbers = each_number(frame(spark, "low long, high long", runs), F.col("low"), F.col("high"), "number")
+    summary = numbers.groupBy("low", "high").agg(F.count("*"), F.sum("number"))
+    assert_same_rows(summary, [(low, high, high - low + 1, sum(range(low, high + 1))) for low, high in runs])
+
+
 @pytest.mark.parametrize(("operator", "column"), [(with_previous, "previous"), (with_next, "next")])
 def test_neighbours_are_found_across_hours(spark, operator, column):
     random = Random(2)

@@ -58,7 +58,7 @@ def unstored(report):
         (products.transaction_details_all_products, 1),
         (products.flexible_price_uplift, 1),
         (learners.member_insights, 1),
-        (orphan_reference_audit, 1),
+        (orphan_reference_audit, 4),
     ],
 )
 def test_every_join_on_a_hot_key_is_split(spark, skewed, job, hot_joins):
