@@ -1,37 +1,39 @@
-WITH checks(table_name, rule, _id, is_broken) AS (
-    SELECT 'challenge', 'ends_after_start', _id, end_time < start_time FROM stage_challenges
+-- Each rule with, for every row, its id and whether it breaks the rule.
+WITH checks(table_name, rule, outcomes) AS (
+    SELECT 'challenge', 'ends_after_start', list((_id, end_time < start_time)) FROM stage_challenges
     UNION ALL
-    SELECT 'challenge', 'minimum_within_list_price', _id, minamount > amount FROM stage_challenges
+    SELECT 'challenge', 'minimum_within_list_price', list((_id, minamount > amount)) FROM stage_challenges
     UNION ALL
-    SELECT 'challenge_participants', 'completed_after_joining', _id, completed_date < joined_date
+    SELECT 'challenge_participants', 'completed_after_joining', list((_id, completed_date < joined_date))
     FROM stage_challenge_participants
     UNION ALL
-    SELECT 'challenge_participants', 'not_both_completed_and_removed', _id,
-        completed_date IS NOT NULL AND kicked_out_date IS NOT NULL
+    SELECT 'challenge_participants', 'not_both_completed_and_removed',
+        list((_id, completed_date IS NOT NULL AND kicked_out_date IS NOT NULL))
     FROM stage_challenge_participants
     UNION ALL
-    SELECT 'challenge_participants', 'total_includes_checkpoint_points', _id, totalpoints < completionpoint
+    SELECT 'challenge_participants', 'total_includes_checkpoint_points', list((_id, totalpoints < completionpoint))
     FROM stage_challenge_participants
     UNION ALL
-    SELECT 'community_events', 'ends_after_start', _id, end_time < start_time FROM stage_events
+    SELECT 'community_events', 'ends_after_start', list((_id, end_time < start_time)) FROM stage_events
     UNION ALL
-    SELECT 'event_attendees', 'has_tickets', _id, quantity < 1 FROM stage_event_attendees
+    SELECT 'event_attendees', 'has_tickets', list((_id, quantity < 1)) FROM stage_event_attendees
     UNION ALL
-    SELECT 'raw_transaction', 'time_is_no_placeholder', _id, year(transactioncreatedat) <= 1970 FROM stage_transactions
-    UNION ALL
-    SELECT 'raw_transaction', 'recorded_after_it_happened', _id, createdat < transactioncreatedat
+    SELECT 'raw_transaction', 'time_is_no_placeholder', list((_id, year(transactioncreatedat) <= 1970))
     FROM stage_transactions
     UNION ALL
-    SELECT 'raw_transaction', 'failure_settles_nothing', _id, if(status = 'Failed', amount_paid <> 0, NULL)
+    SELECT 'raw_transaction', 'recorded_after_it_happened', list((_id, createdat < transactioncreatedat))
     FROM stage_transactions
     UNION ALL
-    SELECT 'raw_transaction', 'charge_is_not_negative', _id, if(transactiontype = 'CHARGE', amount_paid < 0, NULL)
-    FROM stage_transactions
+    SELECT 'raw_transaction', 'failure_settles_nothing', list((_id, amount_paid <> 0))
+    FROM stage_transactions WHERE status = 'Failed'
     UNION ALL
-    SELECT 'raw_transaction', 'refund_is_not_positive', _id, if(transactiontype = 'REFUND', amount_paid > 0, NULL)
-    FROM stage_transactions
+    SELECT 'raw_transaction', 'charge_is_not_negative', list((_id, amount_paid < 0))
+    FROM stage_transactions WHERE transactiontype = 'CHARGE'
+    UNION ALL
+    SELECT 'raw_transaction', 'refund_is_not_positive', list((_id, amount_paid > 0))
+    FROM stage_transactions WHERE transactiontype = 'REFUND'
 )
-SELECT table_name, rule, count(is_broken) AS checked_rows, count(*) FILTER (is_broken) AS broken_rows,
-    min(_id) FILTER (is_broken) AS example_id
-FROM checks
+SELECT table_name, rule, count(outcome[2]) AS checked_rows, count(*) FILTER (outcome[2]) AS broken_rows,
+    min(outcome[1]) FILTER (outcome[2]) AS example_id
+FROM (SELECT table_name, rule, unnest(coalesce(outcomes, [NULL])) AS outcome FROM checks)
 GROUP BY ALL

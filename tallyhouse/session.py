@@ -65,8 +65,13 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 def run_together[K, V](spark: SparkSession, actions: Mapping[K, Callable[[], V]]) -> dict[K, V]:
     """Submit independent actions at once, so that small tables don't leave the cluster idle.
 
-    Waits for all of them, then returns their results by key or raises the first failure.
+    Waits for all of them, then returns their results by key, or raises the first error with a note of which failed.
     """
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
         running = {key: pool.submit(inheritable_thread_target(spark)(action)) for key, action in actions.items()}
+    failures = {key: future.exception() for key, future in running.items() if future.exception()}
+    if failures:
+        first = next(iter(failures.values()))
+        first.add_note(f"failed: {', '.join(map(str, failures))}")
+        raise first
     return {key: future.result() for key, future in running.items()}

@@ -32,11 +32,14 @@ _DELIVERY_FIELDS = pa.schema(
     ]
 )
 
+# On a few rows, compiling a query takes longer than interpreting it.
+_INTERPRETED = {"spark.sql.codegen.wholeStage": "false", "spark.sql.codegen.factoryMode": "NO_CODEGEN"}
+
 type Record = Mapping[str, Any]
 
 
 def start_session(folder: Path) -> SparkSession:
-    """A local session that keeps all of its files in `folder`."""
+    """A local session that keeps its files in `folder`. It interprets queries; its `newSession` compiles them."""
     settings = {
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
@@ -51,6 +54,8 @@ def start_session(folder: Path) -> SparkSession:
     }
     spark = build_session("tallyhouse-tests", "local[*]", settings)
     spark.sparkContext.setLogLevel("OFF")
+    for key, value in _INTERPRETED.items():
+        spark.conf.set(key, value)
     return spark
 
 
