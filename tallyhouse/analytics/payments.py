@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.analytics.facts import read_payments
 from tallyhouse.functions.commerce import is_failure, is_refund, is_success, month_start
 from tallyhouse.operators.columns import known
+from tallyhouse.operators.joins import splittable_join
 from tallyhouse.operators.ranks import median_of_ranks, value_ranks
 from tallyhouse.operators.timelines import as_of_join, micros, with_previous
 from tallyhouse.plans.staging import read_staged
@@ -68,9 +69,10 @@ def refund_matches(spark: SparkSession, source: Source, within: timedelta = time
         .toDF("refund_id", *same_order, "refunded_at")
         .distinct()
     )
+    # Refunds are rare, so dropping all other purchases first leaves little for the later shuffles.
+    refunded = refunds.select(*_PURCHASE).distinct()
     payments = (
-        read_payments(spark, source)
-        .where(known("_id"))
+        splittable_join(read_payments(spark, source).where(known("_id")), refunded, _PURCHASE, "left_semi")
         .groupBy(*_PURCHASE, F.col("amount_paid").alias("amount"), F.col("transactioncreatedat").alias("paid_at"))
         .agg(F.min("_id").alias("payment_id"))
     )

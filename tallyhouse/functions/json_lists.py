@@ -9,8 +9,8 @@ from pyspark.sql.types import ArrayType, StructType
 from tallyhouse.schemas import CHECKPOINT_ITEM
 
 # The two accepted shapes of an entry list: a bracket that closes on the first line, or one line in braces.
-_ARRAY_TEXT = r"\A\[[^\r\n\]]*+\]"
-_OBJECT_TEXT = r"\A\{[^\r\n]*\}\z"
+_ARRAY_TEXT = r"^\[.*\]"
+_OBJECT_TEXT = r"^\{.*\}$"
 
 # The item count of an enrolment whose items are missing or unreadable.
 UNKNOWN_ITEM_COUNT = -1

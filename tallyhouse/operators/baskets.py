@@ -25,25 +25,13 @@ def shared_pairs(contents: DataFrame, tile_size: int = 256, giants_per_group: in
     """
     sized = splittable_join(contents, _large_baskets(contents, tile_size, giants_per_group), ["group", "basket"])
     sized = sized.fillna({"tiles": 1, "is_giant": False})
-    giant = F.when(F.col("is_giant"), F.struct("basket", "tiles"))
+    giant = F.when(F.col("is_giant"), F.col("basket"))
     items = sized.groupBy("group", "item").agg(F.count("*").alias("holders"), F.collect_list(giant).alias("giants"))
     items = materialize(items.where(F.col("holders") > 1), "shared-items")
 
     ordinary = splittable_join(sized.where(~F.col("is_giant")), items, ["group", "item"], "left_semi")
-    overlaps = (
-        items.withColumn("one", F.explode("giants"))
-        .withColumn("other", F.explode("giants"))
-        .where(F.col("one.basket") < F.col("other.basket"))
-        .select(
-            "group",
-            "item",
-            "one.basket",
-            F.col("other.basket").alias("overlaps_with"),
-            F.least("one.tiles", "other.tiles").alias("tiles"),
-        )
-    )
     pairs = (
-        _tiled_pairs(stack([ordinary, overlaps]))
+        _tiled_pairs(stack([ordinary, _giant_overlaps(items, tile_size)]))
         .groupBy("group", "item_a", "item_b")
         .agg(F.count_if(F.col("overlaps_with").isNull()).alias("both"))
     )
@@ -58,6 +46,7 @@ def shared_pairs(contents: DataFrame, tile_size: int = 256, giants_per_group: in
 
 
 def _large_baskets(contents: DataFrame, tile_size: int, giants_per_group: int) -> DataFrame:
+    """The baskets of more than one tile, with their number of `tiles` and whether each `is_giant`."""
     large = contents.groupBy("group", "basket").count().where(F.col("count") > tile_size)
     giants = top_per_group(large, ["group"], [F.desc("count"), F.asc("basket")], giants_per_group)
     return large.join(giants, large.columns, "left").select(
@@ -68,6 +57,19 @@ def _large_baskets(contents: DataFrame, tile_size: int, giants_per_group: int) -
     )
 
 
+def _giant_overlaps(items: DataFrame, tile_size: int) -> DataFrame:
+    """The items that two giants share, as a basket of their own that is named by `basket` and `overlaps_with`."""
+    overlap = ["group", "basket", "overlaps_with"]
+    shared = (
+        items.withColumn("basket", F.explode("giants"))
+        .withColumn("overlaps_with", F.explode("giants"))
+        .where(F.col("basket") < F.col("overlaps_with"))
+        .select(*overlap, "item")
+    )
+    tiles = shared.groupBy(*overlap).agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
+    return splittable_join(shared, tiles, overlap, "inner")
+
+
 def _tiled_pairs(contents: DataFrame) -> DataFrame:
     """Deal each basket's items into its `tiles`, and pair them up in one group for every two tiles."""
     own, other = F.col("own_tile"), F.col("other_tile")

@@ -15,7 +15,7 @@ from tallyhouse.operators.columns import conform, stack
 from tallyhouse.schemas import EVENTS, RAW_TABLES, RawTable
 from tallyhouse.session import run_together
 from tallyhouse.sources.csv_files import LARGEST_UNSPLIT_FILE, read_csv, write_csv
-from tallyhouse.sources.scratch import new_scratch_dir
+from tallyhouse.sources.scratch import Scratch, new_scratch_dir
 from tallyhouse.sources.warehouse import Layer, Source, Target, Warehouse, open_target, read_raw
 
 log = logging.getLogger(__name__)
@@ -29,13 +29,14 @@ def load_csv_folder(folder: str, warehouse: Warehouse, split_above: int = LARGES
     """
     spark = warehouse.spark
 
-    def open_file(table: RawTable) -> DataFrame:
-        records = read_csv(spark, f"{folder}/{table.file_path}", split_above)
+    def open_file(table: RawTable, scratch: Scratch) -> DataFrame:
+        records = read_csv(spark, f"{folder}/{table.file_path}", split_above, scratch)
         log.info("schema of %s: %s", table.file_path, records.schema.simpleString())
         return conform(records, dict.fromkeys(table.columns, "string"))
 
-    files = run_together(spark, {name: partial(open_file, table) for name, table in RAW_TABLES.items()})
-    return run_together(spark, {name: partial(warehouse.replace, Layer.RAW, name, files[name]) for name in files})
+    with Scratch(spark, "csv-lines") as scratch:
+        files = run_together(spark, {name: partial(open_file, table, scratch) for name, table in RAW_TABLES.items()})
+        return run_together(spark, {name: partial(warehouse.replace, Layer.RAW, name, files[name]) for name in files})
 
 
 def ingest_csv_folder(

@@ -11,12 +11,13 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyhouse.functions.csv_text import column_names, ends_in_open_cell, quote_count
 from tallyhouse.sources import filesystem
+from tallyhouse.sources.scratch import Scratch
 
 # The delivery format: quotes are doubled within quoted cells, and white space is part of the text.
 _DIALECT = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
-# The size in bytes up to which a file is read by a single task.
-LARGEST_UNSPLIT_FILE = 2**30
+# Splitting a file takes several times the work, so up to this size, a few minutes' worth, a single task reads it.
+LARGEST_UNSPLIT_FILE = 4 * 2**30
 
 
 class UnusableCsvError(ValueError):
@@ -28,12 +29,15 @@ def write_csv(rows: DataFrame, folder: str, records_per_file: int = 1_000_000) -
     rows.write.options(**_DIALECT, header=True, maxRecordsPerFile=records_per_file).csv(folder, mode="overwrite")
 
 
-def read_csv(spark: SparkSession, location: str, split_above: int = LARGEST_UNSPLIT_FILE) -> DataFrame:
+def read_csv(
+    spark: SparkSession, location: str, split_above: int = LARGEST_UNSPLIT_FILE, scratch: Scratch | None = None
+) -> DataFrame:
     """Read a file, or a folder of files with one same header, as an all-text table with lower-case column names.
 
     Short records are padded with nulls and surplus cells are dropped. A file with another header than the rest is an
     error, not a misread. Spark's reader gives each file to one task, since a line break may lie inside quotes, so
-    files of more than `split_above` bytes are cut into records by `read_records` instead.
+    files of more than `split_above` bytes are cut into records by many tasks instead. That takes a copy of their
+    lines, which is kept in `scratch` if one is given.
     """
     largest = _largest_file(spark, location)
     names = _header(spark, location)
@@ -44,22 +48,26 @@ def read_csv(spark: SparkSession, location: str, split_above: int = LARGEST_UNSP
     other_header = F.raise_error(F.concat("file", F.lit(f" doesn't have the header {','.join(names)}")))
     is_data = F.when(~F.col("is_header"), True).when(column_names(F.col("text")) != F.lit(names), other_header)
     cells = F.from_csv("text", schema.toDDL(), _DIALECT)
-    return read_records(spark, location).where(is_data).select(cells.alias("cells")).select("cells.*")
+    records = _read_records(spark, location, scratch or Scratch(spark, "csv-lines"))
+    return records.where(is_data).select(cells.alias("cells")).select("cells.*")
 
 
-def read_records(spark: SparkSession, location: str) -> DataFrame:
+def _read_records(spark: SparkSession, location: str, scratch: Scratch) -> DataFrame:
     """The `text` of each record with its `file` and whether it `is_header`, using as many tasks as the size calls for.
 
     The files are read as plain lines, which Spark does split. A line with an odd number of quotes crosses into or out
     of a quoted cell, so a record that spans lines reaches from one such line to the next. The crossings are counted
-    within each block of a file, on top of the totals of the blocks before it.
+    within each block of a file, on top of the totals of the blocks before it. The lines are stored first, because
+    the size of the blocks follows the size of the cluster and could differ between two reads.
     """
-    lines = spark.read.text(location, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line"),
-        F.col("value").alias("text"),
-        (quote_count(F.col("value")) % 2 == 1).alias("crosses"),
+    lines = scratch.keep(
+        spark.read.text(location, lineSep="\n").select(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("line"),
+            F.col("value").alias("text"),
+            (quote_count(F.col("value")) % 2 == 1).alias("crosses"),
+        )
     )
     so_far = Window.partitionBy("file", "block").orderBy("line").rowsBetween(Window.unboundedPreceding, 0)
     is_blank = F.col("text").isin("", "\r")

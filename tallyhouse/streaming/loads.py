@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from functools import partial
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import BooleanType
 
 from tallyhouse.operators.columns import quoted, row_digest, stack
 from tallyhouse.plans.ingest import load_raw_tables
@@ -56,11 +58,30 @@ def loaded_exports(tables: Tables) -> DataFrame:
 def start_transaction_staging(runner: StreamRunner, raw_transactions: DataFrame) -> StreamingQuery:
     """Append each distinct raw row to the staging table once, however far apart its repeats arrive.
 
-    Rows are compared before typing, so versions that differ only in spelling all stay. The state is a digest per row.
+    Rows are compared before typing, so versions that differ only in spelling all stay.
     """
-    digested = raw_transactions.withColumn("_digest", row_digest(raw_transactions))
-    first_seen = digested.dropDuplicates(["_digest"]).drop("_digest")
-    return runner.append(clean_transactions(first_seen), Layer.STAGING, TRANSACTIONS.name)
+    return runner.append(clean_transactions(first_copies(raw_transactions)), Layer.STAGING, TRANSACTIONS.name)
+
+
+def first_copies(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once. The state is a digest per row.
+
+    On a stream, `dropDuplicates` would send all copies of a row to one task. So the copies that share an Arrow batch
+    are thinned out to one before the shuffle, for which only the digests pass through Python.
+    """
+
+    # A local function is shipped whole, so executors don't need this package installed.
+    @F.pandas_udf(BooleanType())
+    def is_repeated(digests: pd.Series) -> pd.Series:
+        return digests.duplicated()
+
+    return (
+        rows.withColumn("_digest", row_digest(rows))
+        .withColumn("_is_repeated", is_repeated.asNondeterministic()("_digest"))
+        .where("NOT _is_repeated")
+        .dropDuplicates(["_digest"])
+        .drop("_digest", "_is_repeated")
+    )
 
 
 def start_transaction_enrichment(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.csv_text import cell_value, column_names, data_records, header_record, split_cells
 from tallyhouse.session import session_settings
-from tallyhouse.sources.csv_files import LARGEST_UNSPLIT_FILE, UnusableCsvError, read_csv, read_records, write_csv
+from tallyhouse.sources.csv_files import LARGEST_UNSPLIT_FILE, UnusableCsvError, read_csv, write_csv
 from tests.support import assert_same_rows, evaluate, frame
 
 EDGE_CASES = '\n_id,Title,amount\n1,"a ""q"" b",5\n2,"two\n\nlines",\n\n3,short\n4, x\\ ,6,more\n"",,""\n#5,"[1,2]",7'
@@ -94,7 +94,7 @@ def test_records_survive_being_cut_into_blocks(spark, tmp_path, line_end):
 )
 def test_stray_quotes_stop_the_split_reader(spark, tmp_path, content, complaint):
     with pytest.raises(Exception, match=complaint):
-        read_records(spark, csv_file(tmp_path, content)).collect()
+        read_csv(spark, csv_file(tmp_path, content), split_above=0).collect()
 
 
 @both_readers

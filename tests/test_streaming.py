@@ -72,6 +72,16 @@ def test_staging_drops_repeated_rows_but_keeps_other_spellings(tmp_path, warehou
     assert_matches_sql(warehouse.read(Layer.STAGING, TRANSACTIONS.name), expected, crosscheck_sql("stage_transactions"))
 
 
+def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark, tmp_path, warehouse):
+    write_source(tmp_path / "feed" / "flood.parquet", TRANSACTIONS.source_name, [{"_id": "again"}, {}] * 20_000)
+    feed = read_feed(spark, str(tmp_path / "feed"), TRANSACTIONS.schema)
+    query = loads.start_transaction_staging(StreamRunner(warehouse, state_partitions=2), feed)
+    query.awaitTermination()
+
+    assert_same_rows(warehouse.read(Layer.STAGING, TRANSACTIONS.name).select("_id"), [("again",), (None,)])
+    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_enrichment_appends_the_rows_of_the_report(spark, warehouse, run_with_crash, transactions, messy):
     products = {"challenges": read_staged(spark, messy, CHALLENGES), "folders": read_staged(spark, messy, FOLDERS)}
     run_with_crash(partial(loads.start_transaction_enrichment, **products), raw_transaction=transactions)
