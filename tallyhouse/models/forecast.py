@@ -10,8 +10,11 @@ from tallyhouse.models.training import report_quality
 from tallyhouse.operators.columns import known
 from tallyhouse.sources.warehouse import Layer, Source, Target, open_target
 
-# A day counts half as much toward the trend as one this much later.
+# A day counts half as much toward the trend as one a half-life later. With more payments there is less noise to average
+# out, and it matters more that the trend bends, so the half-life shrinks with the cube root of their number.
 _HALF_LIFE_DAYS = 120
+_PAYMENTS_FOR_HALF_LIFE = 10_000
+_SHORTEST_HALF_LIFE_DAYS = 7
 
 # With this many payments, half of a product type's observed weekly pattern is believed.
 _PAYMENTS_FOR_HALF_PATTERN = 500
@@ -38,7 +41,7 @@ def revenue_forecast(
         .withColumns({"product_type": F.col("purchasetype"), "day": F.datediff("transactioncreatedat", first_day)})
         .where(known("product_type") & F.col("day").between(*calendar))
     )
-    forecast = _extrapolate(_daily_series(payments, *calendar)).select(
+    forecast = extrapolate(_daily_series(payments, *calendar)).select(
         "product_type",
         F.date_add(first_day, F.col("day")).alias("forecast_date"),
         F.col("revenue").alias("actual_revenue"),
@@ -72,9 +75,12 @@ def _daily_series(payments: DataFrame, first: Column, last: Column) -> DataFrame
     )
 
 
-def _extrapolate(series: DataFrame) -> DataFrame:
-    """Add `forecast_revenue` and `last_week_revenue` to the days from 0 on, using the negative days only."""
-    day, revenue = F.col("day"), F.col("revenue")
+def extrapolate(series: DataFrame) -> DataFrame:
+    """The days from 0 on with `forecast_revenue` and `last_week_revenue`, both made from the negative days only.
+
+    `series` has one row per `product_type` and `day`, with that day's `revenue` and number of `payments`.
+    """
+    day, revenue, factor = F.col("day"), F.col("revenue"), F.col("weekday_factor")
     of_type = Window.partitionBy("product_type")
     of_weekday = Window.partitionBy("product_type", F.pmod(day, F.lit(7)))
 
@@ -82,20 +88,26 @@ def _extrapolate(series: DataFrame) -> DataFrame:
         return F.when(day < 0, value)
 
     def recent_mean(value: Column) -> Column:
-        weight = past(F.pow(2.0, day / _HALF_LIFE_DAYS))
-        return F.sum(weight * value).over(of_type) / F.sum(weight).over(of_type)
+        return F.sum(F.col("weight") * value).over(of_type) / F.sum("weight").over(of_type)
+
+    payments = F.sum(past(F.col("payments"))).over(of_type)
+    pattern = F.avg(past(revenue)).over(of_weekday) / F.avg(past(revenue)).over(of_type) - 1
+    half_life = _HALF_LIFE_DAYS * F.cbrt(_PAYMENTS_FOR_HALF_LIFE / payments)
+    weighted = series.withColumns(
+        {
+            "weekday_factor": 1 + F.coalesce(pattern, F.lit(0)) * payments / (payments + _PAYMENTS_FOR_HALF_PATTERN),
+            "weight": past(F.pow(2.0, day / F.greatest(half_life, F.lit(_SHORTEST_HALF_LIFE_DAYS)))),
+        }
+    )
 
+    level = revenue / factor
     slope = F.try_divide(
-        recent_mean(day * revenue) - recent_mean(day) * recent_mean(revenue),
-        recent_mean(day**2) - recent_mean(day) ** 2,
+        recent_mean(day * level) - recent_mean(day) * recent_mean(level), recent_mean(day**2) - recent_mean(day) ** 2
     )
-    trend = recent_mean(revenue) + F.coalesce(slope, F.lit(0.0)) * (day - recent_mean(day))
-    pattern = F.avg(past(revenue)).over(of_weekday) / F.avg(past(revenue)).over(of_type) - 1
-    evidence = F.sum(past(F.col("payments"))).over(of_type)
-    weekday_factor = 1 + pattern * evidence / (evidence + _PAYMENTS_FOR_HALF_PATTERN)
-    return series.withColumns(
+    trend = recent_mean(level) + F.coalesce(slope, F.lit(0)) * (day - recent_mean(day))
+    return weighted.withColumns(
         {
-            "forecast_revenue": F.greatest(trend * F.coalesce(weekday_factor, F.lit(1.0)), F.lit(0.0)),
+            "forecast_revenue": F.greatest(trend * factor, F.lit(0.0)),
             "last_week_revenue": F.max_by(revenue, past(day)).over(of_weekday),
         }
     ).where(day >= 0)

@@ -6,7 +6,7 @@ the rows that refer to it. `report_revenue_reconciliation` measures the effect.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -68,10 +68,11 @@ def reported_products(challenges: DataFrame, folders: DataFrame) -> DataFrame:
     )
 
 
-def enrich_transactions(transactions: DataFrame, products: DataFrame) -> DataFrame:
+def enrich_transactions(transactions: DataFrame, products: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Challenge and folder transactions with product details, date fields and the success flag.
 
-    A transaction whose product is unknown stays, with null details. `transactions` may be a stream.
+    A transaction whose product is unknown stays, with null details. `transactions` may be a stream, and `keep` names
+    further columns of it to pass on.
     """
     reported = transactions.where(F.col("purchasetype").isin(*REPORTED_TYPES))
     time = F.col("transactioncreatedat")
@@ -97,6 +98,7 @@ def enrich_transactions(transactions: DataFrame, products: DataFrame) -> DataFra
         "paymentprovider",
         "paymentmethod",
         "paymentbrand",
+        *keep,
     )
 
 
@@ -133,12 +135,13 @@ def learner_totals(transactions: DataFrame, products: DataFrame) -> DataFrame:
 def transaction_details(transactions: DataFrame, challenges: DataFrame, folders: DataFrame) -> DataFrame:
     """The enriched transactions, each with its learner's totals. Rows without a learner get null totals.
 
-    The totals are aggregated and joined back, because a window would hold all of a learner's rows in one task.
+    The totals are aggregated and joined back, because a window would hold all of a learner's rows in one task. That
+    join comes first, so that the much wider product details never pass through a shuffle of the transactions.
     """
     products = reported_products(challenges, folders)
-    details = enrich_transactions(transactions, products)
     totals = learner_totals(transactions, products)
-    return splittable_join(details, totals, ["learnerobjectid"]).select(*details.columns, *totals.columns[1:])
+    with_totals = splittable_join(transactions.select(*TRANSACTIONS.columns), totals, ["learnerobjectid"])
+    return enrich_transactions(with_totals, products, keep=totals.drop("learnerobjectid").columns)
 
 
 @dataclass(frozen=True)

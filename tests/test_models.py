@@ -8,12 +8,12 @@ import numpy as np
 import pytest
 
 from tallyhouse.models import classifiers
-from tallyhouse.models.forecast import revenue_forecast
+from tallyhouse.models.forecast import extrapolate, revenue_forecast
 from tallyhouse.models.recommendations import folder_recommendations
 from tallyhouse.models.segments import learner_segments
 from tallyhouse.sources.warehouse import Layer
 from tests.messy import messy_tables
-from tests.support import assert_same_rows, data_dir, records, rows_of, select_rows, snapshot
+from tests.support import assert_same_rows, data_dir, frame, records, rows_of, select_rows, snapshot
 
 # By classifier: its table, the statement that lists the examples it must score, and the area it must reach.
 CLASSIFIERS = {
@@ -160,3 +160,11 @@ def test_the_forecast_continues_a_trend_and_ignores_what_comes_after_the_cutoff(
     forecast = sorted(rows_of(revenue_forecast(spark, snapshot(tmp_path, raw_transaction=transactions))))
     assert [row[:2] for row in forecast] == [("EVENT", date(2025, 6, day)) for day in range(1, 31)]
     assert [row[-1] for row in forecast] == pytest.approx([1_517 + day for day in range(30)], rel=0.005)
+
+
+def test_with_little_noise_the_forecast_still_beats_last_week_on_growth_that_levels_off(spark):
+    revenue = {day: (1e6 - (day - 100) ** 2) * (1.3 if day % 7 < 2 else 0.9) for day in range(-517, 30)}
+    days = [("EVENT", day, amount, 100_000) for day, amount in revenue.items()]
+    result = extrapolate(frame(spark, "product_type string, day int, revenue double, payments long", days))
+    actual, forecast, last_week = np.array(rows_of(result.select("revenue", "forecast_revenue", "last_week_revenue"))).T
+    assert ((forecast - actual) ** 2).sum() < ((last_week - actual) ** 2).sum() / 2
