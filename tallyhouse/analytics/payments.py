@@ -12,7 +12,7 @@ from tallyhouse.functions.commerce import is_failure, is_refund, is_success, mon
 from tallyhouse.operators.columns import known
 from tallyhouse.operators.joins import splittable_join
 from tallyhouse.operators.ranks import median_of_ranks, value_ranks
-from tallyhouse.operators.timelines import as_of_join, micros, with_previous
+from tallyhouse.operators.timelines import as_of_join, closely_following
 from tallyhouse.plans.staging import read_staged
 from tallyhouse.schemas import TRANSACTIONS
 from tallyhouse.sources.warehouse import Source
@@ -93,10 +93,9 @@ def double_charge_suspects(spark: SparkSession, source: Source, within: timedelt
         .distinct()
     )
     return (
-        with_previous(charges, same_order, ["charged_at", "transaction_id"])
+        closely_following(charges, same_order, ["charged_at", "transaction_id"], within)
         .withColumns({"previous_id": F.col("previous.transaction_id"), "previous_at": F.col("previous.charged_at")})
         .where(F.col("previous_id") != F.col("transaction_id"))
-        .where(F.unix_micros("charged_at") - F.unix_micros("previous_at") <= micros(within))
         .drop("previous")
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import splittable_join
-from tallyhouse.sources.scratch import Scratch
+from tallyhouse.sources.scratch import Scratch, materialize
 
 _BANDS_PER_LOG_UNIT = 2**16
 _NUMBERS_PER_PIECE = 10_000
@@ -62,15 +62,16 @@ def value_ranks(
     `below` counts the group's rows with a lower value and `total` those with any value; nulls are in neither.
 
     Values are ranked within narrow logarithmic bands and the bands among each other, so a task sees one band of a
-    group or one row per band. Pass `few_values` to skip the bands where a group can only have a small number of
-    distinct values, as with counts of days.
+    group or one row per band. Both start from the stored counts, so `rows` is read once. Pass `few_values` to skip all
+    that where a group can only have a small number of distinct values, as with counts of days.
     """
     counts = rows.groupBy(*keys, value).agg(F.count("*").alias("ties"), *(F.sum(name).alias(name) for name in sums))
     ranked_rows = F.when(F.col(value).isNotNull(), F.col("ties")).otherwise(0)
     if few_values:
         return counts.withColumns(_running_count(ranked_rows, keys, value))
 
-    banded = counts.withColumn("_band", F.struct(*keys, F.floor(F.asinh(value) * _BANDS_PER_LOG_UNIT).alias("_level")))
+    band = F.struct(*keys, F.floor(F.asinh(value) * _BANDS_PER_LOG_UNIT).alias("_level"))
+    banded = materialize(counts, "value-counts").withColumn("_band", band)
     offsets = (
         banded.groupBy("_band")
         .agg(F.sum(ranked_rows).alias("_rows"))

@@ -35,6 +35,25 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return _with_neighbour(rows, keys, order, [F.asc(column) for column in order], "previous")
 
 
+def closely_following(rows: DataFrame, keys: Sequence[str], order: Sequence[str], within: timedelta) -> DataFrame:
+    """As `with_previous`, but only the rows whose previous one lies at most `within` before them.
+
+    For a short reach one window is enough, in which a row near the end of its hour also takes part in the next hour.
+    """
+    ticks = F.unix_micros(order[0])
+    if within <= _SLICE:
+        own_slice, reached_slice = floor_to(ticks, _SLICE), floor_to(ticks + micros(within), _SLICE)
+        linked = (
+            rows.withColumn("_slice", F.explode(F.array_distinct(F.array(own_slice, reached_slice))))
+            .withColumn("previous", F.lag(F.struct(*order)).over(Window.partitionBy(*keys, "_slice").orderBy(*order)))
+            .where(F.col("_slice") == own_slice)
+            .drop("_slice")
+        )
+    else:
+        linked = with_previous(rows, keys, order)
+    return linked.where(ticks - F.unix_micros(F.col("previous")[order[0]]) <= micros(within))
+
+
 def with_next(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add `next`: as `with_previous`, but for the row after this one."""
     return _with_neighbour(rows, keys, order, [F.desc(column) for column in order], "next")

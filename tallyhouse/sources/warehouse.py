@@ -21,6 +21,10 @@ from tallyhouse.sources.scratch import new_scratch_dir
 
 log = logging.getLogger(__name__)
 
+# What Spark leaves in a table's folder once it has committed a whole write, a stream's output or an added batch.
+_COMMIT_MARKERS = ("_SUCCESS", "_spark_metadata", "batch-*/_SUCCESS")
+_LEAVE_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 class Layer(StrEnum):
     """A group of tables. Data flows from raw through staging to report; audit holds what was set aside."""
@@ -32,7 +36,7 @@ class Layer(StrEnum):
 
 
 class UnfinishedTableError(RuntimeError):
-    """A table is still being written, or its writer died."""
+    """A table has not been written yet, is still being written, or its writer failed."""
 
 
 class Tables(ABC):
@@ -96,8 +100,8 @@ class FileWarehouse(Warehouse):
         location = self.location(layer, table)
         if commit := latest_commit(self.spark, location):
             return read_commit(self.spark, location, commit)
-        if filesystem.exists(self.spark, f"{location}/_temporary"):
-            raise UnfinishedTableError(f"{layer}.{table} is not completely written")
+        if not any(filesystem.last_match(self.spark, f"{location}/{marker}") for marker in _COMMIT_MARKERS):
+            raise UnfinishedTableError(f"{layer}.{table} is missing or not completely written")
         # Only raw tables take their columns from the data, so only their batches can differ in schema.
         return self.spark.read.load(
             location, self.storage_format, recursiveFileLookup=True, mergeSchema=layer is Layer.RAW
@@ -105,7 +109,7 @@ class FileWarehouse(Warehouse):
 
     def replace(self, layer: Layer, table: str, rows: DataFrame) -> DataFrame:
         location = self.location(layer, table)
-        rows.write.save(location, self.storage_format, mode="overwrite")
+        rows.write.save(location, self.storage_format, mode="overwrite", **_LEAVE_MARKER)
         log.info("replaced %s", location)
         return self.spark.read.load(location, self.storage_format, rows.schema)
 

@@ -1,4 +1,4 @@
-"""CSV as text in a column and as files. Python's csv module writes the files that are to be read back."""
+"""CSV as text in a column and as files. The awkward and the broken files are made up for the tests."""
 
 import csv
 import io
@@ -61,7 +61,7 @@ def test_huge_cells_and_records_need_no_stack(spark):
 
 
 def test_header_names_are_lower_case_and_untrimmed(spark):
-    headers = {'﻿_ID,"Ti,tle", x\r\n1,2,3': ["_id", "ti,tle", " x"], "\n\r\na,,b": ["a", "", "b"]}
+    headers = {'\ufeff_ID,"Ti,tle", x\r\n1,2,3': ["_id", "ti,tle", " x"], "\n\r\na,,b": ["a", "", "b"]}
     assert evaluate(spark, lambda content: column_names(header_record(content)), headers) == headers
 
 
@@ -82,7 +82,7 @@ def test_a_written_table_reads_back_exactly(spark, tmp_path, split_above):
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_records_survive_being_cut_into_blocks(spark, tmp_path, line_end):
     rows = [*awkward_rows(2, 150), ["spans", "many\n" * 600, "blocks"], *awkward_rows(3, 150)]
-    location = csv_file(tmp_path, "﻿" + as_csv(rows, lineterminator=line_end))
+    location = csv_file(tmp_path, "\ufeff" + as_csv(rows, lineterminator=line_end))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
         assert spark.read.text(location).rdd.getNumPartitions() > 20
         assert_same_rows(read_csv(spark, location, split_above=0), rows)

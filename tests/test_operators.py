@@ -13,7 +13,7 @@ from tallyhouse.operators.baskets import shared_pairs
 from tallyhouse.operators.columns import row_digest
 from tallyhouse.operators.graphs import connected_components, page_rank
 from tallyhouse.operators.ranks import each_number, median_of_ranks, numbered, value_ranks
-from tallyhouse.operators.timelines import as_of_join, with_next, with_previous
+from tallyhouse.operators.timelines import as_of_join, closely_following, with_next, with_previous
 from tallyhouse.session import session_settings
 from tallyhouse.sources.scratch import Scratch
 from tests import brute_force
@@ -66,6 +66,15 @@ def test_neighbours_are_found_across_hours(spark, operator, column):
     assert_same_rows(linked.select("n", F.col(column)["n"]), expected)
 
 
+@pytest.mark.parametrize("minutes", [0, 15, 60, 75])
+def test_close_followers_are_found_across_hours(spark, minutes):
+    reach = timedelta(minutes=minutes)
+    rows = sorted(("key", time, n) for n, time in enumerate(times_near_1970(Random(4), 40)))
+    close = closely_following(frame(spark, "key string, time timestamp, n int", rows), ["key"], ["time", "n"], reach)
+    expected = [(own[2], other[2]) for other, own in pairwise(rows) if own[1] - other[1] <= reach]
+    assert_same_rows(close.selectExpr("n", "previous.n AS other"), expected)
+
+
 @pytest.mark.parametrize("same_instant", [False, True])
 @pytest.mark.parametrize("forward", [False, True])
 @pytest.mark.parametrize("minutes", [30, 60, 150])

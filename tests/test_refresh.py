@@ -79,8 +79,9 @@ def test_a_stopped_refresh_resumes_with_only_the_unfinished_table(spark, tmp_pat
     stopped = ResumableRefresh(messy, warehouse, journal, [PARTICIPANT_REPORT, faulty])
     with pytest.raises(Exception, match="planned fault"):
         stopped.run()
-    with pytest.raises(UnfinishedTableError):
-        stopped.read(Layer.REPORT, TRANSACTION_REPORT.name)
+    for tables in (stopped, warehouse):
+        with pytest.raises(UnfinishedTableError):
+            tables.read(Layer.REPORT, TRANSACTION_REPORT.name)
     finished_files = set(Path(warehouse.root).glob("*/*/*.parquet"))
 
     runs = resumable_refresh(spark, messy, warehouse.root, journal).select("table_name", "written_by_run")

@@ -14,9 +14,9 @@ from tallyhouse.sources.warehouse import FileWarehouse, Layer, UnfinishedTableEr
 from tests.support import assert_same_rows, frame
 
 
-def test_a_table_whose_writer_died_is_refused(spark, warehouse):
+def test_files_that_were_never_committed_are_refused(spark, warehouse):
     warehouse.replace(Layer.REPORT, "numbers", spark.range(3))
-    Path(warehouse.location(Layer.REPORT, "numbers"), "_temporary").mkdir()
+    Path(warehouse.location(Layer.REPORT, "numbers"), "_SUCCESS").unlink()
     with pytest.raises(UnfinishedTableError):
         warehouse.read(Layer.REPORT, "numbers")
 
