@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.columns import known
-from tallyhouse.operators.timelines import with_next, with_previous
+from tallyhouse.operators.timelines import steady_periods
 from tallyhouse.plans.staging import read_staged
 from tallyhouse.schemas import ENROLMENTS
 from tallyhouse.sources.warehouse import Layer, Source, Target, open_target
@@ -20,21 +20,13 @@ def status_periods(enrolments: DataFrame) -> DataFrame:
 
     Null is a status like any other. Of versions with the same update time, the greatest status counts.
     """
-    key = ["enrolment_id"]
     versions = (
         enrolments.where(known("_id", "updated_date"))
-        .groupBy(F.col("_id").alias("enrolment_id"), F.col("updated_date").alias("valid_from"))
+        .groupBy(F.col("_id").alias("enrolment_id"), "updated_date")
         .agg(F.max("status").alias("status"))
     )
-    is_change = F.col("previous").isNull() | ~F.col("previous.status").eqNullSafe(F.col("status"))
-    changes = with_previous(versions, key, ["valid_from", "status"]).where(is_change).drop("previous")
-    return with_next(changes, key, ["valid_from"]).select(
-        *key,
-        "valid_from",
-        F.col("next.valid_from").alias("valid_to"),
-        "status",
-        F.col("next").isNull().alias("is_current"),
-    )
+    periods = steady_periods(versions, ["enrolment_id"], "updated_date", "status")
+    return periods.withColumn("is_current", ~known("valid_to"))
 
 
 def participant_status_history(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:

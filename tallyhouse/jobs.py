@@ -24,6 +24,7 @@ from tallyhouse.incremental import monthly_revenue, status_history, transactions
 from tallyhouse.models import classifiers, forecast, recommendations, segments
 from tallyhouse.plans import csv_folders, event_exports, ingest, publish, refresh, reports, staging, views
 from tallyhouse.schemas import CHALLENGES, DELIVERIES, ENROLMENTS, FOLDERS, TRANSACTIONS, RawTable
+from tallyhouse.sources.deliveries import pack_deliveries
 from tallyhouse.sources.warehouse import Layer
 from tallyhouse.streaming import enrolment_match, loads, sessions, summaries
 
@@ -35,6 +36,7 @@ BUILDS = (
     publish.external_warehouse_publish,
     csv_folders.ingest_csv_folder,
     csv_folders.export_csv_folder,
+    pack_deliveries,
     ingest.ingest_csv_exports,
     staging.stage_challenges,
     staging.stage_challenge_participants,

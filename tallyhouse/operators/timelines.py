@@ -1,7 +1,7 @@
 """Look along a key's rows in time order without sorting the key's whole history in one task.
 
 A window partitioned by key alone would do just that to a shared account or a runaway product. Here the window runs
-within one hour of one key, and a second window over at most two rows per hour carries values across the hours.
+within a slice, one hour of one key, and a second window over at most two rows per slice carries values across them.
 """
 
 from __future__ import annotations
@@ -9,10 +9,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.columns import stack
+from tallyhouse.operators.columns import known, stack
 
 _SLICE = timedelta(hours=1)
 
@@ -32,7 +32,23 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
     `order` starts with a non-null time, and no two rows of a key may be equal in all of its columns.
     """
-    return _with_neighbour(rows, keys, order, [F.asc(column) for column in order], "previous")
+    before = F.lag(F.struct(*order))
+    within_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
+    linked = _sliced(rows, order[0]).withColumns(
+        {"previous": before.over(within_slice), "_closes_slice": F.lead("_slice").over(within_slice).isNull()}
+    )
+    opens_slice = F.col("previous").isNull()
+    openers = (
+        linked.where(opens_slice | F.col("_closes_slice"))
+        .withColumn("_across", before.over(Window.partitionBy(*keys).orderBy(*order)))
+        .where(opens_slice)
+        .select(*rows.columns, F.col("_across").alias("previous"))
+    )
+    return linked.where(~opens_slice).select(*openers.columns).unionByName(openers)
+
+
+def _sliced(rows: DataFrame, time: str) -> DataFrame:
+    return rows.withColumn("_slice", floor_to(F.unix_micros(time), _SLICE))
 
 
 def closely_following(rows: DataFrame, keys: Sequence[str], order: Sequence[str], within: timedelta) -> DataFrame:
@@ -54,27 +70,35 @@ def closely_following(rows: DataFrame, keys: Sequence[str], order: Sequence[str]
     return linked.where(ticks - F.unix_micros(F.col("previous")[order[0]]) <= micros(within))
 
 
-def with_next(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add `next`: as `with_previous`, but for the row after this one."""
-    return _with_neighbour(rows, keys, order, [F.desc(column) for column in order], "next")
+def steady_periods(rows: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
+    """One row per run of a key's rows with an equal `value`, null included, from `valid_from` up to `valid_to`.
 
+    A period ends where the next one starts, and the last has no end. A key's times must be distinct and not null.
+    """
 
-def _with_neighbour(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], sort: Sequence[Column], name: str
-) -> DataFrame:
-    neighbour = F.lag(F.struct(*order))
-    within_slice = Window.partitionBy(*keys, "_slice").orderBy(*sort)
-    linked = rows.withColumn("_slice", floor_to(F.unix_micros(order[0]), _SLICE)).withColumns(
-        {name: neighbour.over(within_slice), "_closes_slice": F.lead("_slice").over(within_slice).isNull()}
+    def is_change(history: WindowSpec) -> Column:
+        return F.lag("valid_from").over(history).isNull() | ~F.lag(value).over(history).eqNullSafe(F.col(value))
+
+    within_slice = Window.partitionBy(*keys, "_slice").orderBy("valid_from")
+    pieces = (
+        _sliced(rows.select(*keys, F.col(time).alias("valid_from"), value), "valid_from")
+        .withColumn("_is_change", is_change(within_slice))
+        .where("_is_change")
+        .withColumn("valid_to", F.lead("valid_from").over(within_slice))
+        .withColumn("_opens_slice", F.lag("valid_from").over(within_slice).isNull())
     )
-    opens_slice = F.col(name).isNull()
-    openers = (
-        linked.where(opens_slice | F.col("_closes_slice"))
-        .withColumn("_across", neighbour.over(Window.partitionBy(*keys).orderBy(*sort)))
-        .where(opens_slice)
-        .select(*rows.columns, F.col("_across").alias(name))
+    # Only a slice's first piece can continue an earlier one, and only its last piece can be continued.
+    is_outer = F.col("_opens_slice") | ~known("valid_to")
+    across_slices = Window.partitionBy(*keys).orderBy("valid_from")
+    end = F.coalesce("valid_to", F.lead("valid_from").over(across_slices))
+    joined = (
+        pieces.where(is_outer)
+        .withColumns({"_is_change": ~F.col("_opens_slice") | is_change(across_slices), "valid_to": end})
+        .withColumn("_period", F.count_if("_is_change").over(across_slices))
+        .groupBy(*keys, "_period", value)
+        .agg(F.min("valid_from").alias("valid_from"), F.max_by("valid_to", "valid_from").alias("valid_to"))
     )
-    return linked.where(~opens_slice).select(*rows.columns, name).unionByName(openers)
+    return stack(part.select(*keys, "valid_from", "valid_to", value) for part in (pieces.where(~is_outer), joined))
 
 
 def as_of_join(

@@ -29,6 +29,24 @@ def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(DELIVERY_SCHEMA).parquet(f"{folder}/{DELIVERIES}.parquet")
 
 
+def pack_deliveries(spark: SparkSession, source: str, folder: str) -> DataFrame:
+    """Replace the table of deliveries in `folder` with the files ``<source>/<export id>/<folder>/<file>``.
+
+    Each file becomes one row, so this is for files of moderate size. Spark passes over files of zero bytes.
+    """
+    export_id, folder_name, file_name = (F.split_part("path", F.lit("/"), F.lit(place)) for place in (-3, -2, -1))
+    files = spark.read.load(f"{source}/[0-9]*/*/*", "binaryFile").select(
+        F.monotonically_increasing_id().alias("file_id"),
+        export_id.cast("bigint").alias("export_id"),
+        folder_name.alias("folder_name"),
+        file_name.alias("file_name"),
+        F.col("modificationTime").alias("delivered_at"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
+    )
+    files.write.parquet(f"{folder}/{DELIVERIES}.parquet", mode="overwrite")
+    return read_deliveries(spark, folder)
+
+
 def is_file_of(table: RawTable) -> Column:
     """The file is delivered under exactly the folder and name that the catalogue gives for the table."""
     return (F.col("folder_name") == table.folder_name) & (F.col("file_name") == table.file_name)

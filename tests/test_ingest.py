@@ -2,11 +2,12 @@
 
 import pytest
 
-from tallyhouse.audits.deliveries import RAGGED_RECORDS, csv_ragged_record_quarantine
+from tallyhouse.audits.deliveries import RAGGED_RECORDS, csv_ragged_record_quarantine, export_delivery_audit
 from tallyhouse.plans.csv_folders import export_csv_folder, ingest_csv_folder
 from tallyhouse.plans.ingest import REFUSED_FILES, ingest_csv_exports
 from tallyhouse.schemas import CHALLENGES, EVENTS, FOLDERS, GRANTS, RAW_TABLES
 from tallyhouse.sources.csv_files import UnusableCsvError
+from tallyhouse.sources.deliveries import pack_deliveries
 from tallyhouse.sources.warehouse import Layer
 from tests.messy import messy_tables
 from tests.support import assert_same_rows, delivered, frame, snapshot
@@ -50,6 +51,21 @@ def test_ragged_records_are_quarantined_with_all_their_cells(spark, tmp_path, wa
     assert_same_rows(kept, [(["short"],), (["long", "f3", None, "more"],)])
 
 
+def test_dropped_files_are_packed_for_the_delivery_jobs(spark, tmp_path):
+    for path, content in {f"7/{GRANTS.file_path}": "_id\ng1\ng2\n", "12/Event/notes 100%.txt": "é"}.items():
+        (tmp_path / "drops" / path).parent.mkdir(parents=True)
+        (tmp_path / "drops" / path).write_text(content, encoding="utf-8")
+    pack_deliveries(spark, str(tmp_path / "drops"), str(tmp_path))
+
+    assert_same_rows(
+        export_delivery_audit(spark, str(tmp_path)).where("file_state <> 'MISSING'"),
+        [
+            (7, GRANTS.folder_name, GRANTS.file_name, GRANTS.name, "OK", 2),
+            (12, "Event", "notes 100%.txt", None, "UNEXPECTED", None),
+        ],
+    )
+
+
 def test_an_exported_folder_ingests_to_the_same_tables(spark, tmp_path, warehouse, messy):
     export_csv_folder(spark, messy, str(tmp_path / "export"))
     sizes = ingest_csv_folder(spark, str(tmp_path / "export"), warehouse)

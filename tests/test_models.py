@@ -152,6 +152,17 @@ def test_the_forecast_beats_repeating_last_week(spark, warehouse):
     assert_same_rows(warehouse.read(Layer.AUDIT, "revenue_forecast_quality"), [(error, last_week_error)])
 
 
+@pytest.mark.parametrize("data", ["messy", "empty"])
+def test_every_type_with_earlier_payments_gets_a_usable_forecast(spark, request, data):
+    folder = request.getfixturevalue(data)
+    is_training = "purchasetype IS NOT NULL AND paid_at >= '2024-01-01' AND paid_at < '2025-06-01'"
+    types = select_rows(folder, "DISTINCT purchasetype", "paid_transactions", is_training)
+    forecast = rows_of(revenue_forecast(spark, folder))
+    june = [date(2025, 6, day) for day in range(1, 31)]
+    assert_same_rows([row[:2] for row in forecast], [(product_type, day) for (product_type,) in types for day in june])
+    assert all(0 <= row[-1] < np.inf for row in forecast)
+
+
 def test_the_forecast_continues_a_trend_and_ignores_what_comes_after_the_cutoff(spark, tmp_path):
     start = date(2024, 1, 1)
     rising = [("EVENT", str(start + timedelta(day)), str(1_000 + day), "Success") for day in range(517)]

@@ -2,7 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
-from itertools import combinations, pairwise
+from itertools import combinations, groupby, pairwise
 from random import Random
 from statistics import median
 
@@ -13,7 +13,7 @@ from tallyhouse.operators.baskets import shared_pairs
 from tallyhouse.operators.columns import row_digest
 from tallyhouse.operators.graphs import connected_components, page_rank
 from tallyhouse.operators.ranks import each_number, median_of_ranks, numbered, value_ranks
-from tallyhouse.operators.timelines import as_of_join, closely_following, with_next, with_previous
+from tallyhouse.operators.timelines import as_of_join, closely_following, steady_periods, with_previous
 from tallyhouse.session import session_settings
 from tallyhouse.sources.scratch import Scratch
 from tests import brute_force
@@ -54,16 +54,26 @@ def test_long_runs_of_numbers_are_complete(spark):
     assert_same_rows(summary, [(low, high, high - low + 1, sum(range(low, high + 1))) for low, high in runs])
 
 
-@pytest.mark.parametrize(("operator", "column"), [(with_previous, "previous"), (with_next, "next")])
-def test_neighbours_are_found_across_hours(spark, operator, column):
+def test_previous_rows_are_found_across_hours(spark):
     random = Random(2)
     rows = [(random.choice(["a", "a", "b", None]), time, n) for n, time in enumerate(times_near_1970(random, 300))]
     expected = []
     for key in ("a", "b", None):
-        in_order = sorted((row[1:] for row in rows if row[0] == key), reverse=operator is with_next)
-        expected += [(own[1], other[1]) for other, own in pairwise([(None, None), *in_order])]
-    linked = operator(frame(spark, "key string, time timestamp, n int", rows), ["key"], ["time", "n"])
-    assert_same_rows(linked.select("n", F.col(column)["n"]), expected)
+        in_order = [n for _, n in sorted(row[1:] for row in rows if row[0] == key)]
+        expected += pairwise([None, *in_order])
+    linked = with_previous(frame(spark, "key string, time timestamp, n int", rows), ["key"], ["time", "n"])
+    assert_same_rows(linked.selectExpr("previous.n AS other", "n"), expected)
+
+
+def test_steady_periods_start_and_end_anywhere_in_an_hour(spark):
+    random, rows, expected = Random(8), [], []
+    for key, count in {"dense": 900, "sparse": 30, "single": 1, None: 200}.items():
+        history = [(time, random.choice(["on", "on", None])) for time in sorted(set(times_near_1970(random, count)))]
+        starts = [next(run) for _, run in groupby(history, key=lambda version: version[1])]
+        rows += [(key, *version) for version in history]
+        expected += [(key, start, end, value) for (start, value), (end, _) in pairwise([*starts, (None, None)])]
+    versions = frame(spark, "key string, time timestamp, value string", rows)
+    assert_same_rows(steady_periods(versions, ["key"], "time", "value"), expected)
 
 
 @pytest.mark.parametrize("minutes", [0, 15, 60, 75])
