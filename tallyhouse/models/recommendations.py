@@ -1,10 +1,11 @@
 """Recommend content folders from what similar learners hold.
 
-Learners are similar if they hold folders of the same community. For a learner, a folder scores its share of all the
-holdings in its community, times the number of folders that the learner holds there.
+Learners are similar if they hold folders of the same community. Each community has a chart of its folders by number of
+holders, and so has the platform as a whole. For a learner, a folder scores its share of all the holdings in a chart,
+times the number of that chart's folders that the learner holds. The better of its two charts counts.
 
-Within a community that order is the same for everyone. So the best k folders for a learner who holds n of them lie
-among the community's first n + k, and looking at just those gives the exact result with work linear in the holdings.
+Within a chart the order is the same for everyone. So the best k folders for a learner who holds n of them lie among
+the chart's first n + k, and looking at just those gives the exact result with work linear in the holdings.
 """
 
 from __future__ import annotations
@@ -28,17 +29,13 @@ RECOMMENDATIONS = "folder_recommendations"
 _LEARNER = ["learnerobjectid"]
 _HOLDING = ["learnerobjectid", "folder_id"]
 
-# Folders are ranked in one chart per community, and all of them once more in this one.
-_PLATFORM_CHART = "platform"
-
 
 def folder_recommendations(
     spark: SparkSession, source: Source, target: Target = None, cutoff: str = "2025-04-01", count: int = 5
 ) -> DataFrame:
     """Recommend `count` folders to each learner who held any at `cutoff`, never one that the learner already held.
 
-    Where the learner's communities have too few, the platform's most-held folders fill the list, with a score of 0.
-    The number of learners who later took a recommended folder is reported beside that for the most-held alone.
+    The number of learners who later took a recommended folder is reported beside that for the most-held folders.
     """
     warehouse = open_target(spark, target)
     with Scratch(spark, "recommendations") as scratch:
@@ -73,7 +70,7 @@ def _charts(holdings: DataFrame, scratch: Scratch) -> DataFrame:
     Grants can disagree on a folder's community; the one that most of them name counts.
     """
     votes = F.when(known("community"), F.struct("count", "community"))
-    charts = F.array(F.lit(_PLATFORM_CHART), F.concat(F.lit("community "), "home.community"))
+    charts = F.array(F.lit("platform"), F.concat(F.lit("community "), "home.community"))
     entries = (
         holdings.groupBy("folder_id", "community")
         .count()
@@ -94,7 +91,7 @@ def _candidates(holdings: DataFrame, count: int, scratch: Scratch) -> DataFrame:
     held, top = F.col("count"), F.col("top")
     last = F.least("bottom", top + held + count - 1)
     wanted = each_number(splittable_join(interests, extents, ["chart"], "inner"), top, last, "position")
-    score = F.when(F.col("chart") != _PLATFORM_CHART, held * (F.col("holders") / F.col("all_holdings"))).otherwise(0)
+    score = held * (F.col("holders") / F.col("all_holdings"))
     return (
         splittable_join(wanted, charts.drop("chart"), ["position"], "inner")
         .groupBy(*_HOLDING)

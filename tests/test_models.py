@@ -129,7 +129,10 @@ def test_recommendations_are_those_of_scoring_every_folder_for_every_learner(spa
     expected = []
     for learner, library in libraries.items():
         interest = Counter(community[held] for held in library)
-        scores = {one: interest[home] * (holders[one] / holdings[home]) for one, home in community.items()}
+        scores = {
+            one: max(interest[home] * (holders[one] / holdings[home]), len(library) * (holders[one] / len(grants)))
+            for one, home in community.items()
+        }
         best = sorted(scores.keys() - library, key=lambda one: (-scores[one], -holders[one], one))
         expected += [(learner, place, one, scores[one]) for place, one in enumerate(best[:5], 1)]
     columns = "learnerobjectid folderobjectid communityobjectid createdat"
