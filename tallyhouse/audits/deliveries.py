@@ -73,13 +73,13 @@ def csv_ragged_record_quarantine(spark: SparkSession, source: str, target: Targe
     loadable = inspect_files(read_deliveries(spark, source)).where(is_loadable())
     ragged = (
         split_records(loadable, "file_id", "table_name", "header")
-        .where(F.size("cells") != F.size("header"))
+        .where(F.col("cell_count") != F.size("header"))
         .select(
             "file_id",
             "record_number",
             "table_name",
             F.size("header").alias("header_cells"),
-            F.size("cells").alias("record_cells"),
+            F.col("cell_count").alias("record_cells"),
             F.get("cells", cell_index(F.lit("_id"))).alias("record_id"),
             "header",
             "cells",

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 # Quotes count only at the start of a cell. A doubled quote reads as two quoted runs in a row.
 _CELL = r'(?:"[^"]*+")*+(?:[^,\r\n]++|\r(?!\n))*+'
 _OPEN_CELL = r'(?:"[^"]*+")*+"[^"]*+\z'
+# Most records have no quotes, and are found faster as a whole than cell by cell.
+_PLAIN_RECORD = r'[^"\r\n]++(?=\r?\n|\z)'
 # A record starts anywhere but at a line end, the end of the text or a leading byte order mark.
-_RECORD = rf"(?!\r?\n|\z|\A\uFEFF){_CELL}(?:,{_CELL})*+"
+_RECORD = rf"(?!\r?\n|\z|\A\uFEFF)(?:{_PLAIN_RECORD}|{_CELL}(?:,{_CELL})*+)"
 
 
 def header_record(content: Column) -> Column:
@@ -39,7 +41,8 @@ def ends_in_open_cell(line: Column) -> Column:
 
 def split_cells(record: Column) -> Column:
     """The cells of a record as they are written, quotes included."""
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_CELL}),"), 1)
+    minding_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_CELL}),"), 1)
+    return F.when(record.contains('"'), minding_quotes).otherwise(F.split(record, ","))
 
 
 def cell_value(cell: Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.columns import quoted, stack
 from tallyhouse.schemas import RAW_TABLES
 from tallyhouse.session import run_together
-from tallyhouse.sources.deliveries import inspect_files, is_loadable, read_columns, read_deliveries
+from tallyhouse.sources.deliveries import inspect_files, is_large, is_loadable, read_columns, read_deliveries
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.warehouse import Layer, Target, open_target
 
@@ -38,12 +38,14 @@ def load_raw_tables(files: DataFrame, write: TableWriter, tags: Sequence[str] =
     """
     spark = files.sparkSession
     with Scratch(spark, "ingest") as scratch:
-        inspected = scratch.keep(inspect_files(files), "table_name")
+        inspected = scratch.keep(inspect_files(files).withColumn("is_large", is_large()), "table_name", "is_large")
         loadable = inspected.where(is_loadable())
         columns = _table_columns(loadable)
+        any_large = not loadable.where("is_large").isEmpty()
 
         def load(table: str) -> DataFrame:
-            records = read_columns(loadable.where(F.col("table_name") == table), columns[table], tags)
+            own_files = loadable.where(F.col("table_name") == table)
+            records = read_columns(own_files, columns[table], tags, spread_large=any_large)
             records = records.toDF(*tags, *_storable_names(columns[table], tags))
             log.info("schema of raw.%s: %s", table, records.schema.simpleString())
             return write(Layer.RAW, table, records)

@@ -12,6 +12,9 @@ from tallyhouse.functions.csv_text import cell_value, column_names, data_records
 from tallyhouse.schemas import DELIVERIES, DELIVERY_SCHEMA, RAW_TABLES, RawTable
 from tallyhouse.session import apply_time_settings
 
+# The size in bytes above which a file's records are dealt out to all tasks.
+_LARGE_FILE = 4 * 2**20
+
 
 class FileState(StrEnum):
     """What ingest makes of a file. Only OK files are loaded."""
@@ -57,6 +60,11 @@ def is_loadable() -> Column:
     return F.col("file_state") == FileState.OK
 
 
+def is_large() -> Column:
+    """The file would keep a single task busy for too long."""
+    return F.octet_length("content") > _LARGE_FILE
+
+
 def inspect_files(files: DataFrame) -> DataFrame:
     """Add each file's `table_name`, its `header` as a list of lower-case names, and its `file_state`."""
     table_name = F.coalesce(*(F.when(is_file_of(table), name) for name, table in RAW_TABLES.items()))
@@ -75,14 +83,26 @@ def inspect_files(files: DataFrame) -> DataFrame:
     )
 
 
-def split_records(files: DataFrame, *keep: Column | str) -> DataFrame:
-    """One row per record: the file's `keep` columns, `record_number` from 1 and the values of all its `cells`."""
+def split_records(files: DataFrame, *keep: Column | str, spread_large: bool = False) -> DataFrame:
+    """One row per record: the file's `keep` columns, `record_number` from 1, `cell_count` and all its `cells`.
+
+    With `spread_large`, the records of large files, and only those, are shuffled before they are cut into cells.
+    Telling them from the others takes a second read of `files`.
+    """
     per_file = files.select(*keep, "content")
     kept = per_file.columns[:-1]
-    return per_file.select(*kept, F.posexplode(data_records(F.col("content"))).alias("_index", "_record")).select(
+    each_record = F.posexplode(data_records(F.col("content"))).alias("_index", "_record")
+    if spread_large:
+        spread = per_file.where(is_large()).select(*kept, each_record).repartition("_index")
+        records = per_file.where(~is_large()).select(*kept, each_record).unionByName(spread)
+    else:
+        records = per_file.select(*kept, each_record)
+    cells = split_cells(F.col("_record"))
+    return records.select(
         *kept,
         (F.col("_index").cast("bigint") + 1).alias("record_number"),
-        F.transform(split_cells(F.col("_record")), cell_value).alias("cells"),
+        F.size(cells).alias("cell_count"),
+        F.transform(cells, cell_value).alias("cells"),
     )
 
 
@@ -91,11 +111,13 @@ def cell_index(column: Column) -> Column:
     return (F.array_position("header", column) - 1).cast("int")
 
 
-def read_columns(files: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+def read_columns(
+    files: DataFrame, columns: Sequence[str], keep: Sequence[str] = (), *, spread_large: bool = True
+) -> DataFrame:
     """The records of inspected files as text columns, each file read by its own header.
 
     A column is null where the header lacks it or the record is too short. Surplus cells are dropped.
     """
     indexes = F.transform(F.lit(list(columns)), cell_index).alias("_indexes")
     cells = [f"get(cells, _indexes[{place}])" for place in range(len(columns))]
-    return split_records(files, *keep, indexes).selectExpr(*keep, *cells).toDF(*keep, *columns)
+    return split_records(files, *keep, indexes, spread_large=spread_large).selectExpr(*keep, *cells).toDF(*keep, *columns)

@@ -6,6 +6,7 @@ from tallyhouse.audits.deliveries import RAGGED_RECORDS, csv_ragged_record_quara
 from tallyhouse.plans.csv_folders import export_csv_folder, ingest_csv_folder
 from tallyhouse.plans.ingest import REFUSED_FILES, ingest_csv_exports
 from tallyhouse.schemas import CHALLENGES, EVENTS, FOLDERS, GRANTS, RAW_TABLES
+from tallyhouse.session import session_settings
 from tallyhouse.sources.csv_files import UnusableCsvError
 from tallyhouse.sources.deliveries import pack_deliveries
 from tallyhouse.sources.warehouse import Layer
@@ -51,6 +52,19 @@ def test_ragged_records_are_quarantined_with_all_their_cells(spark, tmp_path, wa
     assert_same_rows(kept, [(["short"],), (["long", "f3", None, "more"],)])
 
 
+def test_a_large_file_is_loaded_whole_by_several_tasks(spark, tmp_path, warehouse):
+    lines = [f"f{number},{'title ' * 100}{',surplus' if number == 7_000 else ''}" for number in range(1, 10_001)]
+    files = [delivered(FOLDERS, "\n".join(["_id,title", *lines])), delivered(FOLDERS, "_id\nf0", export_id=2)]
+    folder = snapshot(tmp_path, files)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        ingest_csv_exports(spark, folder, warehouse)
+
+    stored = warehouse.read(Layer.RAW, FOLDERS.name)
+    assert_same_rows(stored.select("_id"), [(f"f{number}",) for number in range(10_001)])
+    assert max(row["count"] for row in stored.groupBy("_metadata.file_name").count().collect()) < 2_000
+    assert_same_rows(csv_ragged_record_quarantine(spark, folder), [(1, 7_000, "folder", 2, 3, "f7000")])
+
+
 def test_dropped_files_are_packed_for_the_delivery_jobs(spark, tmp_path):
     for path, content in {f"7/{GRANTS.file_path}": "_id\ng1\ng2\n", "12/Event/notes 100%.txt": "é"}.items():
         (tmp_path / "drops" / path).parent.mkdir(parents=True)
