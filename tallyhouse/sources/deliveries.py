@@ -120,4 +120,5 @@ def read_columns(
     """
     indexes = F.transform(F.lit(list(columns)), cell_index).alias("_indexes")
     cells = [f"get(cells, _indexes[{place}])" for place in range(len(columns))]
-    return split_records(files, *keep, indexes, spread_large=spread_large).selectExpr(*keep, *cells).toDF(*keep, *columns)
+    records = split_records(files, *keep, indexes, spread_large=spread_large)
+    return records.selectExpr(*keep, *cells).toDF(*keep, *columns)
