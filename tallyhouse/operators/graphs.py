@@ -10,25 +10,26 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.columns import known, stack
 from tallyhouse.operators.joins import splittable_join
-from tallyhouse.sources.scratch import Scratch, materialize
+from tallyhouse.sources.scratch import Scratch, in_few_files, materialize
 
 # This many PageRank steps run as one query before they are stored, which cuts the lineage.
 _STEPS_PER_TABLE = 5
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, keep_in: Scratch | None = None) -> DataFrame:
     """For the undirected links between `a` and `b`, each `node` with `component`, the smallest node connected to it.
 
     Nodes that are themselves the smallest of their component are not listed. This is the alternating algorithm of
     Kiveris et al., "Connected Components in MapReduce and Beyond" (2014): the number of links never grows, and a long
-    chain takes a logarithmic number of iterations.
+    chain takes a logarithmic number of iterations. The result is stored in `keep_in`, or else in a folder of its own.
     """
     with Scratch(links.sparkSession, "components") as scratch:
         directed = links.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
-        edges = scratch.keep(directed.where(F.col("high") != F.col("low")).distinct())
+        edges = scratch.keep(in_few_files(directed.where(F.col("high") != F.col("low")).distinct()))
         while not _is_star_forest(edges):
-            edges = scratch.keep(_small_star(_large_star(edges)))
-        return materialize(edges.select(F.col("high").alias("node"), F.col("low").alias("component")), "components")
+            edges = scratch.keep(in_few_files(_small_star(_large_star(edges))))
+        components = edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
+        return keep_in.keep(components) if keep_in else materialize(components, "components")
 
 
 def _edge(high: str, low: str) -> Column:

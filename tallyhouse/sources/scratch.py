@@ -48,6 +48,11 @@ class Scratch:
         storage.delete(path, True)
 
 
+def in_few_files(rows: DataFrame) -> DataFrame:
+    """At most two partitions for each core, for storing a table that is far smaller than shuffles are sized for."""
+    return rows.coalesce(2 * rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Store rows that a lazily evaluated result goes on reading after its job has returned."""
     return Scratch(rows.sparkSession, label).keep(rows)
