@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.commerce import sum_or_zero
-from tallyhouse.functions.csv_text import data_records
+from tallyhouse.functions.csv_text import record_count
 from tallyhouse.operators.columns import stack
 from tallyhouse.schemas import RAW_TABLES
 from tallyhouse.sources.deliveries import (
@@ -33,7 +33,7 @@ def export_delivery_audit(spark: SparkSession, source: str) -> DataFrame:
     delivered = inspect_files(files).select(
         *path,
         "file_state",
-        F.when(is_loadable(), F.size(data_records(F.col("content")))).cast("bigint").alias("record_count"),
+        F.when(is_loadable(), record_count(F.col("content"))).cast("bigint").alias("record_count"),
     )
     catalogue = [
         F.struct(F.lit(table.folder_name), F.lit(table.file_name), F.lit(name)) for name, table in RAW_TABLES.items()
@@ -73,13 +73,13 @@ def csv_ragged_record_quarantine(spark: SparkSession, source: str, target: Targe
     loadable = inspect_files(read_deliveries(spark, source)).where(is_loadable())
     ragged = (
         split_records(loadable, "file_id", "table_name", "header")
-        .where(F.col("cell_count") != F.size("header"))
+        .where(F.size("cells") != F.size("header"))
         .select(
             "file_id",
             "record_number",
             "table_name",
             F.size("header").alias("header_cells"),
-            F.col("cell_count").alias("record_cells"),
+            F.size("cells").alias("record_cells"),
             F.get("cells", cell_index(F.lit("_id"))).alias("record_id"),
             "header",
             "cells",

@@ -7,9 +7,15 @@ All quantifiers are possessive: matching takes linear time and no stack, however
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The column of a raw table that keeps the cells under uncatalogued header names, as a JSON list. It is null if there
+# are none. So no delivery can change a table's columns, however many names it brings.
+EXTRA_CELLS = "_extra_cells"
+
 # Quotes count only at the start of a cell. A doubled quote reads as two quoted runs in a row.
 _CELL = r'(?:"[^"]*+")*+(?:[^,\r\n]++|\r(?!\n))*+'
 _OPEN_CELL = r'(?:"[^"]*+")*+"[^"]*+\z'
@@ -29,9 +35,9 @@ def data_records(content: Column) -> Column:
     return F.filter(F.regexp_extract_all(content, F.lit(_RECORD), 0), lambda _, index: index > 0)
 
 
-def quote_count(line: Column) -> Column:
-    """The number of double quotes in a line."""
-    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+def record_count(content: Column) -> Column:
+    """The number of records after the header, in a file that has one."""
+    return F.regexp_count(content, F.lit(_RECORD)) - 1
 
 
 def ends_in_open_cell(line: Column) -> Column:
@@ -52,6 +58,37 @@ def cell_value(cell: Column) -> Column:
     return F.when(~cell.isin("", '""'), F.when(is_quoted, inside_quotes).otherwise(cell))
 
 
+def cell_values(record: Column) -> Column:
+    """The text that each cell of a record stands for."""
+    return F.transform(split_cells(record), cell_value)
+
+
 def column_names(header: Column) -> Column:
     """The names in a header record, in lower case and untrimmed."""
     return F.transform(split_cells(header), lambda cell: F.lower(F.coalesce(cell_value(cell), F.lit(""))))
+
+
+def cell_layout(header: Column, columns: Sequence[str]) -> Column:
+    """Where a file has each of the `columns`, and the names and places of its others. Worked out once for a file."""
+    places = F.transform(F.lit(list(columns)), lambda column: (F.array_position(header, column) - 1).cast("int"))
+    named = F.transform(header, lambda name, place: F.struct(name.alias("name"), place.alias("place")))
+    others = F.filter(named, lambda cell: ~cell["name"].isin(*columns))
+    return F.struct(places.alias("places"), others.alias("others"))
+
+
+def named_cells(columns: Sequence[str]) -> list[Column]:
+    """A record's `cells` as the `columns` and `EXTRA_CELLS`, by its file's `layout`.
+
+    A column is null where the header lacks it or the record is too short. Cells beyond the header are dropped.
+    """
+    own = [F.expr(f"get(cells, layout.places[{number}])").alias(name) for number, name in enumerate(columns)]
+    others = F.transform(
+        "layout.others", lambda cell: F.struct(cell["name"].alias("name"), F.get("cells", cell["place"]).alias("value"))
+    )
+    listed = F.nullif(F.to_json(F.filter(others, lambda cell: cell["value"].isNotNull())), F.lit("[]"))
+    return [*own, F.when(F.size("layout.others") > 0, listed).alias(EXTRA_CELLS)]
+
+
+def extra_cells() -> Column:
+    """`EXTRA_CELLS` as an array of `name` and `value`."""
+    return F.coalesce(F.from_json(EXTRA_CELLS, "array<struct<name: string, value: string>>"), F.array())

@@ -9,49 +9,38 @@ import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallyhouse.operators.columns import conform, stack
+from tallyhouse.plans.ingest import table_sizes
 from tallyhouse.schemas import EVENTS, RAW_TABLES, RawTable
 from tallyhouse.session import run_together
-from tallyhouse.sources.csv_files import LARGEST_UNSPLIT_FILE, read_csv, write_csv
-from tallyhouse.sources.scratch import Scratch, new_scratch_dir
+from tallyhouse.sources.csv_files import read_csv, write_csv
+from tallyhouse.sources.scratch import Scratch, materialize
 from tallyhouse.sources.warehouse import Layer, Source, Target, Warehouse, open_target, read_raw
 
 log = logging.getLogger(__name__)
 
 
-def load_csv_folder(folder: str, warehouse: Warehouse, split_above: int = LARGEST_UNSPLIT_FILE) -> dict[str, DataFrame]:
+def load_csv_folder(folder: str, warehouse: Warehouse) -> dict[str, DataFrame]:
     """Replace the seven raw tables with the catalogued files under `folder`, and return the tables as stored.
 
-    All headers are checked first, so an export with a missing or unusable file leaves every table as it was. A table
-    gets its catalogued columns and any other that its file has.
+    All files are checked first, so an export with a missing or unusable one leaves every table as it was. A table
+    gets its catalogued columns, and `EXTRA_CELLS` for all others.
     """
     spark = warehouse.spark
 
     def open_file(table: RawTable, scratch: Scratch) -> DataFrame:
-        records = read_csv(spark, f"{folder}/{table.file_path}", split_above, scratch)
+        records = read_csv(spark, f"{folder}/{table.file_path}", list(table.columns), scratch)
         log.info("schema of %s: %s", table.file_path, records.schema.simpleString())
-        return conform(records, dict.fromkeys(table.columns, "string"))
+        return records
 
     with Scratch(spark, "csv-lines") as scratch:
         files = run_together(spark, {name: partial(open_file, table, scratch) for name, table in RAW_TABLES.items()})
         return run_together(spark, {name: partial(warehouse.replace, Layer.RAW, name, files[name]) for name in files})
 
 
-def ingest_csv_folder(
-    spark: SparkSession, source: str, target: Target = None, split_above: int = LARGEST_UNSPLIT_FILE
-) -> DataFrame:
-    """Replace the seven raw tables with the CSV files of a folder, and return each table's columns and size.
-
-    Files of more than `split_above` bytes are read by many tasks at once.
-    """
-    return stack(
-        rows.select(
-            F.lit(name).alias("table_name"), F.lit(rows.columns).alias("columns"), F.count("*").alias("record_count")
-        )
-        for name, rows in load_csv_folder(source, open_target(spark, target), split_above).items()
-    )
+def ingest_csv_folder(spark: SparkSession, source: str, target: Target = None) -> DataFrame:
+    """Replace the seven raw tables with the CSV files of a folder, and count their records, ids and filled cells."""
+    return table_sizes(load_csv_folder(source, open_target(spark, target)))
 
 
 def export_table(spark: SparkSession, source: Source, folder: str, table: RawTable) -> str:
@@ -72,4 +61,6 @@ def csv_table_roundtrip(spark: SparkSession, source: Source, folder: str | None
 
     Events hold the most awkward text of the platform. All of it survives, except that an empty string becomes null.
     """
-    return read_csv(spark, export_table(spark, source, folder or new_scratch_dir(spark, "csv-export"), EVENTS))
+    with Scratch(spark, "csv-roundtrip") as scratch:
+        exported = export_table(spark, source, folder or scratch.new_location(), EVENTS)
+        return materialize(read_csv(spark, exported, list(EVENTS.columns), scratch).select(*EVENTS.columns), "events")

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.columns import quoted, stack
+from tallyhouse.functions.csv_text import extra_cells
+from tallyhouse.operators.columns import stack
 from tallyhouse.schemas import RAW_TABLES
 from tallyhouse.session import run_together
-from tallyhouse.sources.deliveries import inspect_files, is_large, is_loadable, read_columns, read_deliveries
+from tallyhouse.sources.deliveries import inspect_files, is_loadable, read_columns, read_deliveries
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.warehouse import Layer, Target, open_target
 
@@ -21,32 +22,25 @@ log = logging.getLogger(__name__)
 # The audit table that lists the files that were not loaded, and why.
 REFUSED_FILES = "refused_files"
 
-# More distinct column names than this mean that files came without a header and their first records are taken for one.
-MAX_COLUMN_NAMES = 5_000
-
 type TableWriter = Callable[[Layer, str, DataFrame], DataFrame]
 
 
 def load_raw_tables(files: DataFrame, write: TableWriter, tags: Sequence[str] = ()) -> dict[str, DataFrame]:
     """Write the records of all loadable files to the seven raw tables, and return those as stored.
 
-    A table gets its catalogued columns and any other that one of its files has. `tags` names columns of `files` to
-    copy to each record. Files that can't be loaded are listed in the audit table `REFUSED_FILES`.
+    A table gets its catalogued columns, and `EXTRA_CELLS` for all others. `tags` names columns of `files` to copy to
+    each record. Files that can't be loaded are listed in the audit table `REFUSED_FILES`.
 
     The files are first sorted into one scratch folder per table, without a shuffle, so that their text is not scanned
     once for each of the seven tables.
     """
     spark = files.sparkSession
     with Scratch(spark, "ingest") as scratch:
-        inspected = scratch.keep(inspect_files(files).withColumn("is_large", is_large()), "table_name", "is_large")
-        loadable = inspected.where(is_loadable())
-        columns = _table_columns(loadable)
-        any_large = not loadable.where("is_large").isEmpty()
+        inspected = scratch.keep(inspect_files(files), "table_name", "is_large")
 
         def load(table: str) -> DataFrame:
-            own_files = loadable.where(F.col("table_name") == table)
-            records = read_columns(own_files, columns[table], tags, spread_large=any_large)
-            records = records.toDF(*tags, *_storable_names(columns[table], tags))
+            own_files = inspected.where(is_loadable() & (F.col("table_name") == table))
+            records = read_columns(own_files, list(RAW_TABLES[table].columns), tags)
             log.info("schema of raw.%s: %s", table, records.schema.simpleString())
             return write(Layer.RAW, table, records)
 
@@ -55,26 +49,6 @@ def load_raw_tables(files: DataFrame, write: TableWriter, tags: Sequence[str] =
     return {table: stored[table] for table in RAW_TABLES}
 
 
-def _table_columns(loadable: DataFrame) -> dict[str, list[str]]:
-    names = loadable.select("table_name", F.explode("header")).distinct().limit(MAX_COLUMN_NAMES + 1).collect()
-    if len(names) > MAX_COLUMN_NAMES:
-        raise ValueError(f"the delivered headers hold over {MAX_COLUMN_NAMES} column names; see export_schema_drift")
-    columns = {name: list(table.columns) for name, table in RAW_TABLES.items()}
-    for table, column in sorted(names):
-        if column not in columns[table]:
-            columns[table].append(column)
-    return columns
-
-
-def _storable_names(columns: Sequence[str], tags: Sequence[str]) -> list[str]:
-    """Put underscores before a header name that is empty or that a tag has taken."""
-
-    def free_name(name: str) -> str:
-        return free_name(f"_{name}") if name in columns or name in tags else name
-
-    return [free_name(name) if not name or name in tags else name for name in columns]
-
-
 def _report_refused(inspected: DataFrame, write: TableWriter) -> DataFrame:
     refused = inspected.where(~is_loadable()).select("file_id", "export_id", "folder_name", "file_name", "file_state")
     stored = write(Layer.AUDIT, REFUSED_FILES, refused.distinct())
@@ -88,11 +62,31 @@ def table_cells(table: str, rows: DataFrame) -> DataFrame:
 
     Null cells are left out, except that of `_id`, which stands for the record itself.
     """
-    cells = F.inline(F.arrays_zip(F.lit(rows.columns), F.array(*map(quoted, rows.columns))))
+    columns = list(RAW_TABLES[table].columns)
+    catalogued = F.arrays_zip(F.lit(columns).alias("name"), F.array(*columns).alias("value"))
+    cells = F.inline(F.concat(catalogued, extra_cells()))
     listed = rows.select(F.lit(table), "_id", cells).toDF("table_name", "record_id", "column_name", "cell_value")
     return listed.where(F.col("cell_value").isNotNull() | (F.col("column_name") == "_id"))
 
 
+def table_sizes(tables: Mapping[str, DataFrame], *by: str) -> DataFrame:
+    """The records, distinct ids and filled cells of each raw table that has any, for each value of the columns `by`."""
+
+    def records(table: str) -> DataFrame:
+        filled = F.size(F.array_compact(F.array(*RAW_TABLES[table].columns))) + F.size(extra_cells())
+        return tables[table].select(*by, F.lit(table).alias("table_name"), "_id", filled.alias("filled"))
+
+    return (
+        stack(map(records, tables))
+        .groupBy(*by, "table_name")
+        .agg(
+            F.count("*").alias("record_count"),
+            F.count_distinct("_id").alias("distinct_ids"),
+            F.sum("filled").alias("filled_cells"),
+        )
+    )
+
+
 def ingest_csv_exports(spark: SparkSession, source: str, target: Target = None) -> DataFrame:
     """Replace the seven raw tables with the records of all delivered files, and return the stored cells."""
     stored = load_raw_tables(read_deliveries(spark, source), open_target(spark, target).replace)

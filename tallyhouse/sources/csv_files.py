@@ -1,27 +1,30 @@
-"""Whole tables as CSV files in the platform's delivery format."""
+"""Whole tables as CSV files in the platform's delivery format.
+
+Spark's CSV reader gives a whole file to one task when cells may hold line breaks. So files are read as plain lines,
+which Spark does split, and the lines are put together into records. There is one reader for files of every size.
+"""
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from tallyhouse.functions.csv_text import column_names, ends_in_open_cell, quote_count
+from tallyhouse.functions.csv_text import cell_layout, cell_values, column_names, ends_in_open_cell, named_cells
+from tallyhouse.operators.joins import splittable_join
 from tallyhouse.sources import filesystem
 from tallyhouse.sources.scratch import Scratch
 
 # The delivery format: quotes are doubled within quoted cells, and white space is part of the text.
 _DIALECT = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
-# Splitting a file takes several times the work, so up to this size, a few minutes' worth, a single task reads it.
-LARGEST_UNSPLIT_FILE = 4 * 2**30
+# A stretch of a file begins either outside or inside a quoted cell. Arrays of two values hold one for each case.
+_OUTSIDE, _INSIDE = 0, 1
 
 
 class UnusableCsvError(ValueError):
-    """A CSV file is missing or empty, or its header doesn't give each column a name of its own."""
+    """A CSV file is missing or empty, repeats a name in its header, or ends inside a quoted cell."""
 
 
 def write_csv(rows: DataFrame, folder: str, records_per_file: int = 1_000_000) -> None:
@@ -29,99 +32,107 @@ def write_csv(rows: DataFrame, folder: str, records_per_file: int = 1_000_000) -
     rows.write.options(**_DIALECT, header=True, maxRecordsPerFile=records_per_file).csv(folder, mode="overwrite")
 
 
-def read_csv(
-    spark: SparkSession, location: str, split_above: int = LARGEST_UNSPLIT_FILE, scratch: Scratch | None = None
-) -> DataFrame:
-    """Read a file, or a folder of files with one same header, as an all-text table with lower-case column names.
+def read_csv(spark: SparkSession, location: str, columns: Sequence[str], scratch: Scratch) -> DataFrame:
+    """Read a file, or a folder of files that each have their own header, as the text columns of `named_cells`.
 
-    Short records are padded with nulls and surplus cells are dropped. A file with another header than the rest is an
-    error, not a misread. Spark's reader gives each file to one task, since a line break may lie inside quotes, so
-    files of more than `split_above` bytes are cut into records by many tasks instead. That takes a copy of their
-    lines, which is kept in `scratch` if one is given.
-    """
-    largest = _largest_file(spark, location)
-    names = _header(spark, location)
-    schema = StructType([StructField(name, StringType()) for name in names])
-    if largest <= split_above:
-        return spark.read.options(**_DIALECT, header=True, multiLine=True, enforceSchema=False).csv(location, schema)
-
-    other_header = F.raise_error(F.concat("file", F.lit(f" doesn't have the header {','.join(names)}")))
-    is_data = F.when(~F.col("is_header"), True).when(column_names(F.col("text")) != F.lit(names), other_header)
-    cells = F.from_csv("text", schema.toDDL(), _DIALECT)
-    records = _read_records(spark, location, scratch or Scratch(spark, "csv-lines"))
-    return records.where(is_data).select(cells.alias("cells")).select("cells.*")
-
-
-def _read_records(spark: SparkSession, location: str, scratch: Scratch) -> DataFrame:
-    """The `text` of each record with its `file` and whether it `is_header`, using as many tasks as the size calls for.
-
-    The files are read as plain lines, which Spark does split. A line with an odd number of quotes crosses into or out
-    of a quoted cell, so a record that spans lines reaches from one such line to the next. The crossings are counted
-    within each block of a file, on top of the totals of the blocks before it. The lines are stored first, because
-    the size of the blocks follows the size of the cluster and could differ between two reads.
+    Header names count in lower case, and one that is empty becomes ``_c<position>``. Lines end in LF or CRLF, in any
+    mix, and a quote is special only at the start of a cell. Unusable files are refused before this returns. The
+    result reads a copy of the lines in `scratch`.
     """
-    lines = scratch.keep(
-        spark.read.text(location, lineSep="\n").select(
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("line"),
-            F.col("value").alias("text"),
-            (quote_count(F.col("value")) % 2 == 1).alias("crosses"),
-        )
-    )
-    so_far = Window.partitionBy("file", "block").orderBy("line").rowsBetween(Window.unboundedPreceding, 0)
-    is_blank = F.col("text").isin("", "\r")
-    counted = lines.join(_earlier_crossings(lines), ["file", "block"]).withColumns(
-        {
-            "crossings": F.col("earlier") + F.count_if("crosses").over(so_far),
-            "is_header": (F.col("block") == 0) & (F.count_if(~is_blank).over(so_far) == 1),
-        }
-    )
+    if not filesystem.exists(spark, location):
+        raise UnusableCsvError(f"{location} is missing")
+    lines = scratch.keep(_read_lines(spark, location))
+    blocks = scratch.keep(_block_starts(lines))
+    opening = _records(lines, blocks.where("earlier_records = 0"), F.col("record") == 0)
+    headers = scratch.keep(opening.select("file", _header_names(F.col("text")).alias("header")))
+    _refuse_unusable(location, blocks, headers)
+
+    layouts = headers.select("file", cell_layout(F.col("header"), columns).alias("layout"))
+    records = _records(lines, splittable_join(blocks, layouts, ["file"], "inner"), F.col("record") > 0, "layout")
+    return records.select("layout", cell_values(F.col("text")).alias("cells")).select(named_cells(columns))
 
-    is_whole = ~F.col("crosses") & (F.col("crossings") % 2 == 0)
-    whole = counted.where(is_whole & ~is_blank).select("file", "text", "is_header")
-    records = whole.unionByName(_join_lines(counted.where(~is_whole)))
-    return records.withColumn("text", F.regexp_replace("text", r"\r\z", ""))
 
+def _with_quoting(stretches: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """Chain each stretch's `step`, its state at the end by that at its start, into the states `before` and `after` it.
 
-def _earlier_crossings(lines: DataFrame) -> DataFrame:
-    """For each block, the crossings in the blocks before it. A file that would end inside quotes is an error."""
-    of_file = Window.partitionBy("file")
-    earlier = F.sum("own").over(of_file.orderBy("block")) - F.col("own")
-    unbalanced = F.raise_error(F.concat("file", F.lit(" has unbalanced quotes")))
+    A step either keeps the state, flips it, or ends in one state whatever it began in. So the state is that after the
+    last step of the third kind, flipped once for each flip since.
+    """
+    step, flipped = F.col("step"), F.col("flipped")
+    settled = F.last(F.when(step[_OUTSIDE] == step[_INSIDE], step[_OUTSIDE].bitwiseXOR(flipped)), ignorenulls=True)
+    after = [F.coalesce(settled.over(in_order), F.lit(start)).bitwiseXOR(flipped) for start in (_OUTSIDE, _INSIDE)]
     return (
-        lines.groupBy("file", "block")
-        .agg(F.count_if("crosses").alias("own"))
-        .withColumn("earlier", F.when(F.sum("own").over(of_file) % 2 == 0, earlier).otherwise(unbalanced))
-        .drop("own")
+        stretches.withColumn("flipped", (F.count_if(step[_OUTSIDE] > step[_INSIDE]).over(in_order) % 2).cast("int"))
+        .withColumn("after", F.array(*after))
+        .withColumn("before", F.coalesce(F.lag("after").over(in_order), F.lit([_OUTSIDE, _INSIDE])))
+        .drop("step", "flipped")
     )
 
 
-def _join_lines(lines: DataFrame) -> DataFrame:
-    """Put together the records that span lines. A stray quote would swallow the records after it, so it is an error."""
-    is_stray = F.col("crosses") & (F.col("crossings") % 2 == 1) & ~ends_in_open_cell(F.col("text"))
-    stray_quote = F.raise_error(F.concat("file", F.lit(" has a quote in an unquoted cell: "), "text"))
-    line = F.struct("block", "line", F.when(is_stray, stray_quote).otherwise(F.col("text")).alias("text"))
-    return (
-        lines.groupBy("file", F.ceil(F.col("crossings") / 2))
-        .agg(F.sort_array(F.collect_list(line)).alias("lines"), F.bool_or("is_header").alias("is_header"))
-        .select("file", F.array_join("lines.text", "\n").alias("text"), "is_header")
+def _read_lines(spark: SparkSession, location: str) -> DataFrame:
+    """Each line with the quoting `before` and `after` it and the records `ended` so far, counted within its block."""
+    text = F.col("value")
+    ends_open = [ends_in_open_cell(line).cast("int") for line in (text, F.concat(F.lit('"'), text))]
+    lines = spark.read.text(location, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"),
+        text.alias("text"),
+        F.when(text.contains('"'), F.array(*ends_open)).otherwise(F.lit([_OUTSIDE, _INSIDE])).alias("step"),
+    )
+    in_block = Window.partitionBy("file", "block").orderBy("line")
+    ended = [F.count_if((F.col("after")[start] == _OUTSIDE) & ~_is_blank()) for start in (_OUTSIDE, _INSIDE)]
+    return _with_quoting(lines, in_block).withColumn("ended", F.array(*(count.over(in_block) for count in ended)))
+
+
+def _is_blank() -> Column:
+    return F.col("text").isin("", "\r")
+
+
+def _block_starts(lines: DataFrame) -> DataFrame:
+    """For each block, the quoting at its `start` and the `earlier_records` of its file. One row stands for a block."""
+    last_lines = lines.groupBy("file", "block").agg(F.max(F.struct("line", "after", "ended")).alias("last"))
+    in_file = Window.partitionBy("file").orderBy("block")
+    start = F.col("before")[_OUTSIDE]
+    own_records = F.col("last.ended")[start]
+    return _with_quoting(last_lines.withColumn("step", F.col("last.after")), in_file).select(
+        "file",
+        "block",
+        start.alias("start"),
+        (F.sum(own_records).over(in_file) - own_records).alias("earlier_records"),
+        (F.lead("block").over(in_file).isNull() & (F.col("after")[_OUTSIDE] == _INSIDE)).alias("is_cut_off"),
     )
 
 
-def _largest_file(spark: SparkSession, location: str) -> int:
-    if not filesystem.exists(spark, location):
-        raise UnusableCsvError(f"{location} is missing")
-    return spark.read.load(location, "binaryFile").agg(F.max("length")).first()[0] or 0
-
-
-def _header(spark: SparkSession, location: str) -> Sequence[str]:
-    first_record = spark.read.options(**_DIALECT, multiLine=True).csv(location).first()
-    if not first_record:
-        raise UnusableCsvError(f"{location} is empty")
-    if not all(first_record):
-        raise UnusableCsvError(f"{location} has a column without a name")
-    names = [name.lower() for name in first_record]
-    if repeated := [name for name, count in Counter(names).items() if count > 1]:
-        raise UnusableCsvError(f"the header of {location} repeats {', '.join(repeated)}")
-    return names
+def _records(lines: DataFrame, blocks: DataFrame, wanted: Column, *keep: str) -> DataFrame:
+    """The `text` of the records whose number `record` is wanted. Only those that span lines are grouped."""
+    start = F.col("start")
+    begins, ends = F.col("before")[start] == _OUTSIDE, F.col("after")[start] == _OUTSIDE
+    placed = (
+        lines.join(blocks, ["file", "block"])
+        .withColumn("record", F.col("earlier_records") + F.col("ended")[start] - ends.cast("int"))
+        .where(wanted & ~(begins & _is_blank()))
+    )
+    spanning = (
+        placed.where(~(begins & ends))
+        .groupBy("file", *keep, "record")
+        .agg(F.sort_array(F.collect_list(F.struct("block", "line", "text"))).alias("lines"))
+        .select("file", *keep, F.array_join("lines.text", "\n").alias("text"))
+    )
+    records = placed.where(begins & ends).select(*spanning.columns).unionByName(spanning)
+    text = F.col("text")
+    return records.withColumn("text", F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text))
+
+
+def _header_names(header: Column) -> Column:
+    names = column_names(header)
+    return F.transform(names, lambda name, place: F.when(name == "", F.format_string("_c%d", place)).otherwise(name))
+
+
+def _refuse_unusable(location: str, blocks: DataFrame, headers: DataFrame) -> None:
+    names = headers.select("file", F.explode("header").alias("name")).groupBy("file", "name").count()
+    repeats = names.select(F.when(F.col("count") > 1, F.format_string("the header of %s repeats %s", "file", "name")))
+    cut_off = blocks.where("is_cut_off").select(F.format_string("%s has unbalanced quotes", "file"))
+    findings, complaint = repeats.union(cut_off).toDF("complaint").agg(F.count("*"), F.min("complaint")).first()
+    if complaint or not findings:
+        raise UnusableCsvError(complaint or f"{location} is empty")

@@ -5,10 +5,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 from enum import StrEnum
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.csv_text import cell_value, column_names, data_records, header_record, split_cells
+from tallyhouse.functions.csv_text import (
+    cell_layout,
+    cell_values,
+    column_names,
+    data_records,
+    header_record,
+    named_cells,
+)
+from tallyhouse.operators.columns import stack
 from tallyhouse.schemas import DELIVERIES, DELIVERY_SCHEMA, RAW_TABLES, RawTable
 from tallyhouse.session import apply_time_settings
 
@@ -35,16 +44,21 @@ def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 def pack_deliveries(spark: SparkSession, source: str, folder: str) -> DataFrame:
     """Replace the table of deliveries in `folder` with the files ``<source>/<export id>/<folder>/<file>``.
 
-    Each file becomes one row, so this is for files of moderate size. Spark passes over files of zero bytes.
+    Each file becomes one row, so this is for files of moderate size. Spark lists files of zero bytes but doesn't read
+    them, so they are added from the listing, as delivered now.
     """
-    export_id, folder_name, file_name = (F.split_part("path", F.lit("/"), F.lit(place)) for place in (-3, -2, -1))
-    files = spark.read.load(f"{source}/[0-9]*/*/*", "binaryFile").select(
+    found = spark.read.load(f"{source}/[0-9]*/*/*", "binaryFile")
+    path = F.url_decode(F.replace(F.substring_index("uri", "/", -3), F.lit("+"), F.lit("%2B"))).alias("path")
+    filled = found.withColumn("uri", F.col("_metadata.file_path")).select(path, "modificationTime", "content")
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(found.inputFiles(), pa.string())})).select(path)
+    export_id, folder_name, file_name = (F.split_part("path", F.lit("/"), F.lit(place)) for place in (1, 2, 3))
+    files = stack([filled, listed.join(filled.select("path"), "path", "left_anti")]).select(
         F.monotonically_increasing_id().alias("file_id"),
         export_id.cast("bigint").alias("export_id"),
         folder_name.alias("folder_name"),
         file_name.alias("file_name"),
-        F.col("modificationTime").alias("delivered_at"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
+        F.coalesce("modificationTime", F.current_timestamp()).alias("delivered_at"),
+        F.coalesce(F.make_valid_utf8(F.col("content").cast("string")), F.lit("")).alias("content"),
     )
     files.write.parquet(f"{folder}/{DELIVERIES}.parquet", mode="overwrite")
     return read_deliveries(spark, folder)
@@ -60,13 +74,8 @@ def is_loadable() -> Column:
     return F.col("file_state") == FileState.OK
 
 
-def is_large() -> Column:
-    """The file would keep a single task busy for too long."""
-    return F.octet_length("content") > _LARGE_FILE
-
-
 def inspect_files(files: DataFrame) -> DataFrame:
-    """Add each file's `table_name`, its `header` as a list of lower-case names, and its `file_state`."""
+    """Add each file's `table_name`, its `header` as a list of lower-case names, its `file_state` and `is_large`."""
     table_name = F.coalesce(*(F.when(is_file_of(table), name) for name, table in RAW_TABLES.items()))
     state = (
         F.when(F.col("table_name").isNull(), FileState.UNEXPECTED)
@@ -78,32 +87,25 @@ def inspect_files(files: DataFrame) -> DataFrame:
     return (
         files.withColumn("_header_record", F.explode(F.array(header_record(F.col("content")))))
         .withColumns({"table_name": table_name, "header": column_names(F.col("_header_record"))})
-        .withColumn("file_state", state)
+        .withColumns({"file_state": state, "is_large": F.octet_length("content") > _LARGE_FILE})
         .drop("_header_record")
     )
 
 
-def split_records(files: DataFrame, *keep: Column | str, spread_large: bool = False) -> DataFrame:
-    """One row per record: the file's `keep` columns, `record_number` from 1, `cell_count` and all its `cells`.
+def split_records(files: DataFrame, *keep: Column | str) -> DataFrame:
+    """One row per record of inspected files: the file's `keep` columns, `record_number` from 1 and all its `cells`.
 
-    With `spread_large`, the records of large files, and only those, are shuffled before they are cut into cells.
-    Telling them from the others takes a second read of `files`.
+    The records of large files, and only those, are dealt out to all tasks before they are cut into cells.
     """
-    per_file = files.select(*keep, "content")
-    kept = per_file.columns[:-1]
+    per_file = files.select(*keep, "is_large", "content")
+    kept = per_file.columns[:-2]
     each_record = F.posexplode(data_records(F.col("content"))).alias("_index", "_record")
-    if spread_large:
-        spread = per_file.where(is_large()).select(*kept, each_record).repartition("_index")
-        records = per_file.where(~is_large()).select(*kept, each_record).unionByName(spread)
-    else:
-        records = per_file.select(*kept, each_record)
-    cells = split_cells(F.col("_record"))
-    return records.select(
-        *kept,
-        (F.col("_index").cast("bigint") + 1).alias("record_number"),
-        F.size(cells).alias("cell_count"),
-        F.transform(cells, cell_value).alias("cells"),
-    )
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = per_file.where("is_large").select(*kept, each_record).repartition(tasks, "_index")
+    records = per_file.where("NOT is_large").select(*kept, each_record).unionByName(spread)
+    # As a generator, the split stays behind the shuffle even if a filter on the cells follows.
+    cells = F.explode(F.array(cell_values(F.col("_record")))).alias("cells")
+    return records.select(*kept, (F.col("_index").cast("bigint") + 1).alias("record_number"), cells)
 
 
 def cell_index(column: Column) -> Column:
@@ -111,14 +113,7 @@ def cell_index(column: Column) -> Column:
     return (F.array_position("header", column) - 1).cast("int")
 
 
-def read_columns(
-    files: DataFrame, columns: Sequence[str], keep: Sequence[str] = (), *, spread_large: bool = True
-) -> DataFrame:
-    """The records of inspected files as text columns, each file read by its own header.
-
-    A column is null where the header lacks it or the record is too short. Surplus cells are dropped.
-    """
-    indexes = F.transform(F.lit(list(columns)), cell_index).alias("_indexes")
-    cells = [f"get(cells, _indexes[{place}])" for place in range(len(columns))]
-    records = split_records(files, *keep, indexes, spread_large=spread_large)
-    return records.selectExpr(*keep, *cells).toDF(*keep, *columns)
+def read_columns(files: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """The records of inspected files as `named_cells`, each file read by its own header."""
+    records = split_records(files, *keep, cell_layout(F.col("header"), columns).alias("layout"))
+    return records.select(*keep, *named_cells(columns))

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType
 
-from tallyhouse.operators.columns import quoted, row_digest, stack
-from tallyhouse.plans.ingest import load_raw_tables
+from tallyhouse.operators.columns import row_digest
+from tallyhouse.plans.ingest import load_raw_tables, table_sizes
 from tallyhouse.plans.reports import enrich_transactions, reported_products
 from tallyhouse.plans.staging import clean_transactions
 from tallyhouse.schemas import RAW_TABLES, TRANSACTIONS
@@ -26,7 +26,7 @@ def start_export_ingest(runner: StreamRunner, files: DataFrame) -> StreamingQuer
     """Add the records of arriving files to the seven raw tables, each tagged with its `export_id`.
 
     Files that can't be loaded are listed in the audit layer and don't stop the stream. Each batch has a folder of its
-    own in every table, which a replay overwrites, so no record is loaded twice.
+    own in every table, which a replay replaces, so no record is loaded twice.
     """
 
     def load(batch: DataFrame, batch_id: int) -> None:
@@ -37,22 +37,7 @@ def start_export_ingest(runner: StreamRunner, files: DataFrame) -> StreamingQuer
 
 def loaded_exports(tables: Tables) -> DataFrame:
     """What `start_export_ingest` has stored: records, distinct ids and filled cells per export and table."""
-
-    def records(table: str) -> DataFrame:
-        rows = tables.read(Layer.RAW, table)
-        cells = F.array(*(quoted(name) for name in rows.columns if name != "export_id"))
-        filled = F.size(F.array_compact(cells))
-        return rows.select("export_id", F.lit(table).alias("table_name"), "_id", filled.alias("filled"))
-
-    return (
-        stack(map(records, RAW_TABLES))
-        .groupBy("export_id", "table_name")
-        .agg(
-            F.count("*").alias("record_count"),
-            F.count_distinct("_id").alias("distinct_ids"),
-            F.sum("filled").alias("filled_cells"),
-        )
-    )
+    return table_sizes({name: tables.read(Layer.RAW, name) for name in RAW_TABLES}, "export_id")
 
 
 def start_transaction_staging(runner: StreamRunner, raw_transactions: DataFrame) -> StreamingQuery:

@@ -7,9 +7,10 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.csv_text import cell_value, column_names, data_records, header_record, split_cells
+from tallyhouse.functions.csv_text import EXTRA_CELLS, cell_values, column_names, data_records, header_record
 from tallyhouse.session import session_settings
-from tallyhouse.sources.csv_files import LARGEST_UNSPLIT_FILE, UnusableCsvError, read_csv, write_csv
+from tallyhouse.sources.csv_files import UnusableCsvError, read_csv, write_csv
+from tallyhouse.sources.scratch import Scratch
 from tests.support import assert_same_rows, evaluate, frame
 
 EDGE_CASES = '\n_id,Title,amount\n1,"a ""q"" b",5\n2,"two\n\nlines",\n\n3,short\n4, x\\ ,6,more\n"",,""\n#5,"[1,2]",7'
@@ -22,7 +23,8 @@ EDGE_ROWS = [
     ("#5", "[1,2]", "7"),
 ]
 
-both_readers = pytest.mark.parametrize("split_above", [LARGEST_UNSPLIT_FILE, 0], ids=["whole", "split"])
+# The whole file in one block, or cut every few bytes.
+BLOCK_SIZES = ["128m", "7"]
 
 
 def awkward_rows(seed, count, alphabet='ab,,""\n\\ #é\U0001f600'):
@@ -40,7 +42,7 @@ def as_csv(rows, **dialect):
 
 
 def cells_of(content):
-    return F.transform(data_records(content), lambda record: F.transform(split_cells(record), cell_value))
+    return F.transform(data_records(content), cell_values)
 
 
 def csv_file(folder, content, name="table.csv"):
@@ -65,50 +67,60 @@ def test_header_names_are_lower_case_and_untrimmed(spark):
     assert evaluate(spark, lambda content: column_names(header_record(content)), headers) == headers
 
 
-@both_readers
-def test_files_are_padded_cut_and_otherwise_unchanged(spark, tmp_path, split_above):
-    table = read_csv(spark, csv_file(tmp_path, EDGE_CASES), split_above)
-    assert table.dtypes == [("_id", "string"), ("title", "string"), ("amount", "string")]
-    assert_same_rows(table, EDGE_ROWS)
+def read(spark, location, columns="abc", block_size="128m"):
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": block_size}):
+        return read_csv(spark, str(location), list(columns), Scratch(spark, "test"))
 
 
-@both_readers
-def test_a_written_table_reads_back_exactly(spark, tmp_path, split_above):
+@pytest.mark.parametrize("block_size", BLOCK_SIZES)
+def test_files_are_padded_cut_and_otherwise_unchanged(spark, tmp_path, block_size):
+    table = read(spark, csv_file(tmp_path, "\n" * 20 + EDGE_CASES), ["_id", "title", "amount"], block_size)
+    assert table.dtypes == [(name, "string") for name in ("_id", "title", "amount", EXTRA_CELLS)]
+    assert_same_rows(table, [(*row, None) for row in EDGE_ROWS])
+
+
+def test_a_written_table_reads_back_exactly(spark, tmp_path):
     rows = awkward_rows(1, 300)
     write_csv(frame(spark, "a string, b string, c string", rows), str(tmp_path / "table"), 100)
-    assert_same_rows(read_csv(spark, str(tmp_path / "table"), split_above), rows)
+    assert_same_rows(read(spark, tmp_path / "table").drop(EXTRA_CELLS), rows)
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_records_survive_being_cut_into_blocks(spark, tmp_path, line_end):
     rows = [*awkward_rows(2, 150), ["spans", "many\n" * 600, "blocks"], *awkward_rows(3, 150)]
     location = csv_file(tmp_path, "\ufeff" + as_csv(rows, lineterminator=line_end))
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
-        assert spark.read.text(location).rdd.getNumPartitions() > 20
-        assert_same_rows(read_csv(spark, location, split_above=0), rows)
-
-
-@pytest.mark.parametrize(
-    ("content", "complaint"),
-    [('a,b\n1,"open\n2,x\n', "unbalanced quotes"), ('a,b\n1,5" disk\n2,x\n3,8" disk\n', "quote in an unquoted cell")],
-)
-def test_stray_quotes_stop_the_split_reader(spark, tmp_path, content, complaint):
-    with pytest.raises(Exception, match=complaint):
-        read_csv(spark, csv_file(tmp_path, content), split_above=0).collect()
-
-
-@both_readers
-def test_parts_with_different_headers_are_an_error(spark, tmp_path, split_above):
-    csv_file(tmp_path, "a,b\n1,2\n", "one.csv")
-    csv_file(tmp_path, "b,a\n2,1\n", "two.csv")
-    with pytest.raises(Exception, match="header"):
-        read_csv(spark, str(tmp_path), split_above).collect()
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        table = read(spark, location, block_size="700").drop(EXTRA_CELLS)
+        assert_same_rows(table, rows)
+        assert table.select(F.spark_partition_id()).distinct().count() >= 8
+
+
+@pytest.mark.parametrize("block_size", BLOCK_SIZES)
+def test_mixed_line_ends_and_stray_quotes_read_the_same_in_blocks_of_any_size(spark, tmp_path, block_size):
+    files = {
+        "a,b\r\n1,2\n3,4\r\n": [("1", "2"), ("3", "4")],
+        "a,b\n5,6\r\n7,8\n": [("5", "6"), ("7", "8")],
+        'a,b\r\n"x\r\ny",9\r\n': [("x\r\ny", "9")],
+        'a,b\n1,5" disk\n2,x\n3,8" disk\n': [("1", '5" disk'), ("2", "x"), ("3", '8" disk')],
+        'a,b\n3" nail,"one\n4,two\n"\n"\n",2" pin\nz': [('3" nail', "one\n4,two\n"), ("\n", '2" pin'), ("z", None)],
+    }
+    for number, content in enumerate(files):
+        csv_file(tmp_path, content, f"{number}.csv")
+    table = read(spark, tmp_path, "ab", block_size)
+    assert_same_rows(table, [(*row, None) for rows in files.values() for row in rows])
+
+
+def test_each_part_is_read_by_its_own_header_and_other_cells_are_kept(spark, tmp_path):
+    for name, content in {"one": "a,b\n1,2\n", "two": "B,a\n4,3\n", "three": ',a,"x\ny",,\n0,5,z,,\n'}.items():
+        csv_file(tmp_path, content, f"{name}.csv")
+    others = '[{"name":"_c0","value":"0"},{"name":"x\\ny","value":"z"}]'
+    assert_same_rows(read(spark, tmp_path, "ab"), [("1", "2", None), ("3", "4", None), ("5", None, others)])
 
 
 @pytest.mark.parametrize(
     ("content", "complaint"),
-    [("a,A,b\n1,2,3\n", "repeats a"), ("a,,b\n", "without a name"), ("\n\n", "is empty"), ("", "is empty")],
+    [("a,A,b\n1,2,3\n", "repeats a"), ('a,b\n1,"open\n2,x\n', "unbalanced"), ("\n\n", "is empty"), ("", "is empty")],
 )
-def test_unusable_headers_are_refused(spark, tmp_path, content, complaint):
+def test_unusable_files_are_refused_before_a_record_is_returned(spark, tmp_path, content, complaint):
     with pytest.raises(UnusableCsvError, match=complaint):
-        read_csv(spark, csv_file(tmp_path, content))
+        read(spark, csv_file(tmp_path, content))

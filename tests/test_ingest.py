@@ -1,12 +1,14 @@
 """Loading the raw layer, from a table of delivered files and from a folder of CSV files."""
 
+from itertools import batched
+
 import pytest
 
 from tallyhouse.audits.deliveries import RAGGED_RECORDS, csv_ragged_record_quarantine, export_delivery_audit
+from tallyhouse.functions.csv_text import EXTRA_CELLS
 from tallyhouse.plans.csv_folders import export_csv_folder, ingest_csv_folder
 from tallyhouse.plans.ingest import REFUSED_FILES, ingest_csv_exports
 from tallyhouse.schemas import CHALLENGES, EVENTS, FOLDERS, GRANTS, RAW_TABLES
-from tallyhouse.session import session_settings
 from tallyhouse.sources.csv_files import UnusableCsvError
 from tallyhouse.sources.deliveries import pack_deliveries
 from tallyhouse.sources.warehouse import Layer
@@ -34,16 +36,23 @@ def test_each_file_is_read_by_its_own_header_and_replaces_earlier_content(spark,
             ("challenge", "c3", "_id", "c3"),
             ("challenge", "c3", "title", "Three"),
             ("challenge", "c3", "odd.`name`", "x"),
-            ("challenge", "c3", "_", "y"),
+            ("challenge", "c3", "", "y"),
             ("challenge", None, "_id", None),
         ],
     )
-    assert warehouse.read(Layer.RAW, GRANTS.name).columns == list(GRANTS.columns)
+    assert warehouse.read(Layer.RAW, GRANTS.name).columns == [*GRANTS.columns, EXTRA_CELLS]
     refused = warehouse.read(Layer.AUDIT, REFUSED_FILES).select("file_id", "file_state")
     assert_same_rows(refused, [(3, "BAD_HEADER"), (4, "EMPTY"), (5, "UNEXPECTED")])
     assert "refused 1 BAD_HEADER file(s)" in caplog.text
 
 
+def test_any_number_of_headerless_files_is_loaded_with_all_cells(spark, tmp_path):
+    cells = [(f"first {file} {place}", f"second {file} {place}") for file in range(300) for place in range(20)]
+    files = [delivered(FOLDERS, "\n".join(map(",".join, zip(*own, strict=True)))) for own in batched(cells, 20)]
+    loaded = ingest_csv_exports(spark, snapshot(tmp_path, files))
+    assert_same_rows(loaded.select("column_name", "cell_value"), cells + [("_id", None)] * 300)
+
+
 def test_ragged_records_are_quarantined_with_all_their_cells(spark, tmp_path, warehouse):
     files = [delivered(FOLDERS, 'title,_ID\n"a,\nb",f1\n\nshort\nlong,f3,,more\n')]
     listed = csv_ragged_record_quarantine(spark, snapshot(tmp_path, files), warehouse)
@@ -53,20 +62,22 @@ def test_ragged_records_are_quarantined_with_all_their_cells(spark, tmp_path, wa
 
 
 def test_a_large_file_is_loaded_whole_by_several_tasks(spark, tmp_path, warehouse):
-    lines = [f"f{number},{'title ' * 100}{',surplus' if number == 7_000 else ''}" for number in range(1, 10_001)]
+    lines = [f"f{number},{'title ' * 100}{',surplus' if number % 10 == 0 else ''}" for number in range(1, 10_001)]
     files = [delivered(FOLDERS, "\n".join(["_id,title", *lines])), delivered(FOLDERS, "_id\nf0", export_id=2)]
     folder = snapshot(tmp_path, files)
-    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        ingest_csv_exports(spark, folder, warehouse)
+    ingest_csv_exports(spark, folder, warehouse)
 
     stored = warehouse.read(Layer.RAW, FOLDERS.name)
     assert_same_rows(stored.select("_id"), [(f"f{number}",) for number in range(10_001)])
     assert max(row["count"] for row in stored.groupBy("_metadata.file_name").count().collect()) < 2_000
-    assert_same_rows(csv_ragged_record_quarantine(spark, folder), [(1, 7_000, "folder", 2, 3, "f7000")])
+    ragged = csv_ragged_record_quarantine(spark, folder)
+    assert_same_rows(ragged, [(1, number, "folder", 2, 3, f"f{number}") for number in range(10, 10_001, 10)])
+    assert max(row["count"] for row in ragged.groupBy("_metadata.file_name").count().collect()) < 200
 
 
 def test_dropped_files_are_packed_for_the_delivery_jobs(spark, tmp_path):
-    for path, content in {f"7/{GRANTS.file_path}": "_id\ng1\ng2\n", "12/Event/notes 100%.txt": "é"}.items():
+    dropped = {f"7/{GRANTS.file_path}": "_id\ng1\ng2\n", "12/Event/notes 100%.txt": "é", f"7/{EVENTS.file_path}": ""}
+    for path, content in dropped.items():
         (tmp_path / "drops" / path).parent.mkdir(parents=True)
         (tmp_path / "drops" / path).write_text(content, encoding="utf-8")
     pack_deliveries(spark, str(tmp_path / "drops"), str(tmp_path))
@@ -75,6 +86,7 @@ def test_dropped_files_are_packed_for_the_delivery_jobs(spark, tmp_path):
         export_delivery_audit(spark, str(tmp_path)).where("file_state <> 'MISSING'"),
         [
             (7, GRANTS.folder_name, GRANTS.file_name, GRANTS.name, "OK", 2),
+            (7, EVENTS.folder_name, EVENTS.file_name, EVENTS.name, "EMPTY", None),
             (12, "Event", "notes 100%.txt", None, "UNEXPECTED", None),
         ],
     )
@@ -85,18 +97,24 @@ def test_an_exported_folder_ingests_to_the_same_tables(spark, tmp_path, warehous
     sizes = ingest_csv_folder(spark, str(tmp_path / "export"), warehouse)
 
     sources = {name: messy_tables()[table.source_name] for name, table in RAW_TABLES.items()}
-    assert_same_rows(sizes, [(name, list(rows[0]), len(rows)) for name, rows in sources.items()])
+    assert_same_rows(sizes.select("table_name", "record_count"), [(name, len(rows)) for name, rows in sources.items()])
     for name, rows in sources.items():
-        assert_same_rows(warehouse.read(Layer.RAW, name), [[cell or None for cell in row.values()] for row in rows])
+        stored = warehouse.read(Layer.RAW, name).drop(EXTRA_CELLS)
+        assert stored.columns == list(rows[0])
+        assert_same_rows(stored, [[cell or None for cell in row.values()] for row in rows])
 
 
-def test_an_incomplete_folder_leaves_every_table_as_it_was(spark, tmp_path, warehouse):
+@pytest.mark.parametrize(("parts", "complaint"), [([], "Access.csv is missing"), (["_id", "_id,_ID"], "repeats _id")])
+def test_an_unusable_folder_leaves_every_table_as_it_was(spark, tmp_path, warehouse, parts, complaint):
     warehouse.replace(Layer.RAW, CHALLENGES.name, frame(spark, "_id string", [("earlier",)]))
     for table in RAW_TABLES.values():
         if table is not GRANTS:
             (tmp_path / table.folder_name).mkdir(exist_ok=True)
             (tmp_path / table.file_path).write_text("_id\nnew\n")
+    for number, header in enumerate(parts):
+        (tmp_path / GRANTS.file_path).mkdir(exist_ok=True)
+        (tmp_path / GRANTS.file_path / f"part-{number}.csv").write_text(header)
 
-    with pytest.raises(UnusableCsvError, match="Folder Access.csv is missing"):
+    with pytest.raises(UnusableCsvError, match=complaint):
         ingest_csv_folder(spark, str(tmp_path), warehouse)
     assert_same_rows(warehouse.read(Layer.RAW, CHALLENGES.name), [("earlier",)])
