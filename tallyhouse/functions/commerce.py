@@ -8,6 +8,18 @@ from pyspark.sql import functions as F
 SUCCESS = "Success"
 FAILED = "Failed"
 
+# Which exported version of a transaction is the latest: the greatest in these columns, with null lowest. Ties are
+# broken by content, so the outcome never depends on the order of arrival.
+VERSION_ORDER = (
+    "updatedat",
+    "status",
+    "amount_paid",
+    "transactioncreatedat",
+    "learnerobjectid",
+    "entityobjectid",
+    "purchasetype",
+)
+
 
 def is_success() -> Column:
     """The transaction went through. Free checkouts and refunds do so too."""

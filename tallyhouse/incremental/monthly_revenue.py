@@ -25,7 +25,7 @@ def apply_revenue_increment(warehouse: FileWarehouse, transactions: DataFrame, l
     """Add staged transactions to the stored summary, and return the summary.
 
     `change_kind` marks each month and product type as NEW, RESTATED or UNCHANGED by the latest increment. Sums can't
-    tell a repeated increment from a new one, so each has a `label`, which is committed together with the summary.
+    tell a repeated increment from a new one, so each has a `label`, which is recorded with the summary.
     """
     table = warehouse.keyed(Layer.REPORT, RESTATED_REVENUE, list(MONTHLY_REVENUE.keys))
     if table.has_applied(label):
@@ -33,7 +33,8 @@ def apply_revenue_increment(warehouse: FileWarehouse, transactions: DataFrame, l
         return table.read()
 
     added = MONTHLY_REVENUE.of(transactions)
-    earlier = table.read_like(added).withColumn("previous_transactions", F.col("total_transactions"))
+    stored = table.read().select(*added.columns) if table.exists() else added.limit(0)
+    earlier = stored.withColumn("previous_transactions", F.col("total_transactions"))
     merged = (
         stack([earlier, added])
         .groupBy(*MONTHLY_REVENUE.keys)
@@ -45,7 +46,7 @@ def apply_revenue_increment(warehouse: FileWarehouse, transactions: DataFrame, l
     previous = F.col("previous_transactions")
     kind = F.when(previous == 0, "NEW").when(previous < F.col("total_transactions"), "RESTATED").otherwise("UNCHANGED")
     summary = with_revenue_percent(merged).select(*added.columns, "revenue_percent", previous)
-    table.replace(summary.withColumn("change_kind", kind), label=label)
+    table.upsert(summary.withColumn("change_kind", kind), label=label)
     return table.read()
 
 

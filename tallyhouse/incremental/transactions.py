@@ -5,45 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.columns import known, stack
-from tallyhouse.operators.ranks import greatest_per_key
+from tallyhouse.functions.commerce import VERSION_ORDER
+from tallyhouse.operators.columns import known
 from tallyhouse.plans.staging import clean_transactions
 from tallyhouse.schemas import TRANSACTIONS
+from tallyhouse.sources.keyed_table import by_hash
 from tallyhouse.sources.warehouse import FileWarehouse, Layer, Target, open_file_target, read_raw
 
 # The staging table with one row per transaction, and the audit table of raw rows that can't be merged.
 LATEST_TRANSACTIONS = "latest_transactions"
 TRANSACTIONS_WITHOUT_ID = "transactions_without_id"
 
-# Which version wins: the greatest in these columns, with null lowest. Every stored column takes part, so the outcome
-# never depends on the order of arrival.
-_PRECEDENCE = [
-    "updatedat",
-    "status",
-    "amount_paid",
-    "transactioncreatedat",
-    "learnerobjectid",
-    "entityobjectid",
-    "purchasetype",
-]
-
 
 def merge_transactions(warehouse: FileWarehouse, increment: DataFrame, increment_id: int) -> DataFrame:
     """Merge an increment of raw transaction rows into `LATEST_TRANSACTIONS`, and return that table.
 
-    Only new ids, and versions that beat the stored one, are written. Rows without an id go to
+    Only the partitions that hold the increment's ids are read and written. Rows without an id go to
     `TRANSACTIONS_WITHOUT_ID`. Increments may come in any order, and applying one again changes neither table.
     """
     warehouse.add_batch(Layer.AUDIT, TRANSACTIONS_WITHOUT_ID, increment.where(~known("_id")), increment_id)
 
     key = ["transaction_id"]
-    table = warehouse.keyed(Layer.STAGING, LATEST_TRANSACTIONS, key)
-    offered = clean_transactions(increment.where(known("_id"))).select(F.col("_id").alias(*key), *_PRECEDENCE)
-    # Keeping just the offered ids as the table is read spares a small increment from shuffling all of it.
-    rivals = table.read_like(offered).join(offered.select(*key).distinct(), key, "left_semi")
-    versions = stack([offered, rivals.withColumn("is_stored", F.lit(True))])
-    winners = greatest_per_key(versions, key, [*_PRECEDENCE, "is_stored"])
-    table.upsert(winners.where(~known("is_stored")).drop("is_stored"))
+    table = warehouse.keyed(Layer.STAGING, LATEST_TRANSACTIONS, key, by_hash(warehouse.spark, *key))
+    offered = clean_transactions(increment.where(known("_id"))).select(F.col("_id").alias(*key), *VERSION_ORDER)
+    table.upsert(offered, prefer=VERSION_ORDER)
     return table.read()
 
 

@@ -15,6 +15,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.commerce import sum_or_zero
+from tallyhouse.operators.columns import stack
 from tallyhouse.plans.staging import open_source
 from tallyhouse.session import run_together
 from tallyhouse.sources.warehouse import CatalogWarehouse, Layer, Source, Tables, Target, open_target
@@ -116,6 +118,9 @@ VIEWS = {
     ),
 }
 
+_ACTION_COUNTS = ("total_transactions", "free_challenges_joined", "total_product_actions")
+_AMOUNTS = ("total_amount_spent", "total_revenue")
+
 
 def with_revenue_percent(monthly_revenue: DataFrame) -> DataFrame:
     """Add each row's share of the revenue of all months together to the result of `MONTHLY_REVENUE`."""
@@ -135,6 +140,23 @@ def publish_views(spark: SparkSession, target: Target) -> None:
         run_together(spark, {name: partial(warehouse.replace, Layer.REPORT, name, views[name]) for name in views})
 
 
+def view_totals(spark: SparkSession) -> DataFrame:
+    """What each of the session's four views shows now: its rows, the actions it counts and the money it adds up."""
+
+    def totals(name: str) -> DataFrame:
+        view = spark.table(name)
+        actions = next(column for column in view.columns if column in _ACTION_COUNTS)
+        amount = next((column for column in view.columns if column in _AMOUNTS), F.lit(None).cast("double"))
+        return view.select(
+            F.lit(name).alias("view_name"),
+            F.count("*").alias("row_count"),
+            sum_or_zero(actions).alias("action_total"),
+            F.sum(amount).alias("amount_total"),
+        )
+
+    return stack(map(totals, VIEWS))
+
+
 def _define(spark: SparkSession, source: Source, name: str) -> DataFrame:
     return open_source(spark, source).define_view(name, VIEWS[name])
 

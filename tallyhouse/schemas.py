@@ -235,5 +235,13 @@ DELIVERY_SCHEMA = (
     "file_id bigint, export_id bigint, folder_name string, file_name string, delivered_at timestamp, content string"
 )
 
+# Further saved versions of the challenges' prices, which come as a table of their own.
+CHALLENGE_VERSIONS = "challenge_versions"
+_VERSIONED = ("_id", "updatedat", "currency", "pricetype", "amount", "suggestedamount", "minamount")
+
 # The schema of everything that the platform sends, by the name it has there.
-SOURCE_SCHEMAS = {DELIVERIES: DELIVERY_SCHEMA} | {table.source_name: table.schema for table in RAW_TABLES.values()}
+SOURCE_SCHEMAS = {
+    DELIVERIES: DELIVERY_SCHEMA,
+    CHALLENGE_VERSIONS: StructType([CHALLENGES.schema[name] for name in _VERSIONED]),
+    **{table.source_name: table.schema for table in RAW_TABLES.values()},
+}

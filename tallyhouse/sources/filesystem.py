@@ -9,6 +9,9 @@ from typing import Any
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# The option under which Spark leaves a file ``_SUCCESS`` in a folder once it has committed a whole write.
+LEAVE_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and path that a location stands for."""
@@ -28,17 +31,15 @@ def size(spark: SparkSession, location: str) -> int:
     return storage.getContentSummary(path).getLength()
 
 
-def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """The names of the files and folders that lie directly in a folder."""
-    storage, path = locate(spark, folder)
-    return [status.getPath().getName() for status in storage.listStatus(path)]
+def matches(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that a glob pattern matches, in name order."""
+    storage, path = locate(spark, pattern)
+    return [status.getPath().toString() for status in storage.globStatus(path) or ()]
 
 
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The last path, in name order, that a glob pattern matches."""
-    storage, path = locate(spark, pattern)
-    matches = storage.globStatus(path)
-    return matches[len(matches) - 1].getPath().toString() if matches else None
+    return max(matches(spark, pattern), default=None)
 
 
 def read_json(spark: SparkSession, location: str) -> Any:
@@ -72,3 +73,16 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     storage.mkdirs(target_path.getParent())
     if not storage.rename(locate(spark, source)[1], target_path):
         raise OSError(f"could not move {source} to {target}")
+
+
+def swap_in(spark: SparkSession, source: str, target: str, aside: str) -> None:
+    """Move a folder to `target`, and whatever was there to `aside`. If that fails, the earlier folder is put back."""
+    was_taken = exists(spark, target)
+    if was_taken:
+        move(spark, target, aside)
+    try:
+        move(spark, source, target)
+    except BaseException:
+        if was_taken:
+            move(spark, aside, target)
+        raise

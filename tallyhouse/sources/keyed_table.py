@@ -1,152 +1,117 @@
-"""Upserts on plain Parquet, for clusters without a table format that has MERGE."""
+"""Upserts into a plain partitioned Parquet table, through Spark's dynamic partition overwrite."""
 
 from __future__ import annotations
 
 import hashlib
-import uuid
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass, replace
-from typing import Any
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.operators.columns import stack
 from tallyhouse.operators.ranks import greatest_per_key
 from tallyhouse.sources import filesystem
+from tallyhouse.sources.scratch import Scratch
 
-# A new full copy is due once the changes have grown to this share of the old one.
-_FULL_COPY_SHARE = 0.25
+PART = "part"
 
 
-@dataclass(frozen=True)
-class Commit:
-    """One version of a keyed table: the folders of its last full copy and of the changes since."""
+def by_hash(spark: SparkSession, column: str) -> str:
+    """A partition expression that deals a key into as many partitions as a shuffle has."""
+    return f"pmod(xxhash64({column}), {spark.conf.get('spark.sql.shuffle.partitions')})"
 
-    version: int
-    keys: list[str]
-    schema: dict[str, Any]
-    full_copy: str
-    changes: list[str]
+
+def by_period(column: str, period: str = "day") -> str:
+    """A partition expression for a time: the first day of its day, week or month, in days since 1970."""
+    if period not in ("day", "week", "month"):
+        raise ValueError(f"{period!r} is not a day, week or month")
+    return f"unix_date(date(date_trunc('{period}', {column})))"
 
 
 class KeyedTable:
     """A table with one row per key, where null is a key like any other. It has one writer at a time.
 
-    An upsert writes only the changed rows, so its cost follows the increment and not the table. Reading lays the
-    changes over the last full copy. Every `max_changes` upserts the changes are merged, with each other while they are
-    small and else into a new full copy, in order of `cluster_by` so that filters on that column skip most files.
-
-    Data files are never altered, and a change counts from the moment its commit file exists: a writer that dies leaves
-    the table as it was.
+    `partition` is SQL over the keys that gives a whole number. The first write fixes it, together with the columns.
+    An upsert reads and replaces only the partitions that it has rows for, and Spark swaps them in once all are written.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        location: str,
-        keys: Sequence[str],
-        *,
-        cluster_by: str | None = None,
-        max_changes: int = 32,
-    ) -> None:
+    def __init__(self, spark: SparkSession, location: str, keys: Sequence[str] = (), partition: str = "0") -> None:
         self._spark = spark
         self._location = location
         self._keys = list(keys)
-        self._file_order = [cluster_by, *keys] if cluster_by else self._keys
-        self._max_changes = max_changes
+        self._first_partition = partition
+        self._layout_file = f"{location}/_layout.json"
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        commit = latest_commit(self._spark, self._location)
-        if commit is None:
-            raise FileNotFoundError(f"nothing has been written to {self._location}")
-        return read_commit(self._spark, self._location, commit)
-
-    def read_like(self, rows: DataFrame) -> DataFrame:
-        """The current rows in the columns of `rows`, or none if nothing has been written yet."""
-        spark = rows.sparkSession
-        commit = latest_commit(spark, self._location)
-        return read_commit(spark, self._location, commit).select(*rows.columns) if commit else rows.limit(0)
-
-    def has_applied(self, label: str) -> bool:
-        """Whether an upsert with this label has been committed."""
-        return filesystem.last_match(self._spark, f"{self._location}/_commits/*-{_file_safe(label)}.json") is not None
+    def exists(self) -> bool:
+        """Whether a write has begun."""
+        return filesystem.exists(self._spark, self._layout_file)
 
-    def replace(self, rows: DataFrame, *, label: str = "") -> None:
-        """In one step, make `rows` the whole content. Readers never find the table empty or half written."""
-        latest = latest_commit(self._spark, self._location)
-        version = latest.version + 1 if latest else 1
-        self._commit(Commit(version, self._keys, rows.schema.jsonValue(), self._write(rows), []), label)
+    def read(self) -> DataFrame:
+        """All rows."""
+        return self._spark.read.schema(self._schema()).parquet(self._location).drop(PART)
 
-    def upsert(self, rows: DataFrame, *, delete_if: Column | None = None, label: str = "") -> None:
-        """In one step, insert or replace `rows`, which hold no key twice. A row with `delete_if` deletes its key."""
-        is_removed = F.lit(False) if delete_if is None else delete_if.eqNullSafe(True)
-        latest = latest_commit(self._spark, self._location)
-        if latest is None:
-            self.replace(rows.where(~is_removed), label=label)
-            return
+    def read_around(self, keys: DataFrame, like: DataFrame) -> DataFrame:
+        """The rows, in the columns of `like`, of just the partitions that the rows of `keys` would belong to."""
+        if not self.exists():
+            return like.limit(0)
+        parts = [part for (part,) in keys.select(self._partition()).distinct().collect()]
+        return self._read_parts(like.sparkSession, parts).select(*like.columns)
 
-        version = latest.version + 1
-        folder = self._write(rows.withColumns({"_removed": is_removed, "_version": F.lit(version).cast("bigint")}))
-        commit = replace(latest, version=version, changes=[*latest.changes, folder])
-        self._commit(commit if len(commit.changes) < self._max_changes else self._compacted(commit), label)
+    def has_applied(self, label: str) -> bool:
+        """Whether an upsert with this label has been completed."""
+        return filesystem.exists(self._spark, f"{self._record_of(label)}.json")
 
-    def unused_folders(self) -> list[str]:
-        """The data folders that only earlier versions or failed writers used, for a retention job to clear.
+    def upsert(
+        self, rows: DataFrame, *, delete_if: Column | None = None, prefer: Sequence[str] = (), label: str | None = None
+    ) -> None:
+        """Insert `rows`, or let them replace the stored rows of their keys. A row with `delete_if` deletes its key.
 
-        Ask while no writer is running. The table deletes nothing itself: a reader may still be on an old version.
+        With `prefer`, a key may come several times, and the row that is greatest in those columns stays, stored or new.
+        Rows that were computed from this table need a `label`: they are then saved under it first, so that a retry
+        after a crash writes the very same rows.
         """
-        latest = latest_commit(self._spark, self._location)
-        in_use = {"_commits", latest.full_copy, *latest.changes} if latest else {"_commits"}
-        unused = set(filesystem.names_in(self._spark, self._location)) - in_use
-        return [f"{self._location}/{name}" for name in sorted(unused)]
-
-    def _compacted(self, commit: Commit) -> Commit:
-        if sum(map(self._size, commit.changes)) < _FULL_COPY_SHARE * self._size(commit.full_copy):
-            changes = _latest_changes(_read_changes(self._spark, self._location, commit), commit.keys)
-            return replace(commit, changes=[self._write(changes.orderBy(*self._file_order))])
-        rows = read_commit(self._spark, self._location, commit)
-        return replace(commit, full_copy=self._write(rows.orderBy(*self._file_order)), changes=[])
-
-    def _commit(self, commit: Commit, label: str) -> None:
-        name = f"{commit.version:012d}-{_file_safe(label)}.json"
-        filesystem.create_json(self._spark, f"{self._location}/_commits/{name}", asdict(commit))
-
-    def _write(self, rows: DataFrame) -> str:
-        folder = uuid.uuid4().hex
-        rows.write.parquet(f"{self._location}/{folder}")
-        return folder
-
-    def _size(self, folder: str) -> int:
-        return filesystem.size(self._spark, f"{self._location}/{folder}")
-
-
-def latest_commit(spark: SparkSession, location: str) -> Commit | None:
-    """The newest commit of the keyed table at `location`, if there is one."""
-    path = filesystem.last_match(spark, f"{location}/_commits/[0-9]*.json")
-    return Commit(**filesystem.read_json(spark, path)) if path else None
-
-
-def read_commit(spark: SparkSession, location: str, commit: Commit) -> DataFrame:
-    """The rows of a keyed table as of a commit."""
-    full_copy = spark.read.schema(StructType.fromJson(commit.schema)).parquet(f"{location}/{commit.full_copy}")
-    if not commit.changes:
-        return full_copy
-    changes = _read_changes(spark, location, commit)
-    unchanged = full_copy.join(changes, [full_copy[key].eqNullSafe(changes[key]) for key in commit.keys], "left_anti")
-    changed = _latest_changes(changes, commit.keys) if len(commit.changes) > 1 else changes
-    return unchanged.unionByName(changed.where(~F.col("_removed")).select(*full_copy.columns))
-
-
-def _read_changes(spark: SparkSession, location: str, commit: Commit) -> DataFrame:
-    schema = StructType.fromJson(commit.schema).add("_removed", "boolean").add("_version", "long")
-    return spark.read.schema(schema).parquet(*(f"{location}/{folder}" for folder in commit.changes))
-
-
-def _latest_changes(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return greatest_per_key(changes, keys, ["_version"])
-
-
-def _file_safe(label: str) -> str:
-    return hashlib.sha256(label.encode()).hexdigest()[:32]
+        spark = rows.sparkSession
+        if not self.exists():
+            layout = {"partition": self._first_partition, "schema": rows.schema.jsonValue()}
+            filesystem.create_json(spark, self._layout_file, layout)
+        is_removed = F.lit(False) if delete_if is None else delete_if.eqNullSafe(True)
+        changes = rows.withColumns({PART: self._partition(), "_removed": is_removed})
+        if label is None:
+            with Scratch(spark, "upsert") as scratch:
+                self._merge(scratch.keep(changes), prefer)
+        elif not self.has_applied(label):
+            saved = self._record_of(label)
+            if not filesystem.exists(spark, f"{saved}/_SUCCESS"):
+                changes.write.options(**filesystem.LEAVE_MARKER).parquet(saved, mode="overwrite")
+            self._merge(spark.read.schema(changes.schema).parquet(saved), prefer)
+            filesystem.create_json(spark, f"{saved}.json", label)
+
+    def _merge(self, changes: DataFrame, prefer: Sequence[str]) -> None:
+        only_removals = dict(changes.groupBy(PART).agg(F.bool_and("_removed")).collect())
+        versions = stack([changes, self._read_parts(changes.sparkSession, only_removals)])
+        # Stored rows have no `_removed`, and so lose against any change.
+        merged = greatest_per_key(versions, self._keys, [*prefer, "_removed"]).where("_removed IS NOT TRUE")
+        merged = merged.drop("_removed")
+
+        emptied = {part for part, shrinks in only_removals.items() if shrinks}
+        if emptied:
+            emptied -= {part for (part,) in merged.select(PART).distinct().collect()}
+        writer = merged.hint("rebalance", PART).write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self._location, mode="overwrite", partitionBy=PART)
+        for part in emptied:
+            merged.drop(PART).limit(0).write.parquet(f"{self._location}/{PART}={part}", mode="overwrite")
+
+    def _read_parts(self, spark: SparkSession, parts: Collection[int]) -> DataFrame:
+        folders = (f"{self._location}/{PART}={part}" for part in parts)
+        reader = spark.read.schema(self._schema()).option("basePath", self._location)
+        return reader.parquet(*(folder for folder in folders if filesystem.exists(spark, folder)))
+
+    def _partition(self) -> Column:
+        return F.expr(filesystem.read_json(self._spark, self._layout_file)["partition"]).cast("bigint")
+
+    def _schema(self) -> StructType:
+        return StructType.fromJson(filesystem.read_json(self._spark, self._layout_file)["schema"]).add(PART, "long")
+
+    def _record_of(self, label: str) -> str:
+        return f"{self._location}/_applied/{hashlib.sha256(label.encode()).hexdigest()[:32]}"

@@ -6,25 +6,24 @@ Jobs address a table by layer and name and don't know which of the three they ar
 from __future__ import annotations
 
 import logging
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
+from datetime import UTC, datetime
 from enum import StrEnum
 from string import Formatter
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.operators.columns import quoted
 from tallyhouse.schemas import RAW_TABLES, RawTable
 from tallyhouse.session import apply_time_settings
 from tallyhouse.sources import filesystem
-from tallyhouse.sources.keyed_table import KeyedTable, latest_commit, read_commit
-from tallyhouse.sources.scratch import new_scratch_dir
+from tallyhouse.sources.keyed_table import KeyedTable
+from tallyhouse.sources.scratch import Scratch, new_scratch_dir
 
 log = logging.getLogger(__name__)
 
-# What Spark leaves in a table's folder once it has committed a whole write, a stream's output or an added batch.
-_COMMIT_MARKERS = ("_SUCCESS", "_spark_metadata", "batch-*/_SUCCESS")
-_LEAVE_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-
 
 class Layer(StrEnum):
     """A group of tables. Data flows from raw through staging to report; audit holds what was set aside."""
@@ -74,7 +73,7 @@ class RawSnapshot(Tables):
 
     def location(self, table: str) -> str:
         """The file or folder of a raw table."""
-        return f"{self.folder}/{RAW_TABLES[table].source_name}.parquet"
+        return f"{self.folder}/{RAW_TABLES[table].source_name if table in RAW_TABLES else table}.parquet"
 
     def read(self, layer: Layer, table: str) -> DataFrame:
         if layer is not Layer.RAW:
@@ -83,7 +82,11 @@ class RawSnapshot(Tables):
 
 
 class FileWarehouse(Warehouse):
-    """Tables as folders ``<root>/<layer>/<table>``, in a format that stores its schema, such as Parquet or ORC."""
+    """Tables as folders ``<root>/<layer>/<table>``, in a format that stores its schema, such as Parquet or ORC.
+
+    A table's new content is written under ``<root>/_incoming`` and takes its place only once it is complete. The
+    content that it replaces is kept under ``<root>/_replaced``.
+    """
 
     def __init__(self, spark: SparkSession, root: str, storage_format: str = "parquet") -> None:
         if storage_format.lower() in ("csv", "json", "text", "xml"):
@@ -98,28 +101,38 @@ class FileWarehouse(Warehouse):
 
     def read(self, layer: Layer, table: str) -> DataFrame:
         location = self.location(layer, table)
-        if commit := latest_commit(self.spark, location):
-            return read_commit(self.spark, location, commit)
-        if not any(filesystem.last_match(self.spark, f"{location}/{marker}") for marker in _COMMIT_MARKERS):
-            raise UnfinishedTableError(f"{layer}.{table} is missing or not completely written")
-        # Only raw tables take their columns from the data, so only their batches can differ in schema.
-        return self.spark.read.load(
-            location, self.storage_format, recursiveFileLookup=True, mergeSchema=layer is Layer.RAW
-        )
+        if filesystem.last_match(self.spark, location + "/{_SUCCESS,_spark_metadata}"):
+            return self.spark.read.load(location, self.storage_format)
+        if (keyed := KeyedTable(self.spark, location)).exists():
+            return keyed.read()
+        if markers := filesystem.matches(self.spark, f"{location}/batch-*/_SUCCESS"):
+            return self.spark.read.load([marker.removesuffix("/_SUCCESS") for marker in markers], self.storage_format)
+        raise UnfinishedTableError(f"{layer}.{table} is missing or not completely written")
 
     def replace(self, layer: Layer, table: str, rows: DataFrame) -> DataFrame:
         location = self.location(layer, table)
-        rows.write.save(location, self.storage_format, mode="overwrite", **_LEAVE_MARKER)
+        attempt = f"{layer}/{table}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
+        draft = f"{self.root}/_incoming/{attempt}"
+        rows.write.save(draft, self.storage_format, **filesystem.LEAVE_MARKER)
+        filesystem.swap_in(self.spark, draft, location, f"{self.root}/_replaced/{attempt}")
+        self.spark.catalog.refreshByPath(location)
         log.info("replaced %s", location)
         return self.spark.read.load(location, self.storage_format, rows.schema)
 
+    def define_view(self, name: str, query: str) -> DataFrame:
+        """Define or replace a view for this session, as text over folders, so that each use reads the current files."""
+        folders = {table: self.location(Layer.STAGING, table) for table in _tables_in(query)}
+        body = query.format_map({table: f"{self.storage_format}.{quoted(folder)}" for table, folder in folders.items()})
+        self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {body}")
+        return self.spark.table(name)
+
     def add_batch(self, layer: Layer, table: str, rows: DataFrame, batch_id: int) -> DataFrame:
         """Add rows to a table and return them as stored. A batch that is added again replaces its earlier attempt."""
         return self.replace(layer, f"{table}/batch-{batch_id:010d}", rows)
 
-    def keyed(self, layer: Layer, table: str, keys: Sequence[str], cluster_by: str | None = None) -> KeyedTable:
+    def keyed(self, layer: Layer, table: str, keys: Sequence[str], partition: str = "0") -> KeyedTable:
         """Open a table for upserts. `read` gives its current rows, as for any other table."""
-        return KeyedTable(self.spark, self.location(layer, table), keys, cluster_by=cluster_by)
+        return KeyedTable(self.spark, self.location(layer, table), keys, partition)
 
 
 class CatalogWarehouse(Warehouse):
@@ -135,7 +148,9 @@ class CatalogWarehouse(Warehouse):
 
     def replace(self, layer: Layer, table: str, rows: DataFrame) -> DataFrame:
         self._create_schema(layer)
-        rows.write.saveAsTable(self._name(layer, table), self.storage_format, mode="overwrite")
+        # Spark drops the table before it computes the new rows, so they are completed elsewhere first.
+        with Scratch(self.spark, "load") as load_area:
+            load_area.keep(rows).write.saveAsTable(self._name(layer, table), self.storage_format, mode="overwrite")
         log.info("replaced %s", self._name(layer, table))
         return self.read(layer, table)
 

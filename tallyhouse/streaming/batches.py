@@ -4,48 +4,28 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import timedelta
-from functools import reduce
-from itertools import pairwise
-from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.commerce import month_start
-from tallyhouse.functions.values import clip_time
 from tallyhouse.operators.joins import splittable_join
-from tallyhouse.operators.timelines import micros
-
-# A batch's times are covered by this many periods at most, to keep the filter small. Merging periods only widens it.
-_MAX_PERIODS = 8
-
-# A first and a last time, in microseconds.
-type Period = tuple[int, int]
+from tallyhouse.sources.keyed_table import KeyedTable
 
 
 def rows_near(
-    stored: DataFrame, batch: DataFrame, keys: Sequence[str], time: str, *, span: tuple[str, str], margin: timedelta
+    table: KeyedTable,
+    like: DataFrame,
+    stored_time: str,
+    batch: DataFrame,
+    time: str,
+    *,
+    keys: Sequence[str],
+    margin: timedelta,
 ) -> DataFrame:
-    """The stored rows of the batch's keys whose `span`, a start and an end column, may lie within `margin` of a `time`.
+    """The stored rows of the batch's keys, from only the partitions that lie within `margin` of one of its times.
 
-    The filter on the span reaches the Parquet reader, so the cost of a batch doesn't grow with the length of history.
+    The table is partitioned by a period of `stored_time`, and the rows come in the columns of `like`.
     """
-    start, end = map(F.col, span)
-    overlaps = (
-        (end >= F.timestamp_micros(F.lit(first - micros(margin))))
-        & (start <= F.timestamp_micros(F.lit(last + micros(margin))))
-        for first, last in _covering_periods(batch, time)
-    )
-    in_reach = stored.where(reduce(or_, overlaps, F.lit(False)))
-    return splittable_join(in_reach, batch.select(*keys).distinct(), keys, "left_semi")
-
-
-def _covering_periods(batch: DataFrame, time: str) -> list[Period]:
-    """Cover all times with a few periods, leaving out only the widest gaps, such as that after a stray row of 1970."""
-    ticks = F.unix_micros(time)
-    # Clipping bounds the collected rows by the 2,401 months of the accepted time range.
-    by_month = batch.groupBy(month_start(clip_time(F.col(time)))).agg(F.min(ticks), F.max(ticks))
-    months = sorted((first, last) for _, first, last in by_month.collect())
-    by_gap = sorted(range(1, len(months)), key=lambda index: months[index - 1][1] - months[index][0])
-    cuts = sorted({0, *by_gap[: _MAX_PERIODS - 1], len(months)})
-    return [(months[first][0], months[after - 1][1]) for first, after in pairwise(cuts)]
+    days = F.sequence(F.to_date(F.col(time) - margin), F.to_date(F.col(time) + margin))
+    nearby = table.read_around(batch.select(F.explode(days).alias(stored_time)), like)
+    return splittable_join(nearby, batch.select(*keys).distinct(), keys, "left_semi")

@@ -17,6 +17,7 @@ from tallyhouse.functions.commerce import is_payment
 from tallyhouse.operators.columns import known, stack
 from tallyhouse.operators.timelines import as_of_join
 from tallyhouse.plans.staging import clean_enrolments, clean_transactions
+from tallyhouse.sources.keyed_table import by_period
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.warehouse import FileWarehouse, Layer
 from tallyhouse.streaming.batches import rows_near
@@ -32,9 +33,16 @@ _JOINING = [*_PARTICIPANT, "joined_at"]
 
 
 def start_purchase_enrolment_match(
-    runner: StreamRunner, raw_transactions: DataFrame, raw_enrolments: DataFrame, within: timedelta = timedelta(hours=1)
+    runner: StreamRunner,
+    raw_transactions: DataFrame,
+    raw_enrolments: DataFrame,
+    within: timedelta = timedelta(hours=1),
+    period: str = "day",
 ) -> StreamingQuery:
-    """Keep a stored table of challenge payments, each with the first enrolment that followed it `within` the limit."""
+    """Keep a stored table of challenge payments, each with the first enrolment that followed it `within` the limit.
+
+    The stored tables have one partition for each `period`, and a batch revisits only those near its own times.
+    """
     payments = (
         clean_transactions(raw_transactions)
         .where(is_payment() & (F.col("purchasetype") == "CHALLENGE") & known("_id"))
@@ -43,19 +51,17 @@ def start_purchase_enrolment_match(
     )
     enrolments = clean_enrolments(raw_enrolments).select("learnerobjectid", "programobjectid", "joined_date")
     arrivals = stack([payments, enrolments.toDF(*_PARTICIPANT, "time")]).where(known(*_PARTICIPANT, "time"))
-    return runner.for_each_batch(arrivals, PAYMENT_ENROLMENTS, partial(_match_batch, runner.warehouse, within))
+    return runner.for_each_batch(arrivals, PAYMENT_ENROLMENTS, partial(_match_batch, runner.warehouse, within, period))
 
 
-def _match_batch(warehouse: FileWarehouse, within: timedelta, arrivals: DataFrame, _: int) -> None:
+def _match_batch(warehouse: FileWarehouse, within: timedelta, period: str, arrivals: DataFrame, _: int) -> None:
     """Store a batch's joining times, then match its payments and the stored ones that those times could concern.
 
     Both steps only write what follows from all that has arrived, so running them again for a batch changes nothing.
     """
-    joinings = warehouse.keyed(Layer.STAGING, JOINING_TIMES, _JOINING, cluster_by="joined_at")
-    matches = warehouse.keyed(Layer.REPORT, PAYMENT_ENROLMENTS, _PAYMENT, cluster_by="paid_at")
-
-    def near(stored: DataFrame, stored_time: str, batch: DataFrame, time: str) -> DataFrame:
-        return rows_near(stored, batch, _PARTICIPANT, time, span=(stored_time, stored_time), margin=within)
+    joinings = warehouse.keyed(Layer.STAGING, JOINING_TIMES, _JOINING, by_period("joined_at", period))
+    matches = warehouse.keyed(Layer.REPORT, PAYMENT_ENROLMENTS, _PAYMENT, by_period("paid_at", period))
+    near = partial(rows_near, keys=_PARTICIPANT, margin=within)
 
     with Scratch(arrivals.sparkSession, "enrolment-match") as scratch:
         arrivals = scratch.keep(arrivals.distinct())
@@ -63,10 +69,9 @@ def _match_batch(warehouse: FileWarehouse, within: timedelta, arrivals: DataFram
         new_payments = arrivals.where(known("transaction_id")).withColumnRenamed("time", "paid_at")
         joinings.upsert(new_joinings)
 
-        concerned = near(matches.read_like(new_payments), "paid_at", new_joinings, "joined_at")
+        concerned = near(matches, new_payments, "paid_at", new_joinings, "joined_at")
         payments = scratch.keep(stack([new_payments, concerned]).distinct())
-        candidates = near(joinings.read_like(new_joinings), "joined_at", payments, "paid_at")
-        matched = as_of_join(
-            payments, candidates, _PARTICIPANT, "paid_at", "joined_at", within=within, forward=True, same_instant=True
-        )
+        candidates = near(joinings, new_joinings, "joined_at", payments, "paid_at")
+        next_joining = partial(as_of_join, within=within, forward=True, same_instant=True)
+        matched = next_joining(payments, candidates, _PARTICIPANT, "paid_at", "joined_at", scratch)
         matches.upsert(matched.select(*_PAYMENT, "joined_at", known("joined_at").alias("enrolled")))

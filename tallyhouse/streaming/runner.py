@@ -53,9 +53,11 @@ class StreamRunner:
         writer = rows.writeStream.format(self.warehouse.storage_format)
         return self._start(writer.option("path", self.warehouse.location(layer, table)), f"{layer}.{table}")
 
-    def upsert(self, aggregate: DataFrame, layer: Layer, table: str, keys: Sequence[str]) -> StreamingQuery:
+    def upsert(
+        self, aggregate: DataFrame, layer: Layer, table: str, keys: Sequence[str], partition: str
+    ) -> StreamingQuery:
         """Write the groups of a streaming aggregation that each batch changes. A replay writes the same rows."""
-        stored = self.warehouse.keyed(layer, table, keys)
+        stored = self.warehouse.keyed(layer, table, keys, partition)
         return self.for_each_batch(aggregate, f"{layer}.{table}", lambda changed, _: stored.upsert(changed), "update")
 
     def for_each_batch(

@@ -15,34 +15,43 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.commerce import is_failure, is_success
 from tallyhouse.operators.columns import known, stack
+from tallyhouse.operators.joins import splittable_join
 from tallyhouse.operators.timelines import floor_to, micros
 from tallyhouse.plans.staging import clean_transactions
-from tallyhouse.sources.keyed_table import KeyedTable
+from tallyhouse.sources.keyed_table import KeyedTable, by_period
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.warehouse import Layer
-from tallyhouse.streaming.batches import rows_near
 from tallyhouse.streaming.runner import StreamRunner
 
 # The report table of sessions, and its key.
 CHECKOUT_SESSIONS = "checkout_sessions"
 SESSION_KEY = ["learnerobjectid", "session_start"]
 
+# The staging table with one row for each day on which sessions start: the last day that any of them reaches.
+SESSION_REACH = "checkout_session_reach"
+
 _LEARNER = ["learnerobjectid"]
 _SPAN = ("session_start", "session_end")
 _SUMS = ("transactions", "failures", "net_paid")
 
 
 def start_checkout_sessions(
-    runner: StreamRunner, raw_transactions: DataFrame, gap: timedelta = timedelta(minutes=30)
+    runner: StreamRunner, raw_transactions: DataFrame, gap: timedelta = timedelta(minutes=30), period: str = "day"
 ) -> StreamingQuery:
-    """Keep a stored table of checkout sessions current, those that are still open included."""
-    sessions = runner.warehouse.keyed(Layer.REPORT, CHECKOUT_SESSIONS, SESSION_KEY, cluster_by="session_start")
+    """Keep a stored table of checkout sessions current, those that are still open included.
+
+    The table is partitioned by the `period` in which sessions start.
+    """
+    sessions = runner.warehouse.keyed(Layer.REPORT, CHECKOUT_SESSIONS, SESSION_KEY, by_period("session_start", period))
+    reaches = runner.warehouse.keyed(Layer.STAGING, SESSION_REACH, ["first_day"])
     staged = clean_transactions(raw_transactions)
     transactions = staged.select(*_LEARNER, "transactioncreatedat", "status", "amount_paid")
-    return runner.for_each_batch(transactions, CHECKOUT_SESSIONS, partial(add_to_sessions, sessions, gap=gap))
+    return runner.for_each_batch(transactions, CHECKOUT_SESSIONS, partial(add_to_sessions, sessions, reaches, gap=gap))
 
 
-def add_to_sessions(sessions: KeyedTable, transactions: DataFrame, batch_id: int, gap: timedelta) -> None:
+def add_to_sessions(
+    sessions: KeyedTable, reaches: KeyedTable, transactions: DataFrame, batch_id: int, gap: timedelta
+) -> None:
     """Merge one batch of staged transactions into the stored sessions, unless that batch is already in them."""
     label = f"batch {batch_id}"
     if sessions.has_applied(label):
@@ -56,8 +65,22 @@ def add_to_sessions(sessions: KeyedTable, transactions: DataFrame, batch_id: int
     )
     with Scratch(transactions.sparkSession, "sessions") as scratch:
         instants = scratch.keep(instants)
-        nearby = rows_near(sessions.read_like(instants), instants, _LEARNER, "session_start", span=_SPAN, margin=gap)
-        sessions.upsert(_session_changes(nearby, instants, gap), delete_if=~known("session_end"), label=label)
+        changes = scratch.keep(_session_changes(_sessions_near(sessions, reaches, instants, gap), instants, gap))
+        days = changes.select(*map(F.to_date, _SPAN)).toDF("first_day", "last_day")
+        reaches.upsert(days.where(known("last_day")).distinct(), prefer=["last_day"])
+        sessions.upsert(changes, delete_if=~known("session_end"), label=label)
+
+
+def _sessions_near(sessions: KeyedTable, reaches: KeyedTable, instants: DataFrame, gap: timedelta) -> DataFrame:
+    """The sessions of the batch's learners, from only the partitions whose sessions reach the days of the batch."""
+    if not reaches.exists():
+        return instants.limit(0)
+    time = F.col("session_start")
+    days = instants.select(F.explode(F.sequence(F.to_date(time - gap), F.to_date(time + gap))).alias("day")).distinct()
+    covered = reaches.read().withColumn("day", F.explode(F.sequence("first_day", "last_day")))
+    starts = covered.join(days, "day").select(F.col("first_day").alias("session_start"))
+    learners = instants.select(*_LEARNER).distinct()
+    return splittable_join(sessions.read_around(starts, instants), learners, _LEARNER, "left_semi")
 
 
 def _session_changes(stored: DataFrame, arrived: DataFrame, gap: timedelta) -> DataFrame:

@@ -10,6 +10,7 @@ from tallyhouse.functions.commerce import is_decided_attempt, is_failure
 from tallyhouse.operators.columns import known
 from tallyhouse.plans.staging import clean_transactions
 from tallyhouse.plans.views import LEARNER_TRANSACTIONS, MONTHLY_REVENUE, with_revenue_percent
+from tallyhouse.sources.keyed_table import by_hash, by_period
 from tallyhouse.sources.warehouse import Layer
 from tallyhouse.streaming.runner import StreamRunner
 
@@ -22,21 +23,22 @@ PAYMENT_FAILURE_WINDOWS = "payment_failure_windows"
 def start_monthly_contribution(runner: StreamRunner, raw_transactions: DataFrame) -> StreamingQuery:
     """Keep a stored copy of the view `product_contribution_summary` current.
 
-    Any payment changes every group's share, so this small table is replaced after each batch.
+    Any payment changes every group's share, so all rows of this small table are written after each batch.
     """
     stored = runner.warehouse.keyed(Layer.REPORT, MONTHLY_CONTRIBUTION, list(MONTHLY_REVENUE.keys))
 
     def publish(monthly: DataFrame, _: int) -> None:
-        stored.replace(with_revenue_percent(monthly))
+        stored.upsert(with_revenue_percent(monthly))
 
     totals = MONTHLY_REVENUE.of(clean_transactions(raw_transactions))
     return runner.for_each_batch(totals, MONTHLY_CONTRIBUTION, publish, "complete")
 
 
 def start_learner_totals(runner: StreamRunner, raw_transactions: DataFrame) -> StreamingQuery:
-    """Keep a stored copy of the view `learner_transaction_summary` current, writing only the groups a batch touches."""
+    """Keep a stored copy of the view `learner_transaction_summary` current, upserting the groups a batch touches."""
     totals = LEARNER_TRANSACTIONS.of(clean_transactions(raw_transactions))
-    return runner.upsert(totals, Layer.REPORT, LEARNER_TOTALS, list(LEARNER_TRANSACTIONS.keys))
+    partition = by_hash(raw_transactions.sparkSession, "learnerobjectid")
+    return runner.upsert(totals, Layer.REPORT, LEARNER_TOTALS, list(LEARNER_TRANSACTIONS.keys), partition)
 
 
 def failure_windows(transactions: DataFrame, min_attempts: int = 5, alert_rate: float = 0.5) -> DataFrame:
@@ -56,7 +58,10 @@ def failure_windows(transactions: DataFrame, min_attempts: int = 5, alert_rate:
     )
 
 
-def start_payment_failure_windows(runner: StreamRunner, raw_transactions: DataFrame) -> StreamingQuery:
-    """Keep a stored table of `failure_windows` current. A window shows as soon as it has an attempt."""
+def start_payment_failure_windows(
+    runner: StreamRunner, raw_transactions: DataFrame, period: str = "month"
+) -> StreamingQuery:
+    """Keep a stored table of `failure_windows` current in partitions of a `period`, open windows included."""
     windows = failure_windows(clean_transactions(raw_transactions))
-    return runner.upsert(windows, Layer.REPORT, PAYMENT_FAILURE_WINDOWS, ["paymentprovider", "window_start"])
+    keys = ["paymentprovider", "window_start"]
+    return runner.upsert(windows, Layer.REPORT, PAYMENT_FAILURE_WINDOWS, keys, by_period("window_start", period))

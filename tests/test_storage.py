@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.sources import filesystem
-from tallyhouse.sources.keyed_table import KeyedTable, latest_commit
+from tallyhouse.sources.keyed_table import KeyedTable
 from tallyhouse.sources.scratch import Scratch, new_scratch_dir
-from tallyhouse.sources.warehouse import FileWarehouse, Layer, UnfinishedTableError
+from tallyhouse.sources.warehouse import CatalogWarehouse, FileWarehouse, Layer, UnfinishedTableError
 from tests.support import assert_same_rows, frame
 
 
@@ -32,31 +32,55 @@ def test_formats_without_types_are_refused(spark, tmp_path):
         FileWarehouse(spark, str(tmp_path), "csv")
 
 
+def test_a_batch_that_was_never_committed_is_not_read(spark, warehouse):
+    for batch_id in (0, 1):
+        warehouse.add_batch(Layer.AUDIT, "numbers", spark.range(batch_id, batch_id + 1), batch_id)
+    Path(warehouse.location(Layer.AUDIT, "numbers"), "batch-0000000001", "_SUCCESS").unlink()
+    assert_same_rows(warehouse.read(Layer.AUDIT, "numbers"), [(0,)])
+
+
+def test_a_write_that_fails_midway_leaves_the_earlier_rows(spark, warehouse):
+    for tables in (warehouse, CatalogWarehouse(spark, "failing_")):
+        tables.replace(Layer.REPORT, "numbers", spark.range(1))
+        with pytest.raises(Exception, match="planned fault"):
+            tables.replace(Layer.REPORT, "numbers", spark.range(9).where("id < 8 OR raise_error('planned fault')"))
+        assert_same_rows(tables.read(Layer.REPORT, "numbers"), [(0,)])
+
+
 def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path):
     random, expected = Random(1), {}
-    table = KeyedTable(spark, str(tmp_path), ["key"], max_changes=3)
-    for step in range(6):
-        *written, removed = random.sample([None, *"abcde"], 4)
+    table = KeyedTable(spark, str(tmp_path), ["key"], "coalesce(ascii(key) % 4, 0)")
+    for step in range(8):
+        *written, removed = random.sample([None, *"abcde"], 3)
         rows = [(key, step) for key in written]
         table.upsert(frame(spark, "key string, step int", [*rows, (removed, None)]), delete_if=F.isnull("step"))
         expected.pop(removed, None)
         expected.update(rows)
         assert_same_rows(table.read(), expected.items())
-    assert len(latest_commit(spark, str(tmp_path)).changes) == 2
-    assert len(table.unused_folders()) == 4
 
 
-def test_small_changes_are_merged_without_rewriting_the_table(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["id"], max_changes=2)
-    table.replace(spark.range(20_000).withColumn("value", F.xxhash64("id")))
-    first = latest_commit(spark, str(tmp_path))
-    for key in (1, 2):
-        table.upsert(frame(spark, "id long, value long", [(0, key), (key, None)]), delete_if=F.isnull("value"))
+def test_an_upsert_neither_reads_nor_rewrites_the_partitions_that_it_does_not_touch(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], "id % 3")
+    table.upsert(spark.range(6).withColumn("value", F.lit(0)))
+    untouched = {file: file.read_bytes() for file in tmp_path.glob("part=[12]/*.parquet")}
+    for file in untouched:
+        file.write_text("made up for the test: reading this would fail")
+    table.upsert(frame(spark, "id long, value int", [(3, 1), (6, 1)]))
 
-    latest = latest_commit(spark, str(tmp_path))
-    assert (latest.full_copy, len(latest.changes)) == (first.full_copy, 1)
-    assert_same_rows(table.read().where("id < 3"), [(0, 2)])
-    assert table.read().count() == 19_998
+    assert set(tmp_path.glob("part=[12]/*.parquet")) == untouched.keys() and len(untouched) == 2
+    for file, content in untouched.items():
+        file.write_bytes(content)
+    assert_same_rows(table.read(), [(number, int(number in (3, 6))) for number in range(7)])
+
+
+def test_a_labelled_upsert_that_is_retried_after_its_write_counts_once(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    table.upsert(spark.range(1).withColumn("total", F.lit(0)))
+    for _ in range(2):
+        table.upsert(table.read().withColumn("total", F.col("total") + 1), label="add one")
+        (record,) = tmp_path.glob("_applied/*.json")
+        record.unlink()
+    assert_same_rows(table.read(), [(0, 1)])
 
 
 def test_a_failed_upsert_leaves_no_trace(spark, tmp_path):

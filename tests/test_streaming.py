@@ -16,7 +16,7 @@ from tallyhouse.streaming import enrolment_match, loads, sessions, summaries
 from tallyhouse.streaming.runner import StreamRunner, read_feed
 from tests import brute_force
 from tests.messy import messy_deliveries, messy_tables
-from tests.support import assert_matches_sql, assert_same_rows, records, select_rows, snapshot, write_source
+from tests.support import assert_matches_sql, assert_same_rows, delivered, records, select_rows, snapshot, write_source
 
 HOUR = timedelta(hours=1)
 
@@ -62,6 +62,13 @@ def test_delivered_files_are_loaded_exactly_once(warehouse, run_with_crash, mess
     assert warehouse.read(Layer.AUDIT, REFUSED_FILES).count() == 3
 
 
+def test_a_header_of_any_width_does_not_stop_the_stream(warehouse, run_with_crash):
+    line = ",".join(map(str, range(6_000)))
+    files = [[delivered(FOLDERS, content)] for content in (f"{line}\n{line}", "_id\nf1", "_id\nf2")]
+    run_with_crash(loads.start_export_ingest, export_files=files)
+    assert_same_rows(loads.loaded_exports(warehouse), [(1, "folder", 3, 2, 6_002)])
+
+
 def test_staging_drops_repeated_rows_but_keeps_other_spellings(tmp_path, warehouse, run_with_crash, transactions):
     for part, spelling in zip(transactions, ["5", "5.0", "5"], strict=True):
         part.append({**dict.fromkeys(TRANSACTIONS.columns), "amount_paid": spelling})
@@ -142,6 +149,14 @@ def test_a_late_row_joins_two_sessions_into_one(warehouse, run_with_crash):
     )
 
 
+def test_a_session_that_began_days_before_a_batch_is_found_and_extended(warehouse, run_with_crash):
+    times = [datetime(2024, 1, 1) + step * HOUR / 2 for step in range(200)]
+    rows = records("learnerobjectid transactioncreatedat", *(("ann", str(time)) for time in times))
+    run_with_crash(sessions.start_checkout_sessions, raw_transaction=[rows[60:-1], rows[:60], rows[-1:]])
+    stored = warehouse.read(Layer.REPORT, sessions.CHECKOUT_SESSIONS)
+    assert_same_rows(stored, [("ann", times[0], times[-1], 200, 0, 0.0)])
+
+
 def test_payments_meet_their_enrolments_whichever_comes_first(warehouse, run_with_crash, transactions, messy):
     enrolments = in_thirds(messy_tables()[ENROLMENTS.source_name])
     start = enrolment_match.start_purchase_enrolment_match

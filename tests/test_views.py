@@ -1,6 +1,6 @@
 """The dashboard views: what counts as paid and free, and how the views are defined."""
 
-from tallyhouse.plans import views
+from tallyhouse.plans import staging, views
 from tests.support import assert_same_rows, records, rows_of, snapshot
 
 
@@ -50,3 +50,23 @@ def test_only_challenge_rows_with_a_minimum_of_zero_are_free(spark, tmp_path):
     enrolments = records("learnerobjectid programobjectid", ("ann", "p1"), ("ann", "p1"), ("ann", "p2"), ("bo", "p2"))
     folder = snapshot(tmp_path, challenge=challenges, challenge_participants=enrolments)
     assert_same_rows(views.learner_free_product_actions(spark, folder), [("ann", 1, ["B", "b"], None, None)])
+
+
+def test_views_over_files_follow_their_staging_tables(spark, tmp_path, warehouse):
+    def stage(*learners):
+        folder = snapshot(
+            tmp_path / str(len(learners)),
+            raw_transaction=[{"learnerobjectid": name, "amount_paid": "5"} for name in learners],
+            challenge=[{"_id": "p1", "minamount": "0"}],
+            challenge_participants=[{"learnerobjectid": name, "programobjectid": "p1"} for name in learners],
+        )
+        for job in (staging.stage_transactions, staging.stage_challenges, staging.stage_challenge_participants):
+            job(spark, folder, warehouse.root)
+
+    stage("ann")
+    views.define_views(warehouse)
+    assert spark.sql("SELECT total_revenue FROM product_contribution_summary").collect() == [(5.0,)]
+    stage("bo", "cy")
+    assert spark.sql("SELECT total_revenue FROM product_contribution_summary").collect() == [(10.0,)]
+    totals = [(2, 2, 10.0), (2, 2, None), (1, 2, None), (1, 2, 10.0)]
+    assert_same_rows(views.view_totals(spark), [(name, *own) for name, own in zip(views.VIEWS, totals, strict=True)])
