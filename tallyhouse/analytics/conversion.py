@@ -11,6 +11,7 @@ from tallyhouse.analytics.facts import read_free_enrolments, read_payments
 from tallyhouse.functions.commerce import month_start, sum_or_zero
 from tallyhouse.operators.columns import known
 from tallyhouse.operators.timelines import as_of_join
+from tallyhouse.sources.scratch import Scratch, materialize
 from tallyhouse.sources.warehouse import Source
 
 
@@ -63,12 +64,13 @@ def free_challenge_revenue_attribution(
         .groupBy("learnerobjectid", "joined_date")
         .agg(F.min("programobjectid").alias("challenge_id"))
     )
-    return (
-        as_of_join(payments, joins, ["learnerobjectid"], "transactioncreatedat", "joined_date", within=within)
-        .groupBy("challenge_id")
-        .agg(
+    with Scratch(spark, "attribution") as scratch:
+        credited = as_of_join(
+            payments, joins, ["learnerobjectid"], "transactioncreatedat", "joined_date", scratch, within=within
+        )
+        totals = credited.groupBy("challenge_id").agg(
             F.sum("payments").alias("payments"),
             F.count_distinct("learnerobjectid").alias("payers"),
             F.sum("revenue").alias("revenue"),
         )
-    )
+        return materialize(totals, "attribution")

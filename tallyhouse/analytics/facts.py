@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.commerce import is_payment
+from tallyhouse.functions.commerce import VERSION_ORDER, is_payment
 from tallyhouse.functions.values import read_time
 from tallyhouse.operators.columns import known, retype, stack
 from tallyhouse.operators.joins import splittable_join
-from tallyhouse.plans.staging import read_staged
+from tallyhouse.operators.ranks import greatest_per_key
+from tallyhouse.plans.staging import clean_transactions, read_staged
 from tallyhouse.schemas import ACCESS_TABLES, CHALLENGES, ENROLMENTS, FOLDERS, PRODUCT_TABLES, TRANSACTIONS, RawTable
-from tallyhouse.sources.warehouse import Source
+from tallyhouse.sources.warehouse import Source, read_raw
 
 
 def read_payments(spark: SparkSession, source: Source) -> DataFrame:
@@ -19,6 +20,15 @@ def read_payments(spark: SparkSession, source: Source) -> DataFrame:
     return read_staged(spark, source, TRANSACTIONS).where(is_payment())
 
 
+def read_distinct_transactions(spark: SparkSession, source: Source) -> DataFrame:
+    """Each transaction once, typed: the latest version of each id, and each distinct raw row that has no id."""
+    raw = read_raw(spark, source, TRANSACTIONS)
+    version = [*VERSION_ORDER, "currency", "communityobjectid", "ischargeback", "createdat"]
+    named = clean_transactions(raw.where(known("_id"))).select("_id", *version)
+    nameless = clean_transactions(raw.where(~known("_id")).select(*TRANSACTIONS.columns).distinct())
+    return greatest_per_key(named, ["_id"], version).unionByName(nameless.select(*named.columns))
+
+
 def read_products(spark: SparkSession, source: Source) -> DataFrame:
     """Every exported version of a challenge, folder or event, keyed the way transactions name their product."""
 

@@ -13,7 +13,7 @@ from tallyhouse.operators.joins import splittable_join
 from tallyhouse.operators.timelines import with_previous
 from tallyhouse.plans.staging import read_staged
 from tallyhouse.schemas import TRANSACTIONS
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import Scratch, materialize
 from tallyhouse.sources.warehouse import Source
 
 
@@ -27,17 +27,19 @@ def products_bought_together(spark: SparkSession, source: Source) -> DataFrame:
     A lift above 1 means that the two are taken together more often than their popularity alone would explain.
     """
     taken = _successes(spark, source, "communityobjectid", "learnerobjectid", "entityobjectid")
-    baskets = materialize(taken.distinct().toDF("group", "basket", "item"), "baskets")
-    audiences = baskets.groupBy("group").agg(F.count_distinct("basket").alias("audience"))
-    return splittable_join(shared_pairs(baskets), audiences, ["group"], "inner").select(
-        F.col("group").alias("communityobjectid"),
-        F.col("item_a").alias("product_a"),
-        F.col("item_b").alias("product_b"),
-        F.col("both").alias("learners_both"),
-        F.col("holders_a").alias("learners_a"),
-        F.col("holders_b").alias("learners_b"),
-        F.expr("double(`both`) * audience / (double(holders_a) * holders_b)").alias("lift"),
-    )
+    with Scratch(spark, "baskets") as scratch:
+        baskets = scratch.keep(taken.distinct().toDF("group", "basket", "item"))
+        audiences = baskets.groupBy("group").agg(F.count_distinct("basket").alias("audience"))
+        pairs = splittable_join(shared_pairs(baskets, scratch), audiences, ["group"], "inner").select(
+            F.col("group").alias("communityobjectid"),
+            F.col("item_a").alias("product_a"),
+            F.col("item_b").alias("product_b"),
+            F.col("both").alias("learners_both"),
+            F.col("holders_a").alias("learners_a"),
+            F.col("holders_b").alias("learners_b"),
+            F.expr("double(`both`) * audience / (double(holders_a) * holders_b)").alias("lift"),
+        )
+        return materialize(pairs, "product-pairs")
 
 
 def community_audience_components(spark: SparkSession, source: Source) -> DataFrame:
@@ -48,22 +50,22 @@ def community_audience_components(spark: SparkSession, source: Source) -> DataFr
     """
     memberships = _successes(spark, source, "learnerobjectid", "communityobjectid").distinct()
     homes = memberships.groupBy("learnerobjectid").agg(F.min("communityobjectid").alias("home"))
-    links = materialize(
-        splittable_join(memberships, homes, ["learnerobjectid"], "inner").groupBy("communityobjectid", "home").count(),
-        "community-links",
-    )
-    components = connected_components(links.select(F.col("communityobjectid").alias("a"), F.col("home").alias("b")))
+    housed = splittable_join(memberships, homes, ["learnerobjectid"], "inner")
     residents = F.when(F.col("communityobjectid") == F.col("home"), F.col("count")).otherwise(0)
-    communities = (
-        links.groupBy("communityobjectid")
-        .agg(F.sum(residents).alias("residents"))
-        .join(components.withColumnRenamed("node", "communityobjectid"), "communityobjectid", "left")
-        .withColumn("component_id", F.coalesce("component", "communityobjectid"))
-    )
-    sizes = communities.groupBy("component_id").agg(
-        F.count("*").alias("communities"), F.sum("residents").alias("learners")
-    )
-    return splittable_join(communities, sizes, ["component_id"], "inner").select("communityobjectid", *sizes.columns)
+    with Scratch(spark, "community-links") as scratch:
+        links = scratch.keep(housed.groupBy("communityobjectid", "home").count())
+        components = connected_components(links.select("communityobjectid", "home").toDF("a", "b"), scratch)
+        communities = (
+            links.groupBy("communityobjectid")
+            .agg(F.sum(residents).alias("residents"))
+            .join(components.withColumnRenamed("node", "communityobjectid"), "communityobjectid", "left")
+            .withColumn("component_id", F.coalesce("component", "communityobjectid"))
+        )
+        sizes = communities.groupBy("component_id").agg(
+            F.count("*").alias("communities"), F.sum("residents").alias("learners")
+        )
+        sized = splittable_join(communities, sizes, ["component_id"], "inner")
+        return materialize(sized.select("communityobjectid", *sizes.columns), "audiences")
 
 
 def product_journey_rank(spark: SparkSession, source: Source, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -73,12 +75,12 @@ def product_journey_rank(spark: SparkSession, source: Source, iterations: int =
         .groupBy("learnerobjectid", F.col("entityobjectid").alias("target"))
         .agg(F.min("transactioncreatedat").alias("taken_at"))
     )
-    steps = materialize(
-        with_previous(firsts, ["learnerobjectid"], ["taken_at", "target"])
-        .groupBy(F.col("previous.target").alias("source"), "target")
-        .agg(F.count("*").alias("weight")),
-        "journeys",
-    )
-    products = steps.select(F.col("target").alias("node")).distinct()
-    ranks = page_rank(products, steps.where(known("source")), iterations, damping)
-    return ranks.withColumnRenamed("node", "product_id")
+    with Scratch(spark, "journeys") as scratch:
+        steps = scratch.keep(
+            with_previous(firsts, ["learnerobjectid"], ["taken_at", "target"], scratch)
+            .groupBy(F.col("previous.target").alias("source"), "target")
+            .agg(F.count("*").alias("weight"))
+        )
+        products = steps.select(F.col("target").alias("node")).distinct()
+        ranks = page_rank(products, steps.where(known("source")), iterations, damping)
+        return ranks.withColumnRenamed("node", "product_id")

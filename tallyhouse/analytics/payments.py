@@ -7,14 +7,15 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.analytics.facts import read_payments
-from tallyhouse.functions.commerce import is_failure, is_refund, is_success, month_start
-from tallyhouse.operators.columns import known
+from tallyhouse.analytics.facts import read_distinct_transactions, read_payments
+from tallyhouse.functions.commerce import is_failure, is_payment, is_refund, is_success, month_start
+from tallyhouse.operators.columns import known, stack
 from tallyhouse.operators.joins import splittable_join
 from tallyhouse.operators.ranks import median_of_ranks, value_ranks
-from tallyhouse.operators.timelines import as_of_join, closely_following
+from tallyhouse.operators.timelines import as_of_join, closely_following, running_total
 from tallyhouse.plans.staging import read_staged
 from tallyhouse.schemas import TRANSACTIONS
+from tallyhouse.sources.scratch import Scratch, materialize
 from tallyhouse.sources.warehouse import Source
 
 _PURCHASE = ["learnerobjectid", "entityobjectid"]
@@ -52,32 +53,48 @@ def failed_payment_recovery(spark: SparkSession, source: Source, within: timedel
         .groupBy(*_PURCHASE, F.col("transactioncreatedat").alias("recovered_at"))
         .agg(F.max("amount_paid").alias("recovered_amount"))
     )
-    return as_of_join(failures, recoveries, _PURCHASE, "failed_at", "recovered_at", within=within, forward=True)
+    with Scratch(spark, "recovery") as scratch:
+        matched = as_of_join(
+            failures, recoveries, _PURCHASE, "failed_at", "recovered_at", scratch, within=within, forward=True
+        )
+        return materialize(matched, "recoveries")
 
 
 def refund_matches(spark: SparkSession, source: Source, within: timedelta = timedelta(days=180)) -> DataFrame:
     """Each refund with the payment that it reverses, which the export doesn't name.
 
-    That is taken to be the learner's last payment of the same amount for the same product, if it lies `within` the
-    limit. A refund without one is partial, misbooked or paid out for nothing, and worth a look.
+    That is taken to be the learner's last payment of the same amount for the same product that no earlier refund has
+    reversed, if it lies `within` the limit. A refund without one is partial, misbooked or paid out twice, and worth a
+    look. Each transaction counts once, also one without an id, so it is `paid_at` that shows whether there is a match.
     """
-    same_order = [*_PURCHASE, "amount"]
-    refunds = (
-        read_staged(spark, source, TRANSACTIONS)
-        .where(is_refund() & known("_id"))
-        .select("_id", *_PURCHASE, F.abs("amount_paid"), "transactioncreatedat")
-        .toDF("refund_id", *same_order, "refunded_at")
-        .distinct()
-    )
-    # Refunds are rare, so dropping all other purchases first leaves little for the later shuffles.
-    refunded = refunds.select(*_PURCHASE).distinct()
-    payments = (
-        splittable_join(read_payments(spark, source).where(known("_id")), refunded, _PURCHASE, "left_semi")
-        .groupBy(*_PURCHASE, F.col("amount_paid").alias("amount"), F.col("transactioncreatedat").alias("paid_at"))
-        .agg(F.min("_id").alias("payment_id"))
-    )
-    matched = as_of_join(refunds, payments, same_order, "refunded_at", "paid_at", within=within, same_instant=True)
-    return matched.select(*refunds.columns, "payment_id", "paid_at")
+    same_order, time = [*_PURCHASE, "amount"], "transactioncreatedat"
+    with Scratch(spark, "refunds") as scratch:
+        settled = scratch.keep(
+            read_distinct_transactions(spark, source)
+            .where(is_payment() | is_refund())
+            .select(*_PURCHASE, F.abs("amount_paid").alias("amount"), time, is_refund().alias("is_refund"), "_id")
+            .withColumn("serial", F.monotonically_increasing_id())
+        )
+        # Refunds are rare, so dropping all other purchases first leaves little for the later shuffles.
+        refunds = settled.where("is_refund")
+        refunded = refunds.select(*same_order).distinct()
+        moves = stack([refunds, splittable_join(settled.where("NOT is_refund"), refunded, same_order, "left_semi")])
+        # Payments and refunds nest like brackets: a refund closes the last payment that led up to its own level.
+        steps = moves.withColumn("step", F.when(F.col("is_refund"), -1).otherwise(1))
+        levels = running_total(steps, settled.columns, "step", "level", scratch)
+        closing = levels.where("is_refund").select("_id", *same_order, time, F.col("level") + 1)
+        opening = levels.where("NOT is_refund").select("_id", *same_order, time, "level")
+        matched = as_of_join(
+            closing.toDF("refund_id", *same_order, "refunded_at", "level"),
+            opening.toDF("payment_id", *same_order, "paid_at", "level"),
+            [*same_order, "level"],
+            "refunded_at",
+            "paid_at",
+            scratch,
+            within=within,
+            same_instant=True,
+        )
+        return materialize(matched.select("refund_id", *same_order, "refunded_at", "payment_id", "paid_at"), "refunds")
 
 
 def double_charge_suspects(spark: SparkSession, source: Source, within: timedelta = timedelta(minutes=10)) -> DataFrame:
@@ -92,12 +109,13 @@ def double_charge_suspects(spark: SparkSession, source: Source, within: timedelt
         .select(F.col("_id").alias("transaction_id"), *same_order, F.col("transactioncreatedat").alias("charged_at"))
         .distinct()
     )
-    return (
-        closely_following(charges, same_order, ["charged_at", "transaction_id"], within)
-        .withColumns({"previous_id": F.col("previous.transaction_id"), "previous_at": F.col("previous.charged_at")})
-        .where(F.col("previous_id") != F.col("transaction_id"))
-        .drop("previous")
-    )
+    with Scratch(spark, "charges") as scratch:
+        suspects = (
+            closely_following(charges, same_order, ["charged_at", "transaction_id"], within, scratch)
+            .withColumns({"previous_id": F.col("previous.transaction_id"), "previous_at": F.col("previous.charged_at")})
+            .where(F.col("previous_id") != F.col("transaction_id"))
+        )
+        return materialize(suspects.drop("previous"), "double-charges")
 
 
 def implied_exchange_rates(spark: SparkSession, source: Source) -> DataFrame:

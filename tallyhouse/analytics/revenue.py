@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.analytics.facts import read_payments
+from tallyhouse.analytics.facts import read_distinct_transactions, read_payments
 from tallyhouse.functions.commerce import is_success, month_start, sum_or_zero
 from tallyhouse.operators.columns import known
-from tallyhouse.operators.ranks import greatest_per_key
 from tallyhouse.plans.staging import read_staged
 from tallyhouse.schemas import TRANSACTIONS
 from tallyhouse.sources.warehouse import Source
@@ -65,15 +64,14 @@ def community_statements(spark: SparkSession, source: Source) -> DataFrame:
     """What each community earned by currency and month: payments less refunds and chargebacks, and the total so far.
 
     Unlike the dashboards, a statement counts each transaction once, in its latest version, and adds up whole cents, so
-    it comes out the same in every run.
+    it comes out the same in every run. Money without a readable time is stated under a null month, which comes first,
+    and money without a community or currency likewise, so the statements add up to all that was settled.
     """
     account = ["communityobjectid", "currency"]
-    version = ["updatedat", "status", "amount_paid", "transactioncreatedat", "ischargeback", *account]
-    transactions = read_staged(spark, source, TRANSACTIONS).where(known("_id")).select("_id", *version)
-    amount = F.col("amount_paid").try_cast("decimal(18, 2)")
+    amount = F.col("amount_paid").try_cast("decimal(24, 2)")
     monthly = (
-        greatest_per_key(transactions, ["_id"], version)
-        .where(is_success() & (amount != 0) & known("communityobjectid", "transactioncreatedat"))
+        read_distinct_transactions(spark, source)
+        .where(is_success() & (amount != 0))
         .groupBy(*account, month_start("transactioncreatedat").alias("month_start"))
         .agg(
             sum_or_zero(F.when(amount > 0, amount)).alias("paid"),

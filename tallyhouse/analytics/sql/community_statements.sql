@@ -1,17 +1,13 @@
-WITH latest AS (
-    SELECT DISTINCT ON (_id) _id, updatedat, status, amount_paid, transactioncreatedat, ischargeback,
-        communityobjectid, currency
-    FROM stage_transactions
-    WHERE _id IS NOT NULL
-    ORDER BY ALL DESC NULLS LAST
-), monthly AS (
+WITH monthly AS (
     SELECT communityobjectid, currency, date_trunc('month', transactioncreatedat)::DATE AS month_start,
         sum(greatest(amount_paid, 0)) AS paid, sum(greatest(-amount_paid, 0)) AS refunded,
         sum(if(ischargeback, greatest(amount_paid, 0), 0)) AS charged_back,
         round(paid - refunded - charged_back, 2) AS earned
-    FROM latest
-    WHERE status = 'Success' AND amount_paid <> 0 AND communityobjectid IS NOT NULL AND transactioncreatedat IS NOT NULL
+    FROM distinct_transactions
+    WHERE status = 'Success' AND amount_paid <> 0
     GROUP BY 1, 2, 3
 )
-SELECT *, round(sum(earned) OVER (PARTITION BY communityobjectid, currency ORDER BY month_start), 2) AS earned_to_date
+SELECT *,
+    round(sum(earned) OVER (PARTITION BY communityobjectid, currency ORDER BY month_start NULLS FIRST), 2)
+        AS earned_to_date
 FROM monthly

@@ -7,13 +7,16 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.analytics.facts import read_distinct_transactions
 from tallyhouse.functions.commerce import is_success, month_start, sum_or_zero
-from tallyhouse.operators.columns import known, stack
+from tallyhouse.operators.columns import known, retype, stack
 from tallyhouse.operators.ranks import value_ranks
-from tallyhouse.plans.staging import read_staged
+from tallyhouse.plans.staging import SCHEDULE_NAMES, read_staged
 from tallyhouse.schemas import CHALLENGES, ENROLMENTS, EVENTS, FOLDERS, GRANTS, REGISTRATIONS, TRANSACTIONS, RawTable
 from tallyhouse.sources.warehouse import Source, read_raw
 
+_CHANNEL = ("paymentprovider", "paymentmethod", "paymentbrand")
+
 # The columns that hold one of a few labels, which jobs filter and group by.
 _LABEL_COLUMNS = (
     (CHALLENGES, ["pricetype", "currency"]),
@@ -22,7 +25,7 @@ _LABEL_COLUMNS = (
     (REGISTRATIONS, ["status", "currency"]),
     (FOLDERS, ["pricetype", "currency"]),
     (GRANTS, ["status"]),
-    (TRANSACTIONS, ["purchasetype", "transactiontype", "status", "currency", "paymentprovider", "paymentmethod"]),
+    (TRANSACTIONS, ["purchasetype", "transactiontype", "status", "currency", "originalcurrency", *_CHANNEL]),
 )
 
 # What should hold for each row of a staging table, as SQL conditions by name.
@@ -81,9 +84,16 @@ def label_variant_audit(spark: SparkSession, source: Source) -> DataFrame:
 def business_rule_audit(spark: SparkSession, source: Source) -> DataFrame:
     """For each business rule, count the rows that it can be checked on and those that break it, and name one of these.
 
-    Each table is read once, for all of its rules together.
+    Each table is read once, for all of its rules together. Events are checked as they were exported, since staging
+    clips their times and so can make a wrong order look right.
     """
-    return stack(_check_rules(read_staged(spark, source, table), table, rules) for table, rules in _RULES)
+
+    def typed(table: RawTable) -> DataFrame:
+        if table is EVENTS:
+            return retype(read_raw(spark, source, table), table.typed_columns).withColumnsRenamed(SCHEDULE_NAMES)
+        return read_staged(spark, source, table)
+
+    return stack(_check_rules(typed(table), table, rules) for table, rules in _RULES)
 
 
 def _check_rules(rows: DataFrame, table: RawTable, rules: Mapping[str, str]) -> DataFrame:
@@ -103,12 +113,13 @@ def _check_rules(rows: DataFrame, table: RawTable, rules: Mapping[str, str]) ->
 def late_recording_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Show how long to wait before closing a month: what was recorded after it ended, and with what delay.
 
-    `p99_delay_days` is the exact number of calendar days within which 99% of the month's rows had been recorded.
+    Each transaction counts once, in its latest version. `p99_delay_days` is the exact number of calendar days within
+    which 99% of the month's transactions had been recorded.
     """
     happened, recorded = F.col("transactioncreatedat"), F.col("createdat")
     is_late = month_start(recorded) > month_start(happened)
     delays = (
-        read_staged(spark, source, TRANSACTIONS)
+        read_distinct_transactions(spark, source)
         .where(known("transactioncreatedat", "createdat"))
         .select(
             month_start(happened).alias("month_start"),

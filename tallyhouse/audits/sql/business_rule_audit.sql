@@ -14,7 +14,8 @@ WITH checks(table_name, rule, outcomes) AS (
     SELECT 'challenge_participants', 'total_includes_checkpoint_points', list((_id, totalpoints < completionpoint))
     FROM stage_challenge_participants
     UNION ALL
-    SELECT 'community_events', 'ends_after_start', list((_id, end_time < start_time)) FROM stage_events
+    SELECT 'community_events', 'ends_after_start', list((_id, read_time(endtime) < read_time(starttime)))
+    FROM community_events
     UNION ALL
     SELECT 'event_attendees', 'has_tickets', list((_id, quantity < 1)) FROM stage_event_attendees
     UNION ALL

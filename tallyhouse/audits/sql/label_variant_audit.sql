@@ -6,7 +6,8 @@ WITH label_columns AS (
         ('event_attendees', 'status currency'),
         ('folder', 'pricetype currency'),
         ('folder_access', 'status'),
-        ('raw_transaction', 'purchasetype transactiontype status currency paymentprovider paymentmethod')
+        ('raw_transaction', 'purchasetype transactiontype status currency originalcurrency'),
+        ('raw_transaction', 'paymentprovider paymentmethod paymentbrand')
     ) AS listed(table_name, names)
 ), spellings AS (
     SELECT table_name, column_name, cells ->> column_name AS label, count(*) AS row_count

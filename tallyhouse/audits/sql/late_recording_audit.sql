@@ -2,7 +2,7 @@ WITH delays AS (
     SELECT status, amount_paid, date_trunc('month', transactioncreatedat)::DATE AS month_start,
         (createdat::DATE - transactioncreatedat::DATE)::INTEGER AS days,
         createdat >= month_start + INTERVAL 1 MONTH AS is_late
-    FROM stage_transactions
+    FROM distinct_transactions
     WHERE transactioncreatedat IS NOT NULL AND createdat IS NOT NULL
 )
 SELECT month_start, count(*) AS row_count, count(*) FILTER (is_late) AS late_rows,

@@ -8,43 +8,61 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.columns import stack
 from tallyhouse.operators.joins import splittable_join
 from tallyhouse.operators.ranks import top_per_group
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import Scratch
 
 
-def shared_pairs(contents: DataFrame, tile_size: int = 256, giants_per_group: int = 8) -> DataFrame:
+def shared_pairs(contents: DataFrame, scratch: Scratch, tile_size: int = 256, giants_per_group: int = 8) -> DataFrame:
     """The pairs of items that at least two baskets of a group both hold, with exact counts.
 
     `contents` has distinct rows of `group`, `basket` and `item`, and is read several times. The result has `group`,
     `item_a` before `item_b`, and the number of baskets that hold `both`, hold the first (`holders_a`) and hold the
-    second (`holders_b`).
+    second (`holders_b`). It reads tables in `scratch`.
 
-    Items with one holder are dropped first. A group's largest baskets, its giants, are never expanded: each item
-    carries the short list of giants that hold it, and a pair's count is topped up from the two lists. A pair that only
-    giants share lies in the overlap of two of them, so just the overlaps are expanded, and every pair in those is a
-    result. Any other basket or overlap with more than `tile_size` items is cut into tiles that run as separate tasks.
+    Items with one holder are dropped first. A large basket, one of more than `tile_size` items, is never expanded as
+    a whole, however many of them there are: only its items that another large basket holds too are paired, in tiles
+    that run as separate tasks. Any other pair of its items matters only if a small basket has it, and is looked up.
+
+    A group's very largest baskets, its giants, would still be paired with all that the others hold. So each item
+    carries the short list of giants that hold it, from which a pair's count is topped up, and just the overlap of
+    every two giants is expanded, in which every pair is a result.
     """
-    sized = splittable_join(contents, _large_baskets(contents, tile_size, giants_per_group), ["group", "basket"])
-    sized = sized.fillna({"tiles": 1, "is_giant": False})
-    giant = F.when(F.col("is_giant"), F.col("basket"))
-    items = sized.groupBy("group", "item").agg(F.count("*").alias("holders"), F.collect_list(giant).alias("giants"))
-    items = materialize(items.where(F.col("holders") > 1), "shared-items")
+    large = scratch.keep(_large_baskets(contents, tile_size, giants_per_group))
+    sized = splittable_join(contents, large, ["group", "basket"]).fillna({"tiles": 1, "is_giant": False})
+    is_giant, is_large = F.col("is_giant"), F.col("tiles") > 1
+    items = sized.groupBy("group", "item").agg(
+        F.count("*").alias("holders"),
+        F.collect_list(F.when(is_giant, F.col("basket"))).alias("giants"),
+        F.when(F.count_if(is_large) == 1, F.max(F.when(is_large & ~is_giant, F.col("basket")))).alias("sole"),
+    )
+    items = scratch.keep(items.where(F.col("holders") > 1))
 
-    ordinary = splittable_join(sized.where(~F.col("is_giant")), items, ["group", "item"], "left_semi")
+    shared = splittable_join(sized.where(~is_giant), items.select("group", "item", "sole"), ["group", "item"], "inner")
+    expanded = shared.where(~is_large | F.col("sole").isNull())
     pairs = (
-        _tiled_pairs(stack([ordinary, _giant_overlaps(items, tile_size)]))
+        _tiled_pairs(stack([expanded, _giant_overlaps(items, tile_size)]))
         .groupBy("group", "item_a", "item_b")
         .agg(F.count_if(F.col("overlaps_with").isNull()).alias("both"))
     )
     for side in "ab":
-        described = items.withColumnsRenamed({name: f"{name}_{side}" for name in ("item", "holders", "giants")})
+        described = items.withColumnsRenamed({name: f"{name}_{side}" for name in items.columns[1:]})
         pairs = splittable_join(pairs, described, ["group", f"item_{side}"], "inner")
+    in_giants = F.size(F.array_intersect("giants_a", "giants_b"))
     return (
-        pairs.withColumn("both", F.col("both") + F.size(F.array_intersect("giants_a", "giants_b")))
+        _with_sole_holder(pairs, sized.where(is_large & ~is_giant))
+        .withColumn("both", F.col("both") + in_giants + F.coalesce("in_sole", F.lit(0)))
         .where(F.col("both") > 1)
         .select("group", "item_a", "item_b", "both", "holders_a", "holders_b")
     )
 
 
+def _with_sole_holder(pairs: DataFrame, large_contents: DataFrame) -> DataFrame:
+    """Add `in_sole`: 1 if the `sole` large basket that holds one item of the pair holds the other too."""
+    other_item = F.when(F.col("sole_a").isNull(), F.col("item_a")).otherwise(F.col("item_b"))
+    sought = pairs.withColumns({"basket": F.coalesce("sole_a", "sole_b"), "item": other_item})
+    place = ["group", "basket", "item"]
+    return splittable_join(sought, large_contents.select(*place, F.lit(1).alias("in_sole")), place)
+
+
 def _large_baskets(contents: DataFrame, tile_size: int, giants_per_group: int) -> DataFrame:
     """The baskets of more than one tile, with their number of `tiles` and whether each `is_giant`."""
     large = contents.groupBy("group", "basket").count().where(F.col("count") > tile_size)
@@ -73,11 +91,15 @@ def _giant_overlaps(items: DataFrame, tile_size: int) -> DataFrame:
 def _tiled_pairs(contents: DataFrame) -> DataFrame:
     """Deal each basket's items into its `tiles`, and pair them up in one group for every two tiles."""
     own, other = F.col("own_tile"), F.col("other_tile")
+    tile = ["group", "basket", "overlaps_with", "low", "high"]
+    # Tiles are small until they are paired, so adaptive execution would merge them into a few tasks.
+    tasks = int(contents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         contents.withColumn("own_tile", F.pmod(F.xxhash64("item"), F.col("tiles")))
         .withColumn("other_tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
         .withColumns({"low": F.least(own, other), "high": F.greatest(own, other)})
-        .groupBy("group", "basket", "overlaps_with", "low", "high")
+        .repartition(tasks, *tile)
+        .groupBy(*tile)
         .agg(F.collect_list(F.struct("item", own)).alias("members"))
         .withColumn("a", F.explode("members"))
         .withColumn("b", F.explode("members"))

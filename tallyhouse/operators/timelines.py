@@ -1,7 +1,9 @@
 """Look along a key's rows in time order without sorting the key's whole history in one task.
 
-A window partitioned by key alone would do just that to a shared account or a runaway product. Here the window runs
-within a slice, one hour of one key, and a second window over at most two rows per slice carries values across them.
+A window partitioned by key alone would do just that to a shared account or a runaway product. Here all rows are cut
+into ranges of the whole sort key, of about equal size however the rows crowd on one key or one instant. Windows run
+within a range, and one row per range carries values across. The ranges come from a random sample, so they are stored
+in a `scratch` folder, which the results go on reading.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.columns import known, stack
+from tallyhouse.sources.scratch import Scratch
 
 _SLICE = timedelta(hours=1)
 
@@ -27,53 +30,58 @@ def floor_to(ticks: Column, width: timedelta) -> Column:
     return ticks - F.pmod(ticks, F.lit(micros(width)))
 
 
-def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add `previous`, a struct of the `order` columns of the key's row before this one, null for the first.
+def _in_ranges(rows: DataFrame, order: Sequence[str], scratch: Scratch) -> DataFrame:
+    return scratch.keep(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
 
-    `order` starts with a non-null time, and no two rows of a key may be equal in all of its columns.
-    """
-    before = F.lag(F.struct(*order))
-    within_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    linked = _sliced(rows, order[0]).withColumns(
-        {"previous": before.over(within_slice), "_closes_slice": F.lead("_slice").over(within_slice).isNull()}
-    )
-    opens_slice = F.col("previous").isNull()
-    openers = (
-        linked.where(opens_slice | F.col("_closes_slice"))
-        .withColumn("_across", before.over(Window.partitionBy(*keys).orderBy(*order)))
-        .where(opens_slice)
-        .select(*rows.columns, F.col("_across").alias("previous"))
-    )
-    return linked.where(~opens_slice).select(*openers.columns).unionByName(openers)
+
+def _earlier(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _sliced(rows: DataFrame, time: str) -> DataFrame:
-    return rows.withColumn("_slice", floor_to(F.unix_micros(time), _SLICE))
+def _pass_on(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, scratch: Scratch) -> DataFrame:
+    """Replace `value` with the last one that is not null among the key's earlier rows."""
+    ranged = _in_ranges(rows, [*keys, *order], scratch)
+    carried = (
+        ranged.groupBy("_range")
+        .agg(F.max(F.when(known(value), F.struct(*keys, *order, value))).alias("_last"))
+        .withColumn("_last", F.max("_last").over(_earlier(Window.orderBy("_range"))))
+        .select("_range", "_last.*", F.lit(True).alias("_carried"))
+    )
+    in_range = Window.partitionBy("_range", *keys).orderBy(F.desc("_carried"), *order)
+    passed = stack([ranged, carried]).withColumn(value, F.last(value, ignorenulls=True).over(_earlier(in_range)))
+    return passed.where(~known("_carried")).select(*rows.columns)
 
 
-def closely_following(rows: DataFrame, keys: Sequence[str], order: Sequence[str], within: timedelta) -> DataFrame:
-    """As `with_previous`, but only the rows whose previous one lies at most `within` before them.
+def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], scratch: Scratch) -> DataFrame:
+    """Add `previous`, a struct of the `order` columns of the key's row before this one, null for the first.
 
-    For a short reach one window is enough, in which a row near the end of its hour also takes part in the next hour.
+    No two rows of a key may be equal in all columns of `order`.
     """
-    ticks = F.unix_micros(order[0])
-    if within <= _SLICE:
-        own_slice, reached_slice = floor_to(ticks, _SLICE), floor_to(ticks + micros(within), _SLICE)
-        linked = (
-            rows.withColumn("_slice", F.explode(F.array_distinct(F.array(own_slice, reached_slice))))
-            .withColumn("previous", F.lag(F.struct(*order)).over(Window.partitionBy(*keys, "_slice").orderBy(*order)))
-            .where(F.col("_slice") == own_slice)
-            .drop("_slice")
-        )
-    else:
-        linked = with_previous(rows, keys, order)
-    return linked.where(ticks - F.unix_micros(F.col("previous")[order[0]]) <= micros(within))
+    return _pass_on(rows.withColumn("previous", F.struct(*order)), keys, order, "previous", scratch)
+
+
+def closely_following(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], within: timedelta, scratch: Scratch
+) -> DataFrame:
+    """As `with_previous`, but only the rows that follow it by at most `within` in the first column of `order`."""
+    gap = F.unix_micros(order[0]) - F.unix_micros(F.col("previous")[order[0]])
+    return with_previous(rows, keys, order, scratch).where(gap <= micros(within))
+
+
+def running_total(rows: DataFrame, order: Sequence[str], value: str, name: str, scratch: Scratch) -> DataFrame:
+    """Add the sum of `value` over all rows up to this one. No two rows may be equal in all columns of `order`."""
+    ranged = _in_ranges(rows, order, scratch)
+    before = F.coalesce(F.sum(F.sum(value)).over(_earlier(Window.orderBy("_range"))), F.lit(0))
+    offsets = ranged.groupBy("_range").agg(before.alias("_before"))
+    total = F.col("_before") + F.sum(value).over(Window.partitionBy("_range").orderBy(*order))
+    return ranged.join(offsets, "_range").select(*rows.columns, total.alias(name))
 
 
 def steady_periods(rows: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
     """One row per run of a key's rows with an equal `value`, null included, from `valid_from` up to `valid_to`.
 
     A period ends where the next one starts, and the last has no end. A key's times must be distinct and not null.
+    Since no instant can be crowded then, the ranges here are simply the hours of each key.
     """
 
     def is_change(history: WindowSpec) -> Column:
@@ -81,7 +89,8 @@ def steady_periods(rows: DataFrame, keys: Sequence[str], time: str, value: str)
 
     within_slice = Window.partitionBy(*keys, "_slice").orderBy("valid_from")
     pieces = (
-        _sliced(rows.select(*keys, F.col(time).alias("valid_from"), value), "valid_from")
+        rows.select(*keys, F.col(time).alias("valid_from"), value)
+        .withColumn("_slice", floor_to(F.unix_micros("valid_from"), _SLICE))
         .withColumn("_is_change", is_change(within_slice))
         .where("_is_change")
         .withColumn("valid_to", F.lead("valid_from").over(within_slice))
@@ -107,8 +116,9 @@ def as_of_join(
     keys: Sequence[str],
     left_time: str,
     right_time: str,
+    scratch: Scratch,
     *,
-    within: timedelta,
+    within: timedelta | None = None,
     forward: bool = False,
     same_instant: bool = False,
 ) -> DataFrame:
@@ -122,49 +132,23 @@ def as_of_join(
     left_columns = [column for column in left.columns if column not in keys]
     right_columns = [column for column in right.columns if column not in keys]
 
-    def on_timeline(rows: DataFrame, time: str) -> DataFrame:
+    def on_timeline(rows: DataFrame, time: str, goes_last: bool) -> DataFrame:
         ticks = -F.unix_micros(time) if forward else F.unix_micros(time)
-        return rows.withColumns({"_ticks": ticks, "_slice": floor_to(ticks, _SLICE)})
+        return rows.withColumns({"_ticks": ticks, "_goes_last": F.lit(goes_last)})
 
-    place = [*keys, "_slice", "_ticks"]
-    seekers = on_timeline(left, left_time).select(*place, F.struct(*left_columns).alias("_seeker"))
-    offers = on_timeline(right.dropna(subset=[*keys, right_time]), right_time).select(
-        *place, F.struct("_ticks", *right_columns).alias("_offer")
+    # The hash lets a range end among the seekers of one instant.
+    order = ["_ticks", "_goes_last", "_hash"]
+    seekers = on_timeline(left, left_time, same_instant).select(
+        *keys, *order[:2], F.hash(*left_columns).alias("_hash"), F.struct(*left_columns).alias("_seeker")
     )
-    timeline = stack([seekers, offers])
-    carried = _into_next_slice(offers, within) if within <= _SLICE else _into_later_slices(timeline, keys, within)
-
-    is_seeker = F.col("_seeker").isNotNull()
-    so_far = (
-        Window.partitionBy(*keys, "_slice")
-        .orderBy("_ticks", is_seeker.asc() if same_instant else is_seeker.desc())
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    offers = on_timeline(right.where(known(*keys, right_time)), right_time, not same_instant).select(
+        *keys, *order[:2], F.struct("_ticks", *right_columns).alias("_offer")
     )
-    match = F.when(F.col("_nearest._ticks") >= F.col("_ticks") - micros(within), F.col("_nearest"))
+    match = F.col("_offer")
+    if within is not None:
+        match = F.when(match["_ticks"] >= F.col("_ticks") - micros(within), match)
     return (
-        stack([timeline, carried])
-        .withColumn("_nearest", F.last("_offer", ignorenulls=True).over(so_far))
-        .where(is_seeker)
+        _pass_on(stack([seekers, offers]), keys, order, "_offer", scratch)
+        .where(known("_seeker"))
         .select(*keys, "_seeker.*", *(match.getField(column).alias(column) for column in right_columns))
     )
-
-
-def _into_next_slice(offers: DataFrame, within: timedelta) -> DataFrame:
-    """Copies of the offers that reach into the slice after their own. For a short reach this saves two shuffles."""
-    return offers.withColumn("_slice", F.col("_slice") + micros(_SLICE)).where(_reaches_slice(within))
-
-
-def _into_later_slices(timeline: DataFrame, keys: Sequence[str], within: timedelta) -> DataFrame:
-    """For each slice in which a match is sought, a copy of the key's last offer before it."""
-    earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        timeline.groupBy(*keys, "_slice")
-        .agg(F.max("_offer").alias("_last_offer"), F.count("_seeker").alias("_seekers"))
-        .withColumn("_offer", F.last("_last_offer", ignorenulls=True).over(earlier_slices))
-        .where((F.col("_seekers") > 0) & _reaches_slice(within))
-        .select(*keys, "_slice", F.col("_offer._ticks").alias("_ticks"), "_offer")
-    )
-
-
-def _reaches_slice(within: timedelta) -> Column:
-    return F.col("_offer._ticks") >= F.col("_slice") - micros(within)

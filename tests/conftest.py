@@ -1,10 +1,12 @@
 from __future__ import annotations
 
+from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.warehouse import FileWarehouse
 from tests.messy import messy_deliveries, messy_tables
 from tests.support import data_dir, snapshot, start_session
@@ -20,6 +22,12 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> FileWarehouse:
     return FileWarehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def scratch(spark: SparkSession) -> Iterator[Scratch]:
+    with Scratch(spark, "test") as folder:
+        yield folder
+
+
 @pytest.fixture(scope="session")
 def messy(tmp_path_factory: pytest.TempPathFactory) -> str:
     """A snapshot folder full of ties, repeats, nulls and unreadable cells."""

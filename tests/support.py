@@ -35,6 +35,16 @@ _DELIVERY_FIELDS = pa.schema(
 # On a few rows, compiling a query takes longer than interpreting it.
 _INTERPRETED = {"spark.sql.codegen.wholeStage": "false", "spark.sql.codegen.factoryMode": "NO_CODEGEN"}
 
+_USUAL_PAYMENT = {
+    "learnerobjectid": "ann",
+    "entityobjectid": "p1",
+    "communityobjectid": "c1",
+    "purchasetype": "SUBSCRIPTION",
+    "currency": "USD",
+    "status": "Success",
+    "amount_paid": "5",
+}
+
 type Record = Mapping[str, Any]
 
 
@@ -106,6 +116,12 @@ def snapshot(folder: Path, /, export_files: Iterable[Record] = (), **tables: Ite
     return str(folder)
 
 
+def paid(folder: Path, /, columns: str, *rows: Sequence[str | None], **tables: Iterable[Record]) -> str:
+    """A snapshot of transactions that are the usual payment but for their time and the given columns."""
+    transactions = [_USUAL_PAYMENT | row for row in records(f"transactioncreatedat {columns}", *rows)]
+    return snapshot(folder, raw_transaction=transactions, **tables)
+
+
 def delivered(table: RawTable, content: str, export_id: int = 1, **overrides: Any) -> Record:
     """A delivered file of a catalogued table."""
     return {

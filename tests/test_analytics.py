@@ -1,25 +1,10 @@
 """The edges of the analyses' definitions, on cases small enough to work out by hand."""
 
-from datetime import date, datetime
+from collections import defaultdict
+from datetime import date, datetime, timedelta
 
 from tallyhouse.analytics import challenges, conversion, learners, payments, retention, revenue
-from tests.support import assert_same_rows, records, snapshot
-
-USUAL_PAYMENT = {
-    "learnerobjectid": "ann",
-    "entityobjectid": "p1",
-    "communityobjectid": "c1",
-    "purchasetype": "SUBSCRIPTION",
-    "currency": "USD",
-    "status": "Success",
-    "amount_paid": "5",
-}
-
-
-def paid(folder, columns, *rows, **tables):
-    """A snapshot of transactions that are the usual payment but for their time and the given columns."""
-    transactions = [USUAL_PAYMENT | row for row in records(f"transactioncreatedat {columns}", *rows)]
-    return snapshot(folder, raw_transaction=transactions, **tables)
+from tests.support import assert_same_rows, paid, records, select_rows, snapshot
 
 
 def test_a_double_charge_is_another_id_within_ten_minutes(spark, tmp_path):
@@ -49,6 +34,37 @@ def test_a_refund_reverses_the_last_payment_of_its_amount(spark, tmp_path):
     assert_same_rows(matches.select("refund_id", "payment_id"), [("full", "last"), ("partial", None)])
 
 
+def test_a_payment_is_reversed_only_once_and_no_refund_is_left_out(spark, tmp_path):
+    moves = [("a", "5"), ("b", "5"), ("first", "-5"), (None, "-5"), ("surplus", "-5")]
+    rows = [(f"2024-01-0{day}", *move) for day, move in enumerate(moves, 1)]
+    matches = payments.refund_matches(spark, paid(tmp_path, "_id amount_paid", *rows, *rows))
+    assert_same_rows(matches.select("refund_id", "payment_id"), [("first", "b"), (None, "a"), ("surplus", None)])
+
+
+def test_refunds_match_as_with_a_stack_of_open_payments(spark, messy):
+    columns = "transactioncreatedat, amount_paid < 0, _id, learnerobjectid, entityobjectid, abs(amount_paid)"
+    settled = "status = 'Success' AND amount_paid <> 0 ORDER BY ALL NULLS FIRST"
+    open_payments, expected = defaultdict(list), []
+    for time, is_refund, own_id, *order in select_rows(messy, columns, "distinct_transactions", settled):
+        stack = open_payments[tuple(order)]
+        if is_refund:
+            fits = stack and time and time - stack[-1][1] <= timedelta(days=180)
+            expected.append((own_id, *order, time, *(stack.pop() if fits else (None, None))))
+        elif time and None not in order:
+            stack.append((own_id, time))
+    assert any(row[-1] for row in expected)
+    assert_same_rows(payments.refund_matches(spark, messy), expected)
+
+
+def test_statements_hold_the_money_without_a_time_an_id_or_a_community(spark, tmp_path):
+    rows = [("soon", "t1", "c1", "1"), *[("2024-01-05", None, "c1", "10")] * 2, ("2024-01-05", "t2", None, "100")]
+    statements = revenue.community_statements(spark, paid(tmp_path, "_id communityobjectid amount_paid", *rows))
+    assert_same_rows(
+        statements.select("communityobjectid", "month_start", "earned", "earned_to_date"),
+        [("c1", None, 1.0, 1.0), ("c1", date(2024, 1, 1), 10.0, 11.0), (None, date(2024, 1, 1), 100.0, 100.0)],
+    )
+
+
 def test_a_statement_counts_each_transaction_once_in_its_latest_version(spark, tmp_path):
     folder = paid(
         tmp_path,

@@ -2,24 +2,31 @@
 
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
-from itertools import combinations, groupby, pairwise
+from itertools import accumulate, combinations, groupby, pairwise
 from random import Random
 from statistics import median
 
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.operators import baskets
 from tallyhouse.operators.baskets import shared_pairs
 from tallyhouse.operators.columns import row_digest
 from tallyhouse.operators.graphs import connected_components, page_rank
 from tallyhouse.operators.ranks import each_number, median_of_ranks, numbered, value_ranks
-from tallyhouse.operators.timelines import as_of_join, closely_following, steady_periods, with_previous
+from tallyhouse.operators.timelines import as_of_join, closely_following, running_total, steady_periods, with_previous
 from tallyhouse.session import session_settings
-from tallyhouse.sources.scratch import Scratch
 from tests import brute_force
 from tests.support import assert_same_rows, frame
 
 
+@pytest.fixture(autouse=True)
+def many_partitions(spark):
+    """Keep Spark from merging these few rows into one partition, where no value would have to be carried across."""
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
+
+
 def times_near_1970(random, count):
     """Times on a coarse grid around the epoch, so that ties, hour boundaries and negative ticks all occur."""
     return [datetime(1970, 1, 1) + timedelta(minutes=15 * random.randrange(-60, 60)) for _ in range(count)]
@@ -40,11 +47,14 @@ def test_medians_from_ranks_are_exact(spark, few_values):
     assert dict(medians.collect()) == {key: median(values) if values else None for key, values in groups.items()}
 
 
-def test_numbering_runs_on_across_partitions(spark):
-    many_partitions = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with Scratch(spark, "test") as scratch, session_settings(spark, many_partitions):
-        places = numbered(spark.range(1_000), [F.desc("id")], "place", scratch)
-        assert_same_rows(places, [(number, 1_000 - number) for number in range(1_000)])
+def test_numbering_runs_on_across_partitions(spark, scratch):
+    places = numbered(spark.range(1_000), [F.desc("id")], "place", scratch)
+    assert_same_rows(places, [(number, 1_000 - number) for number in range(1_000)])
+
+
+def test_a_running_total_runs_on_across_partitions(spark, scratch):
+    totals = running_total(spark.range(100), ["id"], "id", "total", scratch)
+    assert_same_rows(totals, enumerate(accumulate(range(100))))
 
 
 def test_long_runs_of_numbers_are_complete(spark):
@@ -54,14 +64,14 @@ def test_long_runs_of_numbers_are_complete(spark):
     assert_same_rows(summary, [(low, high, high - low + 1, sum(range(low, high + 1))) for low, high in runs])
 
 
-def test_previous_rows_are_found_across_hours(spark):
+def test_previous_rows_are_found_across_ranges(spark, scratch):
     random = Random(2)
     rows = [(random.choice(["a", "a", "b", None]), time, n) for n, time in enumerate(times_near_1970(random, 300))]
     expected = []
     for key in ("a", "b", None):
         in_order = [n for _, n in sorted(row[1:] for row in rows if row[0] == key)]
         expected += pairwise([None, *in_order])
-    linked = with_previous(frame(spark, "key string, time timestamp, n int", rows), ["key"], ["time", "n"])
+    linked = with_previous(frame(spark, "key string, time timestamp, n int", rows), ["key"], ["time", "n"], scratch)
     assert_same_rows(linked.selectExpr("previous.n AS other", "n"), expected)
 
 
@@ -77,10 +87,11 @@ def test_steady_periods_start_and_end_anywhere_in_an_hour(spark):
 
 
 @pytest.mark.parametrize("minutes", [0, 15, 60, 75])
-def test_close_followers_are_found_across_hours(spark, minutes):
+def test_close_followers_are_found_across_ranges(spark, scratch, minutes):
     reach = timedelta(minutes=minutes)
     rows = sorted(("key", time, n) for n, time in enumerate(times_near_1970(Random(4), 40)))
-    close = closely_following(frame(spark, "key string, time timestamp, n int", rows), ["key"], ["time", "n"], reach)
+    timeline = frame(spark, "key string, time timestamp, n int", rows)
+    close = closely_following(timeline, ["key"], ["time", "n"], reach, scratch)
     expected = [(own[2], other[2]) for other, own in pairwise(rows) if own[1] - other[1] <= reach]
     assert_same_rows(close.selectExpr("n", "previous.n AS other"), expected)
 
@@ -88,7 +99,7 @@ def test_close_followers_are_found_across_hours(spark, minutes):
 @pytest.mark.parametrize("same_instant", [False, True])
 @pytest.mark.parametrize("forward", [False, True])
 @pytest.mark.parametrize("minutes", [30, 60, 150])
-def test_as_of_join_takes_the_nearest_row_within_reach(spark, minutes, forward, same_instant):
+def test_as_of_join_takes_the_nearest_row_within_reach(spark, scratch, minutes, forward, same_instant):
     random, reach = Random(3), timedelta(minutes=minutes)
     left = [(random.choice(["a", "b", "c", None]), time) for time in [*times_near_1970(random, 300), None, None]]
     right = {(random.choice(["a", "b", None]), time) for time in [*times_near_1970(random, 40), None]}
@@ -104,6 +115,7 @@ def test_as_of_join_takes_the_nearest_row_within_reach(spark, minutes, forward,
         ["key"],
         "asked",
         "found",
+        scratch,
         within=reach,
         forward=forward,
         same_instant=same_instant,
@@ -111,6 +123,17 @@ def test_as_of_join_takes_the_nearest_row_within_reach(spark, minutes, forward,
     assert_same_rows(joined, [(key, time, nearest(key, time)) for key, time in left])
 
 
+def test_one_key_at_one_instant_is_sorted_by_many_tasks(spark, scratch):
+    rows = spark.range(9_000).selectExpr("if(id % 3 = 0, 0, id) AS key", "timestamp_seconds(0) AS time", "id")
+    offers = rows.select("key", F.col("time").alias("offered")).where("key = 0").distinct()
+    for result in (
+        with_previous(rows, ["key"], ["time", "id"], scratch).where("previous.id = id - 3 OR id = 0"),
+        as_of_join(rows, offers, ["key"], "time", "offered", scratch, same_instant=True).where("offered IS NOT NULL"),
+    ):
+        ranges = spark.read.parquet(*result.inputFiles()).groupBy("_range").count()
+        assert result.count() == 3_000 and ranges.agg(F.max("count")).first()[0] < 1.6 * 9_000 / 8
+
+
 def test_components_cover_a_long_chain_a_hub_and_loops(spark):
     chain = Random(5).sample(range(100), 100)
     links = [*pairwise(chain), *((250, spoke) for spoke in range(200, 300)), (400, 400), (501, 500), (500, 501)]
@@ -132,18 +155,28 @@ def test_page_rank_follows_the_power_iteration_with_dead_ends(spark, iterations,
     assert_same_rows(scores, brute_force.page_rank(range(14), edges, iterations).items())
 
 
-@pytest.mark.parametrize(("tile_size", "giants"), [(256, 8), (4, 1), (4, 3)])
-def test_shared_pairs_are_exact_however_baskets_are_cut(spark, tile_size, giants):
+@pytest.mark.parametrize(("tile_size", "giants"), [(256, 8), (4, 1), (4, 3), (10, 0), (20, 1)])
+def test_shared_pairs_are_exact_however_baskets_are_cut(spark, scratch, tile_size, giants):
     random = Random(7)
     sizes = [40, 35, 30, 12, 9, 5, 4, 3, 2, 1]
-    baskets = {(group, n): sorted(random.sample(range(50), size)) for group in "gh" for n, size in enumerate(sizes)}
+    filled = {(group, n): sorted(random.sample(range(50), size)) for group in "gh" for n, size in enumerate(sizes)}
     holders, both = defaultdict(Counter), Counter()
-    for (group, _), items in baskets.items():
+    for (group, _), items in filled.items():
         holders[group].update(items)
         both.update((group, *pair) for pair in combinations(items, 2))
 
-    contents = [(*basket, item) for basket, items in baskets.items() for item in items]
+    contents = [(*basket, item) for basket, items in filled.items() for item in items]
     assert_same_rows(
-        shared_pairs(frame(spark, "group string, basket int, item int", contents), tile_size, giants),
+        shared_pairs(frame(spark, "group string, basket int, item int", contents), scratch, tile_size, giants),
         [(group, a, b, n, holders[group][a], holders[group][b]) for (group, a, b), n in both.items() if n > 1],
     )
+
+
+def test_large_baskets_that_share_no_item_are_not_expanded(spark, scratch, monkeypatch):
+    expanded, expand = [], baskets._tiled_pairs
+    monkeypatch.setattr(baskets, "_tiled_pairs", lambda contents: expanded.append(expand(contents)) or expanded[-1])
+    large = spark.range(20 * 1_500).selectExpr("0 AS group", "id % 20 AS basket", "id AS item")
+    single = large.withColumn("basket", -1 - F.col("item"))
+    both = frame(spark, "group int, basket long, item long", [(0, 99, 0), (0, 99, 20), (0, 99, 1)])
+    assert_same_rows(shared_pairs(large.union(single).union(both), scratch), [(0, 0, 20, 2, 3, 3)])
+    assert expanded[0].count() == 3
