@@ -15,6 +15,7 @@ from tallyhouse.analytics import (
     learners,
     networks,
     payments,
+    prices,
     products,
     retention,
     revenue,
@@ -84,6 +85,8 @@ QUERIES = {
         products.event_payment_method_usage,
         products.flexible_price_uplift,
         products.top_products_by_community,
+        prices.challenge_price_at_purchase,
+        prices.revenue_in_one_currency,
         revenue.revenue_rollup,
         revenue.product_revenue_growth,
         revenue.community_statements,
