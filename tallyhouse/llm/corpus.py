@@ -20,6 +20,7 @@ from tallyhouse.sources.scratch import Scratch
 
 # A task works on about this much text at a time, since its working arrays are many times the size of the text.
 CHUNK_BYTES = 2**20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # Below this size a table is often one Parquet row group, which a single task would have to work through.
 _SMALL_TABLE_BYTES = 32 * 2**20
@@ -33,10 +34,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents of a corpus folder. A small table is dealt out to all cores."""
-    docs = read_table(spark, folder, "documents")
-    if filesystem.size(spark, f"{folder}/documents.parquet") < _SMALL_TABLE_BYTES:
-        return docs.repartition(spark.sparkContext.defaultParallelism, "doc_id")
+    """The documents of a corpus folder. A small table in fewer files than there are cores is dealt out to them."""
+    docs, cores = read_table(spark, folder, "documents"), spark.sparkContext.defaultParallelism
+    if len(docs.inputFiles()) < cores and filesystem.size(spark, f"{folder}/documents.parquet") < _SMALL_TABLE_BYTES:
+        return docs.repartition(cores, "doc_id")
     return docs
 
 
@@ -50,6 +51,15 @@ def readable(column: str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Hand text to Python a few chunks at a time, unless the session sets its own limit.
+
+    A batch is buffered several times outside the JVM's heap, so Spark's default of 64 MB costs an executor hundreds.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 4_000_000)
+
+
 def add_columns(
     rows: DataFrame, function: Callable[..., Columns], schema: str, *inputs: Column, chunk_bytes: int = CHUNK_BYTES
 ) -> DataFrame:
@@ -58,6 +68,7 @@ def add_columns(
     `function` gets the inputs as Arrow arrays, in chunks of about `chunk_bytes` of the first, which is a text or a
     list of texts and never null. The other columns don't pass through Python.
     """
+    limit_arrow_batches(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     result_type = to_arrow_type(fields)
 

@@ -54,10 +54,11 @@ def cut_pieces(docs: DataFrame, encoder: Encoder, capacity: int = 2048, end_id:
 def pack_pieces(pieces: DataFrame, capacity: int = 2048, shard_pieces: int = 200_000) -> DataFrame:
     """Give each row a `sequence_id` and an `offset` there, by its `length`, replacing columns of those names.
 
-    The pieces are stored, then dealt at random into shards of about `shard_pieces`. Each shard streams through one
-    task from the longest piece to the shortest, with only the open sequences in memory. Sequences are gapless from 0,
-    and their ids are not consecutive. Repeated rows each get a place of their own, and pieces of equal length are
-    taken in stored order. A length that is null or not from 1 to `capacity` is an error.
+    The pieces are stored, and their lengths are dealt at random into shards of about `shard_pieces`. Each shard streams
+    through one task from the longest piece to the shortest, with only the open sequences in memory, and the places are
+    then joined back to the rows. Sequences are gapless from 0, and their ids are not consecutive. Repeated rows each
+    get a place of their own, and pieces of equal length are taken in stored order. A length that is null or not from
+    1 to `capacity` is an error.
     """
     rows = pieces.drop(*_PLACE.names).select(F.struct("*").alias("row"))
     stored = materialize(rows.withColumn("number", F.monotonically_increasing_id()), "pieces")
@@ -68,15 +69,14 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, shard_pieces: int = 200
     def place(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bins = BestFit(capacity)
         for batch in stream:
-            places = [bins.place(length) for length in batch["row"].field("length").to_pylist()]
-            sequence, offset = np.array(places, np.int64).reshape(-1, 2).T
-            yield pa.record_batch([batch["row"], batch["shard"].to_numpy() << 32 | sequence, offset], schema.names)
-
-    schema = StructType([stored.schema["row"], *_PLACE])
-    shards = stored.repartition(max(math.ceil(total / shard_pieces), 1), "number")
-    ordered = shards.sortWithinPartitions(F.desc("row.length"), "number")
-    placed = ordered.select("row", F.spark_partition_id().cast("long").alias("shard")).mapInArrow(place, schema)
-    return placed.select("row.*", *_PLACE.names)
+            sequence, offset = np.array(list(map(bins.place, batch["length"].to_pylist())), np.int64).reshape(-1, 2).T
+            yield pa.record_batch([batch["number"], batch["shard"].to_numpy() << 32 | sequence, offset], schema.names)
+
+    schema = StructType([stored.schema["number"], *_PLACE])
+    shards = stored.select("number", "row.length").repartition(max(math.ceil(total / shard_pieces), 1), "number")
+    ordered = shards.sortWithinPartitions(F.desc("length"), "number")
+    places = ordered.withColumn("shard", F.spark_partition_id().cast("long")).mapInArrow(place, schema)
+    return stored.join(places, "number").select("row.*", *_PLACE.names)
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallyhouse.llm.arrays import begins_run, pack, unpack
-from tallyhouse.llm.corpus import readable, text_chunks
+from tallyhouse.llm.corpus import limit_arrow_batches, readable, text_chunks
 from tallyhouse.llm.words import comparable_words
 
 _COUNT = np.dtype([("slot", "<i4"), ("count", "<i8")])
@@ -25,6 +25,7 @@ def count_words(docs: DataFrame, slots: int) -> np.ndarray:
     Each task counts on its own, and the tasks' tables are added up stripe by stripe. Words that share a slot share a
     count, so a count is never too low.
     """
+    limit_arrow_batches(docs.sparkSession)
     counted = docs.select(readable().alias("text")).mapInArrow(partial(_count, slots=slots), _STRIPES)
     totals = counted.repartition("stripe").mapInArrow(lambda stripes: _as_stripes(_add_up(stripes, slots)), _STRIPES)
     return _add_up(totals.toArrow().to_batches(), slots)
