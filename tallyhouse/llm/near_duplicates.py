@@ -20,7 +20,7 @@ from tallyhouse.llm.bayes_pruning import HASH_BYTES, LINKS, SKETCH, VISITS, Simi
 from tallyhouse.llm.corpus import add_columns, read_documents, readable, stored_steps
 from tallyhouse.operators.graphs import connected_components
 from tallyhouse.operators.joins import splittable_join
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import in_few_files, materialize
 
 # A text takes up one place in a block for every so many shingles, which bounds both the pairs and the bytes there.
 _SHINGLES_PER_PLACE = 512
@@ -52,14 +52,16 @@ def similarity_classes(docs: DataFrame, similarity: Similarity | None = None, bl
     with stored_steps(docs.sparkSession, "jaccard-join") as scratch:
         sketched = add_columns(texts, partial(sketch, similarity=similarity), SKETCH, F.col("text"))
         sketches = scratch.keep(sketched.drop("text"))
-        nodes = scratch.keep(_distinct_texts(sketches))
-        members = scratch.keep(_bucket_members(nodes, similarity))
-        housed = scratch.keep(_with_home(nodes, members, block_size))
-        visits = scratch.keep(_surviving_visits(members, housed, similarity, block_size))
+        distinct = in_few_files(_distinct_texts(sketches))
+        nodes = scratch.keep(distinct.withColumn("node", F.monotonically_increasing_id()))
+        members = scratch.keep(in_few_files(_bucket_members(nodes, similarity)))
+        housed = scratch.keep(in_few_files(_with_home(nodes, members, block_size)))
+        visits = scratch.keep(in_few_files(_surviving_visits(members, housed, similarity, block_size)))
         blocks = _blocks(visits, texts, block_size).groupBy("block", "turn")
-        links = scratch.keep(blocks.applyInArrow(lambda block: verify(block, similarity), LINKS))
+        links = scratch.keep(in_few_files(blocks.applyInArrow(lambda block: verify(block, similarity), LINKS)))
+        components = connected_components(links.select("node", "root").toDF("a", "b"), scratch)
 
-        classes = splittable_join(sketches.select("doc_id", "digest"), _classes(nodes, links), ["digest"])
+        classes = splittable_join(sketches.select("doc_id", "digest"), _classes(nodes, links, components), ["digest"])
         is_alone, first = F.col("first").isNull(), F.col("first")
         result = classes.select(
             "doc_id",
@@ -69,7 +71,7 @@ def similarity_classes(docs: DataFrame, similarity: Similarity | None = None, bl
             (is_alone | (first == _precedence())).alias("keep"),
             "digest",
         )
-        return materialize(result, "similarity-classes")
+        return materialize(in_few_files(result), "similarity-classes")
 
 
 def _digest() -> Column:
@@ -91,7 +93,6 @@ def _distinct_texts(sketches: DataFrame) -> DataFrame:
         sketches.where(F.col("n_shingles") > 0)
         .groupBy("digest", "signature", places)
         .agg(F.count("*").alias("n_copies"), F.min("doc_id").alias("doc_id"))
-        .withColumn("node", F.monotonically_increasing_id())
     )
 
 
@@ -154,9 +155,8 @@ def _blocks(visits: DataFrame, texts: DataFrame, block_size: int) -> DataFrame:
     return seats.join(texts.select(key, "text").dropDuplicates(["key"]), "key").drop("key")
 
 
-def _classes(nodes: DataFrame, links: DataFrame) -> DataFrame:
+def _classes(nodes: DataFrame, links: DataFrame, components: DataFrame) -> DataFrame:
     """By `digest`, for the texts that have copies or links: `n_links`, `class_size` and the `first` of the class."""
-    components = connected_components(links.select(F.col("node").alias("a"), F.col("root").alias("b")))
     linked = (
         nodes.join(links.groupBy("node").agg(F.sum("n_links").alias("to_others")), "node", "left")
         .withColumn("n_links", F.col("n_copies") - 1 + F.coalesce("to_others", F.lit(0)))
