@@ -16,7 +16,7 @@ from tallyhouse.llm.prefix_filter import CANDIDATE, COPY, FINDINGS, OPEN, PARTNE
 from tallyhouse.llm.rarity import count_words, frequency_levels
 from tallyhouse.llm.words import comparable_words
 from tallyhouse.operators.joins import splittable_join
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import in_few_files, materialize
 
 _LINE = ["doc", "line"]
 _MATCH = ["match_doc", "match_line"]
@@ -82,13 +82,13 @@ def repeated_lines(
         readable().alias("text"),
     )
     with stored_steps(docs.sparkSession, "line-join") as scratch:
-        findings, kind = scratch.keep(_search(texts, least, bucket_size, rarity_bits)), F.col("kind")
-        words = scratch.keep(_words_of_lines(texts, findings.where(kind != COPY)))
+        findings, kind = scratch.keep(in_few_files(_search(texts, least, bucket_size, rarity_bits))), F.col("kind")
+        words = scratch.keep(in_few_files(_words_of_lines(texts, findings.where(kind != COPY))))
         still_open, partners = findings.where(kind == OPEN).drop(*_MATCH), findings.where(kind.isin(OPEN, PARTNER))
 
         copies, nearest = (findings.where(kind == wanted).select(*_LINE, *_MATCH) for wanted in (COPY, CANDIDATE))
         first_tries = nearest.unionByName(_paired_with_earliest(still_open, least))
-        settled = copies.unionByName(scratch.keep(_verified(first_tries, words, least)))
+        settled = copies.unionByName(scratch.keep(in_few_files(_verified(first_tries, words, least))))
         unsettled = still_open.join(settled, _LINE, "left_anti")
         remaining = splittable_join(partners.select("token", _partner()), unsettled, ["token"], "inner")
 
@@ -101,7 +101,7 @@ def repeated_lines(
             F.col("match.match_doc").alias("match_doc_id"),
             _number("match.match_line").alias("match_line_number"),
         )
-        return materialize(named, "repeated-lines")
+        return materialize(in_few_files(named), "repeated-lines")
 
 
 def _text_hash() -> Column:
