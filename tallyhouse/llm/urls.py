@@ -62,7 +62,8 @@ def train_url_model(
 ) -> UrlModel:
     """Fit the classifier to at most `max_examples` distinct rows of `url` and the boolean `blocked`.
 
-    Rows in which either is null are ignored. It is an error if the others don't include both kinds.
+    Rows in which either is null are ignored. It is an error if the others don't include both kinds. Every step of the
+    optimizer is a Spark job, so the bounded sample is kept in one partition, however shuffles are sized.
     """
     examples = (
         labelled.select("url", F.col("blocked").cast("double").alias("label"))
@@ -70,6 +71,7 @@ def train_url_model(
         .distinct()
         .orderBy(F.xxhash64("url"), "label")
         .limit(max_examples)
+        .coalesce(1)
         .select("label", _grams(**host_and_path(F.col("url"))).alias("grams"))
     )
     if examples.agg(F.min("label"), F.max("label")).first() != (0, 1):
