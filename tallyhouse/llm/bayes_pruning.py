@@ -22,10 +22,11 @@ from tallyhouse.llm.words import min_hashes, shingles
 N_HASHES = 160
 HASH_BYTES = 2
 
-# What `sketch`, `prune` and `verify` return.
+# What `sketch`, `prune`, `verify` and `contract` return.
 SKETCH = "n_shingles long, signature binary"
 VISITS = "node long, block long"
 LINKS = "node long, n_links long, root long"
+STARS = "a long, b long"
 
 _HASHES_PER_LOOK = 32
 _PAIRS_AT_ONCE = 2**17
@@ -121,8 +122,8 @@ def _numbered_rows(matrix: np.ndarray) -> np.ndarray:
 def verify(block: pa.Table, similarity: Similarity) -> pa.Table:
     """Compare a block's texts exactly with those that have their home in it.
 
-    Returns each linked `node` with `n_links`, the number of documents that it was linked with here, and `root`, one
-    node that stands for all that are connected here. Residents meet each other only in `turn` 0.
+    Returns each linked `node` with `n_links`, the number of documents that it was linked with here, and `root`, the
+    smallest node that it is connected with here. Residents meet each other only in `turn` 0.
     """
     block = block.sort_by([("is_resident", "descending")])
     n_residents = int(block["is_resident"].to_numpy().sum())
@@ -134,8 +135,16 @@ def verify(block: pa.Table, similarity: Similarity) -> pa.Table:
     one, other = np.nonzero(linked)
     copies, node = block["n_copies"].to_numpy(), block["node"].to_numpy()
     n_links = np.bincount(one, copies[other], len(block)) + np.bincount(other, copies[one], len(block))
-    found = pa.table({"node": node, "n_links": n_links.astype(np.int64), "root": node[_roots(one, other, len(block))]})
-    return found.filter(n_links > 0)
+    ascending, rank = np.unique(node, return_inverse=True)
+    root = ascending[_roots(rank[one], rank[other], len(ascending))[rank]]
+    return pa.table({"node": node, "n_links": n_links.astype(np.int64), "root": root}).filter(n_links > 0)
+
+
+def contract(links: pa.Table) -> pa.Table:
+    """Replace links of `node` and `root` by one from each node `a` to `b`, the smallest that they connect it with."""
+    nodes, ends = np.unique(np.append(links["node"].to_numpy(), links["root"].to_numpy()), return_inverse=True)
+    smallest = nodes[_roots(*np.split(ends, 2), len(nodes))]
+    return pa.table({"a": nodes, "b": smallest}).filter(nodes != smallest)
 
 
 def _intersections(texts: pa.Array, n_residents: int, width: int) -> tuple[np.ndarray, np.ndarray]:

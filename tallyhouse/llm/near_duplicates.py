@@ -16,7 +16,18 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.bayes_pruning import HASH_BYTES, LINKS, SKETCH, VISITS, Similarity, prune, sketch, verify
+from tallyhouse.llm.bayes_pruning import (
+    HASH_BYTES,
+    LINKS,
+    SKETCH,
+    STARS,
+    VISITS,
+    Similarity,
+    contract,
+    prune,
+    sketch,
+    verify,
+)
 from tallyhouse.llm.corpus import add_columns, read_documents, readable, stored_steps
 from tallyhouse.operators.graphs import connected_components
 from tallyhouse.operators.joins import splittable_join
@@ -25,6 +36,7 @@ from tallyhouse.sources.scratch import in_few_files, materialize
 # A text takes up one place in a block for every so many shingles, which bounds both the pairs and the bytes there.
 _SHINGLES_PER_PLACE = 512
 _TILE_ROWS_PER_GROUP = 20_000
+_LINKS_PER_GROUP = 500_000
 
 
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,7 +71,7 @@ def similarity_classes(docs: DataFrame, similarity: Similarity | None = None, bl
         visits = scratch.keep(in_few_files(_surviving_visits(members, housed, similarity, block_size)))
         blocks = _blocks(visits, texts, block_size).groupBy("block", "turn")
         links = scratch.keep(in_few_files(blocks.applyInArrow(lambda block: verify(block, similarity), LINKS)))
-        components = connected_components(links.select("node", "root").toDF("a", "b"), scratch)
+        components = connected_components(_contracted(links), scratch)
 
         classes = splittable_join(sketches.select("doc_id", "digest"), _classes(nodes, links, components), ["digest"])
         is_alone, first = F.col("first").isNull(), F.col("first")
@@ -87,6 +99,12 @@ def _share_of(parts: Column) -> Column:
     return F.pmod(F.xxhash64("digest"), parts)
 
 
+def _group_count(rows: DataFrame, weight: Column, per_group: int) -> Column:
+    """How many groups it takes for each to get about `per_group` of the rows' weight, and for every core to get one."""
+    total = rows.agg(F.sum(weight)).first()[0] or 0
+    return F.lit(max(math.ceil(total / per_group), rows.sparkSession.sparkContext.defaultParallelism))
+
+
 def _distinct_texts(sketches: DataFrame) -> DataFrame:
     places = F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE).alias("places")
     return (
@@ -122,8 +140,7 @@ def _with_home(nodes: DataFrame, members: DataFrame, block_size: int) -> DataFra
 def _surviving_visits(members: DataFrame, housed: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
     """The nodes of the pairs that survive pruning, once for each `block` in which they have a pair to verify."""
     slices = F.ceil(F.col("bucket_size") / block_size)
-    tile_rows = members.agg(F.sum(slices)).first()[0] or 0
-    groups = max(math.ceil(tile_rows / _TILE_ROWS_PER_GROUP), members.sparkSession.sparkContext.defaultParallelism)
+    groups = _group_count(members, slices, _TILE_ROWS_PER_GROUP)
     own, other = _share_of(slices), F.col("other")
     tiles = (
         members.join(housed, "node")
@@ -138,7 +155,7 @@ def _surviving_visits(members: DataFrame, housed: DataFrame, similarity: Similar
             "signature",
         )
     )
-    visits = tiles.groupBy(F.pmod("tile", F.lit(groups))).applyInArrow(lambda group: prune(group, similarity), VISITS)
+    visits = tiles.groupBy(F.pmod("tile", groups)).applyInArrow(lambda group: prune(group, similarity), VISITS)
     return visits.distinct().join(housed.drop("signature"), "node")
 
 
@@ -155,6 +172,12 @@ def _blocks(visits: DataFrame, texts: DataFrame, block_size: int) -> DataFrame:
     return seats.join(texts.select(key, "text").dropDuplicates(["key"]), "key").drop("key")
 
 
+def _contracted(links: DataFrame) -> DataFrame:
+    """Join up the blocks that share nodes, a bounded group of nodes at a time, which saves most global iterations."""
+    group = F.pmod(F.xxhash64("node"), _group_count(links, F.lit(1), _LINKS_PER_GROUP))
+    return in_few_files(links.select("node", "root").groupBy(group).applyInArrow(lambda rows: contract(rows), STARS))
+
+
 def _classes(nodes: DataFrame, links: DataFrame, components: DataFrame) -> DataFrame:
     """By `digest`, for the texts that have copies or links: `n_links`, `class_size` and the `first` of the class."""
     linked = (

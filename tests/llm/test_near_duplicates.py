@@ -7,8 +7,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tallyhouse.llm.bayes_pruning import Similarity, prune, sketch
+from tallyhouse.llm.bayes_pruning import Similarity, contract, prune, sketch
 from tallyhouse.llm.near_duplicates import drop_near_duplicates, similarity_classes
+from tests import brute_force
 from tests.llm.corpora import documents, edited, prose
 from tests.support import assert_same_rows
 
@@ -76,3 +77,11 @@ def test_pruning_drops_a_candidate_that_only_shares_a_passage():
     tile = {"tile": [0] * 3, "band": [0] * 3, "side": [False] * 3, "is_crossed": [False] * 3}
     members = pa.table({**tile, **sketch(texts, Similarity()), "node": [1, 2, 3], "home": [10, 20, 30]})
     assert prune(members, Similarity()).to_pydict() == {"node": [1, 2], "block": [20, 20]}
+
+
+def test_contraction_links_every_node_straight_to_the_smallest_of_its_component():
+    draw = random.Random(7)
+    links = [(draw.randrange(300) << 33, draw.randrange(300) << 33) for _ in range(200)] + [(5, 5)]
+    stars = contract(pa.table(list(zip(*links, strict=True)), ["node", "root"]))
+    expected = {node: smallest for node, smallest in brute_force.components(links).items() if node != smallest}
+    assert [(star["a"], star["b"]) for star in stars.to_pylist()] == sorted(expected.items())
