@@ -47,6 +47,8 @@ class Encoder:
         # A worker keeps its copy of a broadcast value from task to task, and with it the tokenizer and the cache.
         shared = self._shared.value
         if "encode" not in shared:
+            # Arrow keeps the memory that the worker's earlier tasks freed, and neither of the two could use it.
+            pa.default_memory_pool().release_unused()
             encode = partial(_tokenize, _load(shared["definition"]))
             shared["encode"] = _WordCache(encode).encode if self._by_word else encode
         return shared["encode"](texts)
