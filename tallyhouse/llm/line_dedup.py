@@ -82,7 +82,7 @@ def repeated_lines(
         readable().alias("text"),
     )
     with stored_steps(docs.sparkSession, "line-join") as scratch:
-        findings, kind = scratch.keep(in_few_files(_search(texts, least, bucket_size, rarity_bits))), F.col("kind")
+        findings, kind = scratch.keep(_search(texts, least, bucket_size, rarity_bits)), F.col("kind")
         words = scratch.keep(in_few_files(_words_of_lines(texts, findings.where(kind != COPY))))
         still_open, partners = findings.where(kind == OPEN).drop(*_MATCH), findings.where(kind.isin(OPEN, PARTNER))
 
@@ -128,8 +128,10 @@ def _search(texts: DataFrame, threshold: Fraction, bucket_size: int, rarity_bits
         for chunk in text_chunks(stream):
             yield posting_blocks(chunk, levels.value, threshold, buckets, bucket_size)
 
-    blocks = texts.mapInArrow(post, "bucket long, postings binary")
-    return blocks.groupBy("bucket").applyInArrow(lambda bucket: search_bucket(bucket, threshold, bucket_size), FINDINGS)
+    blocks = texts.mapInArrow(post, "bucket long, postings binary").groupBy("bucket")
+    findings = blocks.applyInArrow(lambda bucket: search_bucket(bucket, threshold, bucket_size), FINDINGS)
+    # The tasks follow the number of buckets, so a larger corpus gets more of them and not longer ones.
+    return findings.coalesce(2 * buckets)
 
 
 def _words_of_lines(texts: DataFrame, findings: DataFrame) -> DataFrame:
