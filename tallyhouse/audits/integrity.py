@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.commerce import sum_or_zero
-from tallyhouse.operators.columns import known, row_digest, stack
+from tallyhouse.operators.columns import known, row_hash, stack
 from tallyhouse.operators.joins import splittable_join
 from tallyhouse.plans.reports import TRANSACTION_REPORT, reported_products, with_report_rows
 from tallyhouse.plans.staging import read_staged
@@ -17,7 +17,7 @@ from tallyhouse.sources.warehouse import Source, read_raw
 def duplicate_key_audit(spark: SparkSession, source: Source) -> DataFrame:
     """List the ids that have several rows in a raw table, with the number of rows and of distinct versions.
 
-    One version means plain repeats; more mean that the rows conflict. Only a digest of each row is shuffled.
+    One version means plain repeats; more mean that the rows conflict. Only a 128-bit hash of each row is shuffled.
     """
 
     def versions(table: RawTable) -> DataFrame:
@@ -25,13 +25,14 @@ def duplicate_key_audit(spark: SparkSession, source: Source) -> DataFrame:
         return rows.select(
             F.lit(table.source_name).alias("table_name"),
             F.col("_id").alias("record_id"),
-            row_digest(rows).alias("version"),
+            row_hash(rows, seed=1).alias("high"),
+            row_hash(rows, seed=2).alias("low"),
         )
 
     return (
         stack(versions(table) for table in RAW_TABLES.values())
         .groupBy("table_name", "record_id")
-        .agg(F.count("*").alias("row_count"), F.count_distinct("version").alias("version_count"))
+        .agg(F.count("*").alias("row_count"), F.count_distinct("high", "low").alias("version_count"))
         .where(F.col("row_count") > 1)
     )
 

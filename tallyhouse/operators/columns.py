@@ -63,3 +63,9 @@ def known(*names: str) -> Column:
 def row_digest(rows: DataFrame) -> Column:
     """The SHA-256 of a whole row, to compare wide rows by 32 bytes. Null and the empty string differ."""
     return F.unhex(F.sha2(F.to_json(F.struct(*map(quoted, rows.columns))), 256))
+
+
+def row_hash(rows: DataFrame, seed: int) -> Column:
+    """A 64-bit hash of a whole row, far cheaper than `row_digest`. Unlike Spark's own, it sees which cells are null."""
+    cells = list(map(quoted, rows.columns))
+    return F.xxhash64(F.lit(seed), *map(F.isnull, cells), *cells)

@@ -78,3 +78,9 @@ def test_a_late_transaction_counts_once_however_often_it_was_exported(spark, tmp
     late = [("2024-01-30", "late", "2024-02-02", version) for version in ("2024-02-02", "2024-02-02", "2024-02-03")]
     folder = paid(tmp_path, "_id createdat updatedat", *late, ("2024-01-30", "in time", "2024-01-31", None))
     assert_same_rows(plausibility.late_recording_audit(spark, folder), [(date(2024, 1, 1), 2, 1, 5.0, 3, 3)])
+
+
+def test_versions_differ_by_which_cell_holds_a_text(spark, tmp_path):
+    cells = [("ab", None), (None, "ab"), ("a", "b"), ("ab", ""), ("ab", None)]
+    folder = snapshot(tmp_path, challenge=records("_id title currency", *(("c1", *pair) for pair in cells)))
+    assert_same_rows(integrity.duplicate_key_audit(spark, folder), [("challenge", "c1", 5, 4)])
