@@ -11,7 +11,7 @@ from tallyhouse.operators.columns import known, stack
 from tallyhouse.operators.ranks import value_ranks
 from tallyhouse.plans.staging import read_staged
 from tallyhouse.schemas import TRANSACTIONS
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import Scratch, materialize
 from tallyhouse.sources.warehouse import Source
 
 _SCORE_LEVELS = 5
@@ -81,12 +81,13 @@ def learner_rfm_scores(spark: SparkSession, source: Source) -> DataFrame:
         "monetary_score": F.col("monetary"),
     }
     values = learners.select(*(merit.cast("double").alias(name) for name, merit in merits.items()))
-    thresholds = (
-        value_ranks(values.unpivot([], list(merits), "name", "merit"), ["name"], "merit")
-        .groupBy("name", F.expr(f"int(1 + {_SCORE_LEVELS} * below div total)").alias("score"))
-        .agg(F.min("merit").alias("lowest"))
-        .collect()
-    )
+    with Scratch(spark, "rfm") as scratch:
+        thresholds = (
+            value_ranks(values.unpivot([], list(merits), "name", "merit"), ["name"], "merit", keep_in=scratch)
+            .groupBy("name", F.expr(f"int(1 + {_SCORE_LEVELS} * below div total)").alias("score"))
+            .agg(F.min("merit").alias("lowest"))
+            .collect()
+        )
 
     def score(name: str) -> Column:
         earned = [F.when(merits[name] >= row.lowest, row.score) for row in thresholds if row.name == name]

@@ -55,15 +55,22 @@ def each_number(rows: DataFrame, first: Column, last: Column, name: str) -> Data
 
 
 def value_ranks(
-    rows: DataFrame, keys: Sequence[str], value: str, *, sums: Sequence[str] = (), few_values: bool = False
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    *,
+    sums: Sequence[str] = (),
+    few_values: bool = False,
+    keep_in: Scratch | None = None,
 ) -> DataFrame:
     """One row per group and distinct value, with its number of rows in `ties` and the totals of the `sums` columns.
 
     `below` counts the group's rows with a lower value and `total` those with any value; nulls are in neither.
 
     Values are ranked within narrow logarithmic bands and the bands among each other, so a task sees one band of a
-    group or one row per band. Both start from the stored counts, so `rows` is read once. Pass `few_values` to skip all
-    that where a group can only have a small number of distinct values, as with counts of days.
+    group or one row per band. Both start from the counts, which are stored in `keep_in` or else in a folder of their
+    own, so `rows` is read once. Pass `few_values` to skip all that where a group can only have a small number of
+    distinct values, as with counts of days.
     """
     counts = rows.groupBy(*keys, value).agg(F.count("*").alias("ties"), *(F.sum(name).alias(name) for name in sums))
     ranked_rows = F.when(F.col(value).isNotNull(), F.col("ties")).otherwise(0)
@@ -71,7 +78,8 @@ def value_ranks(
         return counts.withColumns(_running_count(ranked_rows, keys, value))
 
     band = F.struct(*keys, F.floor(F.asinh(value) * _BANDS_PER_LOG_UNIT).alias("_level"))
-    banded = materialize(counts, "value-counts").withColumn("_band", band)
+    stored = keep_in.keep(counts) if keep_in else materialize(counts, "value-counts")
+    banded = stored.withColumn("_band", band)
     offsets = (
         banded.groupBy("_band")
         .agg(F.sum(ranked_rows).alias("_rows"))
