@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources.filesystem import locate
 
+_INPUT_BYTES_PER_TASK = 16 * 2**20
+_MOST_PARTITIONS = 2**31 - 1
+
 
 def new_scratch_dir(spark: SparkSession, label: str) -> str:
     """Name a folder of its own under `spark.checkpoint.dir`. Only a local session may leave that setting out."""
@@ -48,9 +51,20 @@ class Scratch:
         storage.delete(path, True)
 
 
-def in_few_files(rows: DataFrame) -> DataFrame:
-    """At most two partitions for each core, for storing a table that is far smaller than shuffles are sized for."""
-    return rows.coalesce(2 * rows.sparkSession.sparkContext.defaultParallelism)
+def in_few_files(rows: DataFrame, bytes_per_task: int = _INPUT_BYTES_PER_TASK) -> DataFrame:
+    """Merge the partitions of a step that reads far less than shuffles are sized for, before it is stored.
+
+    It keeps one for every `bytes_per_task` of the tables that it reads, and at least two for each core. A larger input
+    thus gets more tasks and not longer ones, until nothing is merged at all.
+    """
+    for_input = min(_input_bytes(rows) // bytes_per_task, _MOST_PARTITIONS)
+    return rows.coalesce(max(for_input, 2 * rows.sparkSession.sparkContext.defaultParallelism))
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of the tables that a query reads, from their file listings. Spark takes an unknown size to be huge."""
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(tables.apply(at).stats().sizeInBytes())) for at in range(tables.size()))
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
