@@ -21,8 +21,12 @@ def read_payments(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def read_distinct_transactions(spark: SparkSession, source: Source) -> DataFrame:
+    """The `distinct_transactions` of the platform's export."""
+    return distinct_transactions(read_raw(spark, source, TRANSACTIONS))
+
+
+def distinct_transactions(raw: DataFrame) -> DataFrame:
     """Each transaction once, typed: the latest version of each id, and each distinct raw row that has no id."""
-    raw = read_raw(spark, source, TRANSACTIONS)
     version = [*VERSION_ORDER, "currency", "communityobjectid", "ischargeback", "createdat"]
     named = clean_transactions(raw.where(known("_id"))).select("_id", *version)
     nameless = clean_transactions(raw.where(~known("_id")).select(*TRANSACTIONS.columns).distinct())

@@ -17,6 +17,7 @@ from tallyhouse.analytics import (
     payments,
     prices,
     products,
+    refunds,
     retention,
     revenue,
 )
@@ -101,6 +102,7 @@ QUERIES = {
         payments.payment_channel_health,
         payments.failed_payment_recovery,
         payments.refund_matches,
+        refunds.refund_allocations,
         payments.double_charge_suspects,
         payments.implied_exchange_rates,
         learners.member_insights,

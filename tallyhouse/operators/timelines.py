@@ -8,13 +8,14 @@ in a `scratch` folder, which the results go on reading.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.columns import known, stack
+from tallyhouse.operators.ranks import greatest_per_key
 from tallyhouse.sources.scratch import Scratch
 
 _SLICE = timedelta(hours=1)
@@ -77,6 +78,33 @@ def running_total(rows: DataFrame, order: Sequence[str], value: str, name: str,
     return ranged.join(offsets, "_range").select(*rows.columns, total.alias(name))
 
 
+def aggregate_earlier(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    aggregate: Callable[[str], Column],
+    values: Sequence[str],
+    scratch: Scratch,
+) -> DataFrame:
+    """Add ``<value>_before`` for each of `values`: its `aggregate` over the key's earlier rows, null for the first.
+
+    The aggregate must be able to merge its own results, as sum, min and max can. No two rows of a key may be equal in
+    all columns of `order`.
+    """
+    ranged = _in_ranges(rows, [*keys, *order], scratch)
+    by_range = ranged.groupBy("_range", *keys).agg(*(aggregate(value).alias(value) for value in values))
+    carried = greatest_per_key(by_range, ["_range"], keys).select(
+        F.lead("_range").over(Window.orderBy("_range")).alias("_next"),
+        *keys,
+        *(aggregate(value).over(Window.partitionBy(*keys).orderBy("_range")).alias(value) for value in values),
+        F.lit(True).alias("_carried"),
+    )
+    in_range = _earlier(Window.partitionBy("_range", *keys).orderBy(F.desc("_carried"), *order))
+    totals = {f"{value}_before": aggregate(value).over(in_range) for value in values}
+    together = stack([ranged, carried.withColumnRenamed("_next", "_range")])
+    return together.withColumns(totals).where(~known("_carried")).select(*rows.columns, *totals)
+
+
 def steady_periods(rows: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
     """One row per run of a key's rows with an equal `value`, null included, from `valid_from` up to `valid_to`.
 

@@ -239,9 +239,13 @@ DELIVERY_SCHEMA = (
 CHALLENGE_VERSIONS = "challenge_versions"
 _VERSIONED = ("_id", "updatedat", "currency", "pricetype", "amount", "suggestedamount", "minamount")
 
+# The refunds that staff made by hand. They have the columns of transactions, but are not among them.
+SUPPORT_REFUNDS = "support_refunds"
+
 # The schema of everything that the platform sends, by the name it has there.
 SOURCE_SCHEMAS = {
     DELIVERIES: DELIVERY_SCHEMA,
     CHALLENGE_VERSIONS: StructType([CHALLENGES.schema[name] for name in _VERSIONED]),
+    SUPPORT_REFUNDS: TRANSACTIONS.schema,
     **{table.source_name: table.schema for table in RAW_TABLES.values()},
 }
